@@ -1,0 +1,13 @@
+"""Random draws that come out the same on every run, retry and partitioning."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HEX_DIGITS = 13
+
+
+def draw_below(bound: Column, key: Column, seed: int) -> Column:
+    """A uniform whole number from 0 to ``bound - 1``, decided by ``key`` and ``seed`` alone."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    fraction = F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("long") / 16**_HEX_DIGITS
+    return F.floor(fraction * bound)
