@@ -1,11 +1,18 @@
-"""Strict reading of JSON that comes from outside."""
+"""Strict reading of JSON that comes from outside.
+
+``from_json`` forgives text after the object and salvages fields from broken input. So a document is
+read as the first field of an envelope: the parser only arrives at the ``intact`` flag behind it if
+the document ends where it should.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NAME_STRING_OR_NUMBER = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|(\d)[\d.eE+-]++'
 
 
 def utf8_text(value: Column) -> Column:
@@ -14,42 +21,49 @@ def utf8_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is one well-formed JSON object and nothing else. Never null.
-
-    ``from_json`` forgives text after the object and salvages fields from broken input. So the text
-    is placed in an envelope as a field to be skipped: the parser only arrives at the flag behind
-    it if the syntax in between is sound.
-    """
-    envelope = F.concat(F.lit('{"skipped":'), text, F.lit(',"intact":true}'))
-    intact = F.from_json(envelope, "intact boolean", _STRICT)["intact"]
+    """Whether the text is one well-formed JSON object and nothing else. Never null."""
+    intact = F.from_json(_envelope(text), "intact boolean", _STRICT)["intact"]
     return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & intact, F.lit(False))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """A JSON object as a struct, with null for each field that is absent or of the wrong type.
 
-    The struct itself is null unless the text is a well-formed object.
+    The struct itself is null unless the text is a well-formed object. A clean document is parsed
+    once. Only one that raised a complaint is read again, to tell a wrong type from broken syntax.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    envelope = StructType().add("document", schema).add("intact", "boolean").add("faulty", "string")
+    options = {**_STRICT, "columnNameOfCorruptRecord": "faulty"}
+
+    def unwrap(parsed: Column) -> Column:
+        sound = parsed.intact & (parsed.faulty.isNull() | is_json_object(text))
+        return F.when(sound, parsed.document)
 
+    return F.transform(F.array(F.from_json(_envelope(text), envelope, options)), unwrap)[0]
 
-def field_types(text: Column) -> Column:
-    """The top-level ``(field_name, json_type)`` pairs of a well-formed object, in written order."""
-    # Once parsed into a map of text, "12" and 12 look alike, so every string gets a prefix first.
-    prefixed = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    fields = F.map_entries(F.from_json(prefixed, "map<string,string>", _STRICT))
+
+def json_shape(text: Column) -> Column:
+    """Well-formed JSON with its names kept, its strings emptied and its numbers cut to a digit."""
+    return F.regexp_replace(text, _NAME_STRING_OR_NUMBER, "$1$2$3$4")
+
+
+def field_types(shape: Column) -> Column:
+    """The top-level ``(field_name, json_type)`` pairs of a :func:`json_shape`, in written order."""
 
     def describe(field: Column) -> Column:
         lead = F.substring(field.value, 1, 1)
         json_type = (
             F.when(lead.isNull(), "null")
-            .when(lead == "s", "string")
+            .when(lead == "", "string")
             .when(lead == "[", "array")
             .when(lead == "{", "object")
             .when(lead.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        name = F.substr(field.key, F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+        return F.struct(field.key.alias("field_name"), json_type.alias("json_type"))
+
+    return F.transform(F.map_entries(F.from_json(shape, "map<string,string>", _STRICT)), describe)
+
 
-    return F.transform(fields, describe)
+def _envelope(text: Column) -> Column:
+    return F.concat(F.lit('{"document":'), text, F.lit(',"intact":true}'))

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflake.functions.draws import draw_below
-
 # Words in a list's name and the genre that each stands for. The first match wins.
 GENRE_KEYWORDS = {
     "science-fiction": "Sci-Fi",
@@ -40,12 +38,15 @@ def map_genre(list_name: Column) -> Column:
 def fill_price(price: Column, genre: Column, isbn: Column, seed: int = 0) -> Column:
     """Keep a price other than zero; else draw whole cents from the genre's range.
 
-    The draw depends on the ISBN, so a book keeps its price from one load to the next.
+    The draw is the MD5 of seed and ISBN. A book thus keeps its price from one load to the next,
+    and any database can work out the same price.
     """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), isbn))
+    fraction = F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / 16**13
 
     def draw(lowest: float, highest: float) -> Column:
         low, high = round(lowest * 100), round(highest * 100)
-        return (low + draw_below(F.lit(high - low + 1), isbn, seed)) / 100
+        return (low + F.floor(fraction * (high - low + 1))) / 100
 
     by_genre = [F.when(genre == name, draw(*bounds)) for name, bounds in PRICE_RANGES.items()]
     return F.coalesce(F.nullif(price, F.lit(0.0)), *by_genre, draw(*DEFAULT_PRICE_RANGE))

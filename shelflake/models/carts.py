@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.dates import event_date, minute_of_day, minutes
 from shelflake.models.linear import linear_score
 from shelflake.operators.joins import lookup_join
-from shelflake.operators.shoppers import CART_MINUTES, cart_lines, match_carts, purchased_books
+from shelflake.operators.shoppers import CART_MINUTES, cart_timeline, settle_carts
 from shelflake.session import materialize
 
 _PRIOR_CARTS = 25
@@ -65,14 +65,13 @@ def area_under_curve(predictions: DataFrame) -> DataFrame:
 
 
 def _labelled_carts(bronze: DataFrame) -> DataFrame:
-    carts = cart_lines(bronze).select("customer_id", "store_id", "isbn", "event_ts", "unit_price")
+    carts = settle_carts(cart_timeline(bronze)).where("is_cart")
     first_seen = bronze.groupBy("customer_id").agg(F.min("event_ts").alias("first_seen"))
     returning = F.col("first_seen") + minutes(_RETURN_AFTER_MINUTES) < F.col("event_ts")
-    matched = match_carts(carts, purchased_books(bronze))
-    return lookup_join(matched, first_seen, ["customer_id"]).select(
-        *carts.columns,
-        returning.alias("returning"),
-        F.col("purchase_ts").isNotNull().alias("purchased"),
+    return (
+        lookup_join(carts, first_seen, ["customer_id"])
+        .withColumns({"returning": returning, "purchased": F.col("purchase_ts").isNotNull()})
+        .drop("is_cart", "purchase_ts", "first_seen")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.aggregates import total
 from shelflake.functions.scores import combined_popularity, smoothed
 from shelflake.operators.joins import lookup_join
-from shelflake.operators.popularity import with_daily_units
+from shelflake.operators.popularity import with_sold_days
 from shelflake.schemas import SCORES
 
 UPDATE_RULES = ("sold_days", "every_day")
@@ -95,27 +95,45 @@ def backtest_smoothing(
     """The error of the sales score as a predictor of daily units, per weight and update rule.
 
     Under ``sold_days`` the score stands still on days without a sale, as it does in the catalog.
-    Under ``every_day`` such days count as 0 units. Each book folds its own days, once per setting.
+    Under ``every_day`` such days count as 0 units. Most books sell on few days, so each folds only
+    those, and takes the errors of the idle days in between as a geometric series.
     """
-    keep = F.col("keep_percent") / 100
-
-    def add_day(state: Column, sold: Column) -> Column:
-        units = F.coalesce(sold, F.lit(0))
-        error = units - state.score
-        seen = F.when(F.col("update_rule") == "every_day", units).otherwise(sold)
-        return F.struct(
-            smoothed(state.score, seen, keep, 1 - keep).alias("score"),
-            (state.absolute + F.abs(error)).alias("absolute"),
-            (state.squared + error * error).alias("squared"),
+    days = (last - first).days + 1
+    keep, fades = F.col("keep_percent") / 100, F.col("update_rule") == "every_day"
+
+    def state(day: Column, score: Column, absolute: Column, squared: Column) -> Column:
+        fields = {"day": day, "score": score, "absolute": absolute, "squared": squared}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def idle_until(before: Column, day: Column) -> tuple[Column, Column, Column]:
+        """The score on the morning of ``day``, and both sums of errors up to then."""
+        idle = day - before.day
+
+        def series(ratio: Column) -> Column:
+            return F.when(fades & (ratio < 1), (1 - ratio**idle) / (1 - ratio)).otherwise(idle)
+
+        return (
+            F.when(fades, before.score * keep**idle).otherwise(before.score),
+            before.absolute + F.abs(before.score) * series(keep),
+            before.squared + before.score * before.score * series(keep * keep),
         )
 
-    start = F.struct(*[F.lit(0.0).alias(name) for name in ("score", "absolute", "squared")])
-    book_days = F.sum(F.size("daily_units"))
+    def add_sale(before: Column, sale: Column) -> Column:
+        score, absolute, squared = idle_until(before, sale.day)
+        error = sale.units - score
+        updated = smoothed(score, sale.units, keep, 1 - keep)
+        return state(sale.day + 1, updated, absolute + F.abs(error), squared + error**2)
+
+    def finish(before: Column) -> Column:
+        return state(F.lit(days), *idle_until(before, F.lit(days)))
+
+    start = state(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0.0))
+    book_days = F.count("*") * days
     return (
-        with_daily_units(books.select("isbn"), sales, first, last)
+        with_sold_days(books.select("isbn"), sales, first, last)
         .withColumn("keep_percent", F.explode(F.lit(list(keep_percents))))
         .withColumn("update_rule", F.explode(F.lit(list(UPDATE_RULES))))
-        .withColumn("errors", F.aggregate("daily_units", start, add_day))
+        .withColumn("errors", F.aggregate("sold_days", start, add_sale, finish))
         .groupBy("keep_percent", "update_rule")
         .agg(
             book_days.alias("book_days"),

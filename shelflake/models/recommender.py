@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.operators.events import silver_sales
 from shelflake.operators.joins import lookup_join
 from shelflake.operators.ordered import SumBefore, crowded_keys, look_back
 from shelflake.operators.ranking import rank_all, top_per_group
-from shelflake.operators.shoppers import purchased_books
 from shelflake.session import materialize, side_by_side
 
 _NEAR = 4
@@ -29,8 +29,9 @@ class Recommender:
 
     def __init__(self, bronze: DataFrame, cutoff: date, k: int = 10):
         self._k = k
-        earlier = purchased_books(bronze.where(F.col("business_date") < cutoff))
-        self._later = purchased_books(bronze.where(F.col("business_date") >= cutoff))
+        sales = silver_sales(bronze).dropna(subset=["customer_id", "isbn"])
+        earlier = sales.where(F.col("business_date") < cutoff)
+        self._later = sales.where(F.col("business_date") >= cutoff).select("customer_id", "isbn")
         acquired = earlier.groupBy("customer_id", "isbn").agg(F.min("event_ts").alias("since"))
         numbered = look_back(
             acquired,
@@ -51,47 +52,53 @@ class Recommender:
 
     def recommendations(self) -> DataFrame:
         """The best ``k`` books for each customer who owns at least two, and not these."""
-        repeat_buyers = self._owned.where(F.col("owned_before") == 1).select("customer_id")
         related = (
-            self._owned.join(repeat_buyers, "customer_id", "left_semi")
+            self._owned.join(self._repeat_buyers(), "customer_id", "left_semi")
             .join(self._affinities, "isbn")
             .select("customer_id", F.col("related").alias("isbn"), "points")
         )
-        return self._best_unowned(related.unionByName(self._bestseller_candidates()))
-
-    def baseline(self) -> DataFrame:
-        """For the same customers, the ``k`` books with the most owners that they lack."""
-        return self._best_unowned(self._bestseller_candidates())
+        candidates = related.unionByName(self._bestseller_candidates(self._owned))
+        return self._best_unowned(candidates, self._owned)
 
     def hits(self, recommendations: DataFrame) -> DataFrame:
-        """How many of the suggestions, and of the baseline's, were bought from the cutoff on."""
-        bought = self._later.select("customer_id", "isbn")
+        """How many suggestions were bought from the cutoff on, for the model and for a baseline.
+
+        The baseline suggests the books with the most owners. It is only worked out for customers
+        who came back, since no others can score a hit.
+        """
+        bought = materialize(self._later.join(self._repeat_buyers(), "customer_id", "left_semi"))
+        returned = bought.select("customer_id").distinct()
+        owned = lookup_join(self._owned, returned, ["customer_id"], "left_semi")
+        baseline = self._best_unowned(self._bestseller_candidates(owned), owned)
 
         def count(name: str, suggestions: DataFrame) -> DataFrame:
-            found = suggestions.join(bought, ["customer_id", "isbn"], "left_semi")
+            found = suggestions.join(bought.distinct(), ["customer_id", "isbn"])
             return found.agg(F.lit(name).alias("predictor"), F.count("*").alias("hits"))
 
-        return count("model", recommendations).unionByName(count("baseline", self.baseline()))
+        return count("model", recommendations).unionByName(count("baseline", baseline))
+
+    def _repeat_buyers(self) -> DataFrame:
+        return self._owned.where(F.col("owned_before") == 1).select("customer_id")
 
-    def _bestseller_candidates(self) -> DataFrame:
+    def _bestseller_candidates(self, owned: DataFrame) -> DataFrame:
         """The first ``k + n`` bestsellers for an owner of ``n`` books, so that ``k`` remain.
 
         A customer's second book claims the first ``k + 2`` places and each further book one more.
+        Their points are negative, which puts them behind any book with an affinity.
         """
         before = F.col("owned_before")
         last = before + 1 + self._k
         places = F.explode(F.sequence(F.when(before == 1, 1).otherwise(last), last))
-        claimed = self._owned.where(before > 0).select("customer_id", places.alias("place"))
+        claimed = owned.where(before > 0).select("customer_id", places.alias("place"))
         return claimed.join(self._bestsellers, "place").select(
             "customer_id", "isbn", (-F.col("place")).alias("points")
         )
 
-    def _best_unowned(self, candidates: DataFrame) -> DataFrame:
+    def _best_unowned(self, candidates: DataFrame, owned: DataFrame) -> DataFrame:
         """Add up the points per customer and book. An owned book enters with null, which vetoes."""
         points = F.col("points")
-        owned = self._owned.select("customer_id", "isbn")
         scored = (
-            candidates.unionByName(owned, allowMissingColumns=True)
+            candidates.unionByName(owned.select("customer_id", "isbn"), allowMissingColumns=True)
             .groupBy("customer_id", "isbn")
             .agg(
                 F.coalesce(F.sum(F.when(points > 0, points)), F.max(points)).alias("score"),

@@ -36,21 +36,21 @@ def skipped_fetches(parsed: DataFrame) -> DataFrame:
 
 
 def list_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry that has an ISBN, with its position ``entry_no`` in the document."""
+    """One row per entry that has an ISBN, with its position ``entry_no`` and its list's genre."""
     return (
-        parsed.select("*", F.posexplode_outer("entries").alias("index", "entry"))
-        .select(
-            "fetch_id", (F.col("index") + 1).alias("entry_no"), "fetch_date", "list_name", "entry.*"
-        )
+        parsed.withColumn("genre", map_genre(F.col("list_name")))
+        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
+        .withColumn("entry_no", F.col("index") + 1)
+        .select("fetch_id", "entry_no", "fetch_date", "list_name", "genre", "entry.*")
         .withColumnRenamed("primary_isbn13", "isbn")
         .where(F.col("isbn") != "")
     )
 
 
 def clean_entries(entries: DataFrame) -> DataFrame:
-    """Tidy the entries' text and derive their genre, price and two list scores."""
-    stripped = {name: strip_space(F.coalesce(name, F.lit(""))) for name in ("title", "author")}
-    price = parse_number(strip_space(F.col("price")))
+    """Tidy the entries' text and derive their price and two list scores."""
+    texts = ("title", "author", "price")
+    stripped = {name: strip_space(F.coalesce(name, F.lit(""))) for name in texts}
     return entries.withColumns(stripped).select(
         "fetch_id",
         "entry_no",
@@ -58,8 +58,8 @@ def clean_entries(entries: DataFrame) -> DataFrame:
         "isbn",
         normalize_title(F.col("title")).alias("title"),
         "author",
-        map_genre(F.col("list_name")).alias("genre"),
-        F.nullif(price, F.lit(0.0)).alias("listed_price"),
+        "genre",
+        F.nullif(parse_number(F.col("price")), F.lit(0.0)).alias("listed_price"),
         base_popularity(F.col("rank")).alias("base_popularity"),
         real_world_popularity(F.col("weeks_on_list")).alias("real_world_popularity"),
     )

@@ -28,18 +28,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, groups, keys)
 
 
-def as_of_join(
-    rows: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    forward: bool = False,
-) -> DataFrame:
+def as_of_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each row a struct ``match``: the latest mark of its key at or before its time.
 
-    With ``forward`` it is the earliest mark at or after its time. ``match`` holds the mark's
-    columns other than the keys. Among simultaneous marks the smallest wins, column by column,
-    nulls last. Null keys and times never match.
+    ``match`` holds the mark's columns other than the keys. Among simultaneous marks the smallest
+    wins, column by column, nulls last. Null keys and times never match.
 
     Both sides are sorted into one timeline, so no row is ever paired with more than one mark.
     """
@@ -50,10 +43,6 @@ def as_of_join(
         allowMissingColumns=True,
     )
     mark = F.col("_mark")
-    order = [
-        F.desc_nulls_first(time) if forward else F.asc_nulls_first(time),
-        mark.isNull(),
-        *[mark[name].desc_nulls_first() for name in details],
-    ]
+    order = [F.asc_nulls_first(time), mark.isNull(), *[mark[n].desc_nulls_first() for n in details]]
     matched = look_back(timeline, keys, order, match=LastBefore(mark))
     return matched.where(mark.isNull()).drop("_mark")

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.functions.dates import parse_time
-from shelflake.functions.json_text import field_types, is_json_object, parse_object, utf8_text
+from shelflake.functions.json_text import (
+    field_types,
+    is_json_object,
+    json_shape,
+    parse_object,
+    utf8_text,
+)
 from shelflake.operators.ordered import LastBefore, look_back_in_blocks
 
 _OFFSET_BLOCK_BITS = 18
@@ -47,13 +53,13 @@ def field_census(messages: DataFrame) -> DataFrame:
     text, fields = F.col("text"), F.col("fields")
     shapes = (
         messages.select("broker_ts", utf8_text(F.col("value")).alias("text"))
-        .groupBy(F.when(is_json_object(text), field_types(text)).alias("fields"))
+        .groupBy(F.when(is_json_object(text), json_shape(text)).alias("shape"))
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
-        .withColumn("fields", F.reverse(fields))
+        .withColumn("fields", F.reverse(field_types(F.col("shape"))))
         .withColumn("names", fields.field_name)
     )
     last_of_each_name = F.filter(

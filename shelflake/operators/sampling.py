@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.draws import draw_below
 from shelflake.functions.scores import pick_weight
 from shelflake.operators.joins import lookup_join, with_group_totals
 from shelflake.operators.ordered import SumBefore, look_back_sliced
@@ -46,7 +45,7 @@ def weighted_sample(requests: DataFrame, books: DataFrame, seed: int = 0) -> Dat
     )
     drawn = (
         lookup_join(requests.select("request_id", "genre"), genres, ["genre"], "inner")
-        .withColumn("ticket", draw_below(F.col("genre_tickets"), F.col("request_id"), seed))
+        .withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "request_id"), "genre_tickets"))
         .select("request_id", "genre", "ticket", drawer(ticket).alias("drawer"))
     )
     won = drawn.join(filed, ["genre", "drawer"]).where(ticket.between(first, last))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.aggregates import total_if
-from shelflake.functions.baskets import basket_isbns
 from shelflake.functions.dates import event_date, minute_of_day, minutes
 from shelflake.operators.events import events_of_type, lines_of_type
 from shelflake.operators.joins import as_of_join
+from shelflake.operators.ordered import LastBefore, look_back
 from shelflake.schemas import ADD_TO_CART, CUSTOMER_KINDS, PURCHASE
 
 CART_MINUTES = 60
@@ -37,29 +37,32 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def cart_lines(bronze: DataFrame) -> DataFrame:
-    """The books put in a cart by a known customer at a known time."""
-    return lines_of_type(bronze, ADD_TO_CART).dropna(subset=[*_OWNED, "event_ts"])
+def cart_timeline(bronze: DataFrame) -> DataFrame:
+    """The lines of carts and of purchases with a known customer, book and time, by ``is_cart``."""
+    lines = lines_of_type(bronze, ADD_TO_CART, PURCHASE).dropna(subset=[*_OWNED, "event_ts"])
+    is_cart = (F.col("event_type") == ADD_TO_CART).alias("is_cart")
+    return lines.select("customer_id", "store_id", "isbn", "event_ts", "unit_price", is_cart)
 
 
-def purchased_books(bronze: DataFrame) -> DataFrame:
-    """Who bought which book when, once per purchase and book."""
-    isbn = F.explode(basket_isbns(F.col("items"))).alias("isbn")
-    purchases = events_of_type(bronze, PURCHASE).where(F.col("customer_id").isNotNull())
-    return purchases.select("customer_id", isbn, "event_ts")
+def settle_carts(timeline: DataFrame) -> DataFrame:
+    """Give each cart line its ``purchase_ts``: the first purchase within the hour, or null."""
+    time, is_cart, bought = F.col("event_ts"), F.col("is_cart"), F.col("next_purchase")
+    latest_first = [time.desc(), is_cart]
+    linked = look_back(
+        timeline, _OWNED, latest_first, next_purchase=LastBefore(F.when(~is_cart, time))
+    )
+    in_time = is_cart & (bought <= time + minutes(CART_MINUTES))
+    return linked.withColumn("purchase_ts", F.when(in_time, bought)).drop("next_purchase")
 
 
-def match_carts(carts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add ``purchase_ts``: the customer's first purchase of the book within the hour, or null."""
-    marks = purchases.select(*_OWNED, "event_ts")
-    matched = as_of_join(carts, marks, _OWNED, "event_ts", forward=True)
-    bought = F.col("match.event_ts")
-    in_time = bought <= F.col("event_ts") + minutes(CART_MINUTES)
-    return matched.withColumn("purchase_ts", F.when(in_time, bought)).drop("match")
+def visit_events(bronze: DataFrame) -> DataFrame:
+    """The customer events with a known customer, store and time."""
+    events = events_of_type(bronze, *CUSTOMER_KINDS).dropna(subset=[*_VISITOR, "event_ts"])
+    return events.select(*_VISITOR, "event_ts", "event_type", "total_amount")
 
 
-def visit_pieces(bronze: DataFrame) -> DataFrame:
-    """Customer events gathered into pieces of visits, by half hours of the clock.
+def visit_pieces(events: DataFrame) -> DataFrame:
+    """:func:`visit_events` gathered into pieces of visits, by half hours of the clock.
 
     Events in the same half hour are certainly part of one visit, so they can be combined before
     any shuffle. However busy a customer id is, it leaves at most 48 pieces per store and day.
@@ -67,9 +70,7 @@ def visit_pieces(bronze: DataFrame) -> DataFrame:
     time, bought = F.col("event_ts"), F.col("event_type") == PURCHASE
     slot = F.floor(minute_of_day(time) / VISIT_GAP_MINUTES).alias("slot")
     return (
-        events_of_type(bronze, *CUSTOMER_KINDS)
-        .dropna(subset=[*_VISITOR, "event_ts"])
-        .groupBy(*_VISITOR, event_date(time).alias("visit_date"), slot)
+        events.groupBy(*_VISITOR, event_date(time).alias("visit_date"), slot)
         .agg(
             F.min(time).alias("visit_start"),
             F.max(time).alias("visit_end"),

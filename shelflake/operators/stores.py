@@ -62,13 +62,13 @@ def restated_sales(bronze: DataFrame) -> DataFrame:
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Lines, units, revenue and exact customer counts for all subtotals of store, genre and week.
 
-    Lines are condensed per customer before they fan out into the eight subtotals, and customers
-    are counted in a second step, so even the grand total is spread over all tasks.
+    Lines are first condensed to one per customer and cell, which bounds even a shared walk-in id.
+    Each customer's lines then fan out into the eight subtotals within one task, so the eightfold
+    rows are never shuffled.
     """
     flags = {"store_id": "all_stores", "genre": "all_genres", "week_start": "all_weeks"}
     sums = [F.sum(name).alias(name) for name in ("line_count", "units", "revenue")]
-    subsets = [[name for bit, name in enumerate(flags) if mask >> bit & 1] for mask in range(8)]
-    return (
+    cells = (
         sales.withColumn("week_start", week_start(F.col("business_date")))
         .groupBy(*flags, "customer_id")
         .agg(
@@ -76,11 +76,14 @@ def sales_cube(sales: DataFrame) -> DataFrame:
             total("quantity").alias("units"),
             total("line_total").alias("revenue"),
         )
-        .groupingSets([[*subset, "customer_id"] for subset in subsets], *flags, "customer_id")
-        .agg(*[(F.grouping(name) == 1).alias(flag) for name, flag in flags.items()], *sums)
-        .groupBy(*flags.values(), *flags)
-        .agg(*sums, F.count("customer_id").alias("customer_count"))
+        .repartition("customer_id")
     )
+    for name, flag in flags.items():
+        cells = cells.withColumn(flag, F.explode(F.lit([False, True])))
+        cells = cells.withColumn(name, F.when(~F.col(flag), F.col(name)))
+    keys = [*flags.values(), *flags]
+    customers = cells.groupBy(*keys, "customer_id").agg(*sums)
+    return customers.groupBy(*keys).agg(*sums, F.count("customer_id").alias("customer_count"))
 
 
 def payment_mix(bronze: DataFrame) -> DataFrame:

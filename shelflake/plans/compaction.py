@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflake.operators.periods import in_partitions
+from shelflake.session import session_settings
 from shelflake.sources import files, tables
 
 TARGET_FILE_BYTES = 256 << 20
 
 _COPIES, _LABEL, _RECOVERED = "_compaction", "rows", "_RECOVERED"
 
+# With these a scan gives each file a task of its own, so a copy of it has the same files.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def compact_table(
     spark: SparkSession,
@@ -41,16 +45,19 @@ def compact_table(
     needed = {row.business_date: row.need for row in fragmented.collect()}
     if needed:
         rows = in_partitions(tables.table_scan(spark, path, schema), "business_date", needed)
-        with files.safety_copy(rows, f"{path}/{_COPIES}", _LABEL) as saved:
-            packed = _one_task_per_file(saved, needed)
-            tables.replace_partitions(packed, path, "business_date", rebalance=False)
+        packed = _one_task_per_file(rows, needed)
+        with (
+            files.safety_copy(packed, f"{path}/{_COPIES}", _LABEL) as saved,
+            session_settings(spark, _WHOLE_FILES),
+        ):
+            tables.replace_partitions(saved, path, "business_date", rebalance=False)
     return list(needed)
 
 
-def _one_task_per_file(saved: DataFrame, needed: dict[date | None, int]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, needed: dict[date | None, int]) -> DataFrame:
     """Deal each date's rows out among as many tasks as it needs files.
 
-    A row's place in the safety copy decides, which a retried task finds unchanged and which differs
+    A row's place in its old file decides, which a retried task finds unchanged and which differs
     even between equal rows.
     """
     day = F.coalesce(F.col("business_date").cast("string"), F.lit(""))
@@ -58,7 +65,7 @@ def _one_task_per_file(saved: DataFrame, needed: dict[date | None, int]) -> Data
     *starts, tasks = accumulate(needed.values(), initial=0)
     start, count = (F.element_at(F.lit(list(row)), index) for row in (starts, needed.values()))
     place = F.hash("_metadata.file_name", "_metadata.row_index")
-    dealt = saved.withColumn("_task", start + F.pmod(place, count))
+    dealt = rows.withColumn("_task", start + F.pmod(place, count))
     return dealt.repartitionById(tasks, "_task").drop("_task")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelflake import schemas
 from shelflake.operators.events import silver_returns, silver_sales
-from shelflake.sources.tables import table_scan, table_stream
+from shelflake.sources.tables import spread_if_few_files, table_scan, table_stream
 
 FIRST_DAY = date(2026, 2, 1)
 INSPECTED_DAY = date(2026, 3, 2)
@@ -50,7 +50,12 @@ class Tables:
     @property
     def messages(self) -> DataFrame:
         """The messages on the event topic."""
-        return self._read("topic_messages", schemas.MESSAGE)
+        return self._read_to_parse("topic_messages", schemas.MESSAGE, "kafka_offset")
+
+    @property
+    def offsets(self) -> DataFrame:
+        """The positions and arrival times of the messages on the event topic."""
+        return self._read("topic_messages", schemas.MESSAGE).drop("value")
 
     @property
     def books(self) -> DataFrame:
@@ -65,12 +70,12 @@ class Tables:
     @property
     def fetches(self) -> DataFrame:
         """The landed responses of the bestseller service."""
-        return self._read("bestseller_lists", schemas.LIST_FETCH)
+        return self._read_to_parse("bestseller_lists", schemas.LIST_FETCH, "fetch_id")
 
     @property
     def records(self) -> DataFrame:
         """The records of a CSV dump of the catalog tables."""
-        return self._read("extract_records", schemas.EXTRACT_RECORD)
+        return self._read_to_parse("extract_records", schemas.EXTRACT_RECORD, "record_id")
 
     @property
     def requests(self) -> DataFrame:
@@ -85,6 +90,9 @@ class Tables:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return table_scan(self.spark, self.path(table), schema)
 
+    def _read_to_parse(self, table: str, schema: StructType, key: str) -> DataFrame:
+        return spread_if_few_files(self._read(table, schema), self.path(table), key)
+
 
 def lines_sql(events: str) -> str:
     """SQL that defines ``lines``, ``sales`` and ``returned`` over a table of events."""

@@ -88,7 +88,7 @@ FROM documents, json_each(doc) AS field GROUP BY ALL
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of lost offsets that the ingest passes over in silence."""
-    return messages.offset_gaps(Tables(spark, data_dir).messages)
+    return messages.offset_gaps(Tables(spark, data_dir).offsets)
 
 
 TOPIC_OFFSET_GAPS_SQL = """

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,17 @@ def table_stream(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).load(path).select(*schema.names)
 
 
+def spread_if_few_files(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal out rows that are costly to parse by ``key``, if ``path`` has fewer files than cores.
+
+    A table of many files keeps every core busy as it is, and is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    few = len(list(islice(files.children(spark, path), cores))) < cores
+    return rows.repartition(cores, key) if few else rows
+
+
 def table_files(spark: SparkSession, path: str) -> DataFrame:
     """The committed data files of a table, with their sizes and dates. No file is opened."""
     if not files.exists(spark, path):
@@ -64,9 +76,9 @@ def table_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.coalesce(spark.sparkContext.defaultParallelism)
 
 
-def append_rows(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Add rows to a partitioned table."""
-    _writer(rows, path, partition_by).mode("append").parquet(path)
+def append_rows(rows: DataFrame, path: str, partition_by: str, rebalance: bool = True) -> None:
+    """Add rows to a partitioned table. Rows that come grouped by partition need no rebalancing."""
+    _writer(rows, path, partition_by, rebalance).mode("append").parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

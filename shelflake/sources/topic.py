@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.sources.tables import table_stream
+from shelflake.sources.tables import spread_if_few_files, table_stream
 
 _KAFKA = "kafka://"
 _MAX_BATCH_MESSAGES = 500_000_000
@@ -45,10 +45,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def event_source(
     spark: SparkSession, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The topic's messages as a stream. ``options`` go to the Kafka connector."""
+    """The topic's messages as a stream, spread over all cores. ``options`` go to the connector."""
     if not is_kafka(topic):
-        return table_stream(spark, topic, schemas.MESSAGE)
-    settings = {**kafka_options(topic), **(options or {})}
+        messages = table_stream(spark, topic, schemas.MESSAGE)
+        return spread_if_few_files(messages, topic, "kafka_offset")
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {**kafka_options(topic), "minPartitions": cores, **(options or {})}
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 

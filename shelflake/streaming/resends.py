@@ -20,7 +20,8 @@ def keep_first_copies(
     def write(batch: DataFrame, batch_id: int) -> None:
         append_unseen(batch, batch_id, path)
 
-    return batch_stream(bronze, write, path, checkpoint, trigger)
+    events = bronze.where(F.col("event_type").isNotNull()).select(*schemas.EVENT.names)
+    return batch_stream(events, write, path, checkpoint, trigger)
 
 
 def first_copies(spark: SparkSession, path: str) -> DataFrame:
@@ -37,9 +38,7 @@ def append_unseen(batch: DataFrame, batch_id: int, path: str) -> None:
     """
     text = F.to_json(F.struct(*schemas.EVENT.names))
     events = (
-        batch.where(F.col("event_type").isNotNull())
-        .select(*schemas.EVENT.names)
-        .distinct()
+        batch.distinct()
         .withColumn("digest", F.unhex(F.sha2(text, 256)))
         .withColumn("event_date", event_date(parse_time(F.col("timestamp"))))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -32,8 +32,12 @@ def keep_carts(
     The table remembers the purchases beside the carts. Those of a day's first hour are filed under
     the day before as well, so that each day can be settled from its own partition.
     """
-    rule = MergeRule("cart_date", _carts_and_purchases, _settle_carts)
-    return rule.start(bronze, path, checkpoint, trigger)
+    time = F.col("event_ts")
+    earliest = F.when(F.col("is_cart"), time).otherwise(time - minutes(shoppers.CART_MINUTES))
+    days = F.explode(F.sequence(event_date(earliest), event_date(time)))
+    timeline = shoppers.cart_timeline(bronze).drop("unit_price").withColumn("cart_date", days)
+    rule = MergeRule("cart_date", lambda old, new: shoppers.settle_carts(old.unionByName(new)))
+    return rule.start(timeline, path, checkpoint, trigger)
 
 
 def cart_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +54,10 @@ def keep_visits(
     """Group customer events into visits, day by day. Read with :func:`customer_visits`."""
     rule = MergeRule(
         "visit_date",
+        lambda old, new: shoppers.merge_visits(old.unionByName(new), ["visit_date"]),
         shoppers.visit_pieces,
-        lambda stored, new: shoppers.merge_visits(stored.unionByName(new), ["visit_date"]),
     )
-    return rule.start(bronze, path, checkpoint, trigger)
+    return rule.start(shoppers.visit_events(bronze), path, checkpoint, trigger)
 
 
 def customer_visits(spark: SparkSession, path: str) -> DataFrame:
@@ -61,27 +65,3 @@ def customer_visits(spark: SparkSession, path: str) -> DataFrame:
     visits = table_scan(spark, path, _VISITS, missing_ok=True)
     overnight = shoppers.merge_visits(visits.where(shoppers.near_midnight()))
     return visits.where(~shoppers.near_midnight()).unionByName(overnight)
-
-
-def _carts_and_purchases(batch: DataFrame) -> DataFrame:
-    time = F.col("event_ts")
-    carts = shoppers.cart_lines(batch).select(
-        "customer_id",
-        "store_id",
-        "isbn",
-        time,
-        F.lit(True).alias("is_cart"),
-        event_date(time).alias("cart_date"),
-    )
-    served_days = F.sequence(event_date(time - minutes(shoppers.CART_MINUTES)), event_date(time))
-    purchases = shoppers.purchased_books(batch).select(
-        "*", F.lit(False).alias("is_cart"), F.explode(served_days).alias("cart_date")
-    )
-    return carts.unionByName(purchases, allowMissingColumns=True)
-
-
-def _settle_carts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    rows = stored.unionByName(new)
-    purchases = rows.where(~F.col("is_cart"))
-    carts = shoppers.match_carts(rows.where("is_cart"), purchases)
-    return carts.unionByName(purchases, allowMissingColumns=True)

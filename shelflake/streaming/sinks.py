@@ -62,15 +62,18 @@ class MergeRule:
     """How batches are merged into a plain Parquet table, rewriting only the partitions they touch.
 
     The table is the stream's memory, so a row may be late by any amount, and days that receive no
-    more rows cost nothing. ``summarize`` reduces a batch to rows like the table's, and ``merge``
-    combines the stored rows of the touched partitions with those.
+    more rows cost nothing. ``merge`` combines the stored rows of the touched partitions with a
+    batch, which ``summarize`` may first reduce. Spark cannot push a filter or a choice of columns
+    from these two down to the source, so apply those to the stream itself.
     """
 
     partition_by: str
-    summarize: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame] | None = None
 
-    def start(self, rows: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, path: str, checkpoint: str, trigger: Trigger
+    ) -> StreamingQuery:
         """Start merging the stream ``rows`` into the table at ``path``."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +88,7 @@ class MergeRule:
         copy again. The first batch has nothing to merge with, so it can simply be written again.
         """
         spark = batch.sparkSession
-        changes = self.summarize(batch)
+        changes = self.summarize(batch) if self.summarize else batch
         if batch_id == 0:
             replace_partitions(self.merge(changes.limit(0), changes), path, self.partition_by)
             return

@@ -80,10 +80,11 @@ def keep_author_sales(
     """Keep :data:`AUTHOR_SALES`, with the authors that ``books`` names."""
     rule = MergeRule(
         "business_date",
-        lambda batch: daily_sales_by_author(silver_sales(batch), books),
-        lambda stored, new: _add_up(stored, new, ["business_date", "author"]),
+        lambda old, new: _add_up(old, new, ["business_date", "author"]),
+        lambda batch: daily_sales_by_author(batch, books),
     )
-    return rule.start(bronze, path, checkpoint, trigger)
+    lines = silver_sales(bronze).select("business_date", "isbn", "quantity", "line_total")
+    return rule.start(lines, path, checkpoint, trigger)
 
 
 def keep_window_units(
@@ -95,18 +96,18 @@ def keep_window_units(
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
-        lines = silver_sales(batch).dropna(subset=["event_ts", "isbn", "quantity"])
         start = F.col("window.start")
         return (
-            lines.groupBy(F.window("event_ts", "60 minutes", "15 minutes"), "isbn")
+            batch.groupBy(F.window("event_ts", "60 minutes", "15 minutes"), "isbn")
             .agg(F.sum("quantity").alias("units"))
             .select(event_date(start).alias("window_date"), start.alias("window_start"), "*")
             .drop("window")
         )
 
     keys = ["window_date", "window_start", "isbn"]
-    rule = MergeRule("window_date", summarize, lambda stored, new: _add_up(stored, new, keys))
-    return rule.start(bronze, path, checkpoint, trigger)
+    rule = MergeRule("window_date", lambda old, new: _add_up(old, new, keys), summarize)
+    lines = silver_sales(bronze).select("event_ts", "isbn", "quantity").dropna()
+    return rule.start(lines, path, checkpoint, trigger)
 
 
 def trending_books(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
@@ -120,21 +121,19 @@ def keep_current_prices(
 ) -> StreamingQuery:
     """Keep :data:`CURRENT_PRICES`. An old update that arrives late never displaces a newer one."""
 
-    def newest(updates: DataFrame) -> DataFrame:
+    def newest(old: DataFrame, new: DataFrame) -> DataFrame:
         winner = F.max(F.struct("updated_ts", -F.col("price"), "price"))
-        prices = updates.groupBy(*SHELF).agg(
+        shelves = old.unionByName(new).groupBy("bucket", *SHELF)
+        return shelves.agg(
             winner["price"].alias("price"),
             winner["updated_ts"].alias("updated_ts"),
             F.sum("update_count").alias("update_count"),
         )
-        return prices.withColumn("bucket", F.pmod(F.hash(*SHELF), F.lit(_PRICE_BUCKETS)))
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        updates = price_updates(batch).withColumnRenamed("event_ts", "updated_ts")
-        return newest(updates.withColumn("update_count", F.lit(1)))
-
-    rule = MergeRule("bucket", summarize, lambda stored, new: newest(stored.unionByName(new)))
-    return rule.start(bronze, path, checkpoint, trigger)
+    updates = price_updates(bronze).withColumnRenamed("event_ts", "updated_ts")
+    bucket = F.pmod(F.xxhash64(*SHELF), F.lit(_PRICE_BUCKETS))
+    counted = updates.withColumns({"update_count": F.lit(1).cast("long"), "bucket": bucket})
+    return MergeRule("bucket", newest).start(counted, path, checkpoint, trigger)
 
 
 def _upsert_totals(
@@ -147,15 +146,13 @@ def _upsert_totals(
 ) -> StreamingQuery:
     """Store a streaming aggregate. It is combined before the shuffle, so few partitions suffice."""
     rule = MergeRule(
-        partition_by,
-        lambda changed: changed,
-        lambda stored, new: lookup_join(stored, new, keys, "left_anti").unionByName(new),
+        partition_by, lambda old, new: lookup_join(old, new, keys, "left_anti").unionByName(new)
     )
     few_partitions = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
     with session_settings(totals.sparkSession, few_partitions):
         return rule.start(totals, path, checkpoint, trigger)
 
 
-def _add_up(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _add_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in new.columns if name not in keys]
-    return stored.unionByName(new).groupBy(*keys).agg(*sums)
+    return old.unionByName(new).groupBy(*keys).agg(*sums)
