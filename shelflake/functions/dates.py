@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 LOOKBACK_DAYS = 7
 
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = r"\d\d:\d\d:\d\d(\.\d+)?"
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
+# Letters that have a case, and the dot that lower-casing splits off a Turkish capital I.
+_CASED = r"\p{IsUppercase}\p{IsLowercase}\u0307"
 _NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
@@ -29,8 +31,14 @@ def normalize_title(title: Column) -> Column:
     would only break at spaces.
     """
     all_capitals = title.rlike(r"\p{IsUppercase}") & ~title.rlike(r"[\p{IsLowercase}\p{Lt}]")
-    runs = F.regexp_extract_all(title, F.lit(r"\p{IsUppercase}+|\P{IsUppercase}+"), 0)
-    toned_down = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    run = F.lit(f"[{_CASED}]+|[^{_CASED}]+")
+
+    def keep_first(original: Column, lowered: Column) -> Column:
+        first = F.substring(original, 1, 1)
+        return F.concat(first, F.substr(lowered, F.length(F.lower(first)) + 1))
+
+    runs = [F.regexp_extract_all(text, run, 0) for text in (title, F.lower(title))]
+    toned_down = F.array_join(F.zip_with(*runs, keep_first), "")
     return F.when(all_capitals, toned_down).otherwise(title)
 
 

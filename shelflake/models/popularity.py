@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ def fit_score_weights(history: DataFrame, sales: DataFrame) -> DataFrame:
     the count are null if the scores are collinear or the units constant.
     """
     variables = (*SCORES, "units")
+    couples = combinations_with_replacement(variables, 2)
     observations = lookup_join(
         history.dropna(subset=list(SCORES)), _next_day_units(sales), ["isbn", "snapshot_date"]
     ).fillna({"units": 0})
@@ -60,7 +62,7 @@ def fit_score_weights(history: DataFrame, sales: DataFrame) -> DataFrame:
         F.count("*").alias("observation_count"),
         F.least(*map(_varies, variables)).alias("all_vary"),
         *[F.avg(x).alias(x) for x in variables],
-        *[F.covar_pop(x, y).alias(covariance(x, y)) for x in variables for y in variables if x <= y],
+        *[F.covar_pop(*xy).alias(covariance(*xy)) for xy in couples],
     )
 
     def determinant(columns: Sequence[str]) -> Column:

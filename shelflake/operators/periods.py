@@ -32,5 +32,6 @@ def latest_window(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Dat
 
 def in_partitions(table: DataFrame, column: str, values: Collection) -> DataFrame:
     """The rows whose ``column`` is one of ``values``, where ``None`` selects the null partition."""
-    wanted = F.col(column).isin([value for value in values if value is not None])
+    # Compared as text, because a date from a clock reset to year 1 cannot be made a literal.
+    wanted = F.col(column).cast("string").isin([str(v) for v in values if v is not None])
     return table.where(wanted | F.col(column).isNull() if None in values else wanted)

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelflake import schemas
 from shelflake.functions.dates import days_between
@@ -42,14 +43,19 @@ def close_day(store: CatalogStore, sales: DataFrame, day: date) -> None:
         store.write_history(popularity.snapshot_history(store.books(closed), day))
 
 
-def run_next_day(store: CatalogStore, lake: Lake) -> date:
+def run_next_day(
+    store: CatalogStore, lake: Lake, sales_stream: StreamingQuery | None = None
+) -> date:
     """Run, or complete, the first unfinished business day, and return its date.
 
-    This drains the lake's Silver sales stream, which must not be running elsewhere meanwhile.
+    The close waits until Silver sales has caught up with Bronze. Pass the ``sales_stream`` if this
+    session runs it. Otherwise it is drained here, and must not be running elsewhere meanwhile.
     """
     spark, day = store.spark, store.next_day()
     open_day(store, day)
-    if files.exists(spark, lake.bronze):
+    if sales_stream is not None:
+        sales_stream.processAllAvailable()
+    elif files.exists(spark, lake.bronze):
         await_all([start_sales(spark, lake, DRAIN)])
     close_day(store, table_scan(spark, lake.sales, schemas.SILVER, missing_ok=True), day)
     export_catalog(store.books(), store.history(), lake.extracts)

@@ -4,3 +4,23 @@ A query that runs a job writes into a fresh folder under ``spark.checkpoint.dir`
 the job stored. Where plain SQL can state a query's result, the statement stands beside it as
 ``<NAME>_SQL``, in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, prefix=f"{__name__}."):
+        found.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
+    return found
+
+
+def _is_query(member: object) -> bool:
+    public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return public and "data_dir" in inspect.signature(member).parameters

@@ -114,6 +114,7 @@ mornings AS (
     FROM mornings LEFT JOIN sold USING (isbn, business_date) WHERE business_date < '{LAST_DAY}'
 )
 SELECT keep_percent, update_rule, count(*) AS book_days,
-    avg(abs(coalesce(units, 0) - score)) AS mae, sqrt(avg((coalesce(units, 0) - score) ** 2)) AS rmse
+    avg(abs(coalesce(units, 0) - score)) AS mae,
+    sqrt(avg((coalesce(units, 0) - score) ** 2)) AS rmse
 FROM mornings LEFT JOIN sold USING (isbn, business_date) GROUP BY ALL
 """

@@ -1,12 +1,17 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+# Keeps small inputs spread over all shuffle partitions, as large ones would be.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+
+@cache
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
