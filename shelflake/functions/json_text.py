@@ -1,13 +1,13 @@
 """Strict reading of JSON that comes from outside.
 
 ``from_json`` forgives text after the object and salvages fields from broken input. So a document is
-read as the first field of an envelope: the parser only arrives at the ``intact`` flag behind it if
-the document ends where it should.
+read inside an envelope: the parser only arrives at the ``intact`` flag behind it if the document
+ends where it should.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -22,8 +22,7 @@ def utf8_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object and nothing else. Never null."""
-    intact = F.from_json(_envelope(text), "intact boolean", _STRICT)["intact"]
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & intact, F.lit(False))
+    return _read(text, StructType(), forgive=F.lit(False)).isNotNull()
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -32,14 +31,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     The struct itself is null unless the text is a well-formed object. A clean document is parsed
     once. Only one that raised a complaint is read again, to tell a wrong type from broken syntax.
     """
-    envelope = StructType().add("document", schema).add("intact", "boolean").add("faulty", "string")
-    options = {**_STRICT, "columnNameOfCorruptRecord": "faulty"}
-
-    def unwrap(parsed: Column) -> Column:
-        sound = parsed.intact & (parsed.faulty.isNull() | is_json_object(text))
-        return F.when(sound, parsed.document)
-
-    return F.transform(F.array(F.from_json(_envelope(text), envelope, options)), unwrap)[0]
+    return _read(text, schema, forgive=is_json_object(text))
 
 
 def json_shape(text: Column) -> Column:
@@ -65,5 +57,16 @@ def field_types(shape: Column) -> Column:
     return F.transform(F.map_entries(F.from_json(shape, "map<string,string>", _STRICT)), describe)
 
 
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"document":'), text, F.lit(',"intact":true}'))
+def _read(text: Column, schema: StructType, forgive: Column) -> Column:
+    """The one object in the text, provided the parser had no complaint or ``forgive`` holds."""
+    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"intact":true}'))
+    layout = StructType().add("documents", ArrayType(schema))
+    layout.add("intact", "boolean").add("complaint", "string")
+    parsed = F.from_json(envelope, layout, {**_STRICT, "columnNameOfCorruptRecord": "complaint"})
+
+    def unwrap(result: Column) -> Column:
+        alone = result.intact & (F.array_size(result.documents) == 1)
+        return F.when(alone & (result.complaint.isNull() | forgive), F.get(result.documents, 0))
+
+    # As a function's argument the result is computed once, however often it is mentioned.
+    return F.transform(F.array(parsed), unwrap)[0]

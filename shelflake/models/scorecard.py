@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.sources.tables import replace_table, table_scan
+from shelflake.sources.tables import table_scan
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def prediction_errors(predictions: DataFrame, actual: str, **predictors: str) ->
 
 
 def publish_scorecard(scorecard: DataFrame, path: str) -> None:
-    """Store a model's few rows of figures, and write them to the log."""
-    replace_table(scorecard, path)
+    """Store a model's few rows of figures in a new folder, and write them to the log."""
+    scorecard.write.parquet(path)
     for row in table_scan(scorecard.sparkSession, path, scorecard.schema).collect():
         log.info("%s: %s", path, row.asDict())

@@ -12,9 +12,7 @@ from shelflake.functions.json_text import (
     parse_object,
     utf8_text,
 )
-from shelflake.operators.ordered import LastBefore, look_back_in_blocks
-
-_OFFSET_BLOCK_BITS = 18
+from shelflake.operators.ordered import LastBefore, look_back_numbered
 
 
 def validate_messages(messages: DataFrame, stores: DataFrame) -> DataFrame:
@@ -83,14 +81,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     A topic has few partitions, so each is examined in fixed ranges of offsets.
     """
     offset, previous = F.col("kafka_offset"), F.col("previous")
-    ranged = messages.select(
-        "kafka_partition",
-        "kafka_offset",
-        "broker_ts",
-        F.shiftright(offset, _OFFSET_BLOCK_BITS).alias("offset_range"),
-    )
-    neighbours = look_back_in_blocks(
-        ranged, ["kafka_partition"], "offset_range", "kafka_offset", previous=LastBefore(offset)
+    neighbours = look_back_numbered(
+        messages, ["kafka_partition"], "kafka_offset", previous=LastBefore(offset)
     )
     return neighbours.where(offset - previous > 1).select(
         "kafka_partition",

@@ -6,7 +6,7 @@ table with one row per block.
 
 * :func:`look_back` suits many keys of which a few may be large. It splits only those.
 * :func:`look_back_sliced` suits few keys, or none. It splits them all.
-* :func:`look_back_in_blocks` suits rows that bring blocks of bounded size with them.
+* :func:`look_back_numbered` suits rows that are already numbered, and needs no sort to cut them.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ CROWDED_ROWS_SETTING = "spark.shelflake.crowdedKeyRows"
 _CROWDED_ROWS = 200_000
 _PROBES_PER_CROWDED_KEY = 100
 _MOST_CROWDED_KEYS = 10_000
+_BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -84,41 +85,40 @@ def look_back(
     if not crowded:
         return rows.withColumns(in_one_window)
     is_crowded = F.xxhash64(*keys).isin(crowded)
-    split = look_back_sliced(rows.where(is_crowded), keys, order, **running)
+    # Rows of one key compress so well that Spark, going by bytes, would merge the sort's tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = look_back_sliced(rows.where(is_crowded), keys, order, tasks, **running)
     return rows.where(~is_crowded).withColumns(in_one_window).unionByName(split)
 
 
 def look_back_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Order, **running: Running
+    rows: DataFrame, keys: Sequence[str], order: Order, tasks: int | None = None, **running: Running
 ) -> DataFrame:
-    """Like :func:`look_back`, but cuts all rows into even blocks with a distributed sort.
+    """Like :func:`look_back`, but numbers all rows in a distributed sort and cuts that into blocks.
 
     The input partition breaks ties, so that even a flood of identical rows is spread out. The
-    blocks are written down because Spark may choose other bounds each time it sorts.
+    numbers are written down because Spark may choose other bounds each time it sorts.
     """
-    sliced = materialize(
+    by_range = [*([tasks] if tasks else []), *keys, *order, "_origin"]
+    numbered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(*by_range)
         .sortWithinPartitions(*keys, *order)
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_block"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))
     )
-    result = look_back_in_blocks(sliced, keys, "_block", "_position", **running)
-    return result.drop("_block", "_position")
+    return look_back_numbered(numbered, keys, "_position", **running).drop("_position")
 
 
-def look_back_in_blocks(
-    rows: DataFrame, keys: Sequence[str], block: str, position: str, **running: Running
+def look_back_numbered(
+    rows: DataFrame, keys: Sequence[str], position: str, **running: Running
 ) -> DataFrame:
-    """Like :func:`look_back`, in the order of ``position``. ``block`` must rise along with it."""
-    cell = [*keys, block]
+    """Like :func:`look_back`, in the order of ``position``: a whole number, unique within a key."""
+    rows = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    cell = [*keys, "_block"]
     blocks = rows.groupBy(*cell).agg(
         *[spec.of_block(position).alias(name) for name, spec in running.items()]
     )
-    earlier_blocks = _earlier_rows(keys, [block])
+    earlier_blocks = _earlier_rows(keys, ["_block"])
     carried = [
         type(spec)(F.col(name)).over(earlier_blocks, F.lit(None)).alias(name)
         for name, spec in running.items()
@@ -131,7 +131,7 @@ def look_back_in_blocks(
         .withColumns(
             {name: spec.over(earlier, F.col("_carried")[name]) for name, spec in running.items()}
         )
-        .drop("_cell", "_carried")
+        .drop("_block", "_cell", "_carried")
     )
 
 

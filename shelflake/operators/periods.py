@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import LOOKBACK_DAYS
@@ -26,8 +26,12 @@ def trailing_window(table: DataFrame, day: date, lookback_days: int = LOOKBACK_D
 
 def latest_window(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The snapshots that are at most ``lookback_days`` older than the newest one."""
-    newest = history.agg(F.max("snapshot_date")).scalar()
-    return history.where(F.col("snapshot_date") >= F.date_sub(newest, lookback_days))
+    return history.where(F.col("snapshot_date") >= latest_window_start(history, lookback_days))
+
+
+def latest_window_start(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Column:
+    """The date ``lookback_days`` before the newest snapshot, for use in any filter."""
+    return F.date_sub(history.agg(F.max("snapshot_date")).scalar(), lookback_days)
 
 
 def in_partitions(table: DataFrame, column: str, values: Collection) -> DataFrame:

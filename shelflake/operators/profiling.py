@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflake import schemas
 from shelflake.functions.aggregates import total, total_if
 from shelflake.functions.baskets import basket_lines, basket_total, basket_units
+from shelflake.functions.dates import event_date
 from shelflake.operators.events import events_of_type
 from shelflake.operators.ordered import Order
 from shelflake.operators.periods import day_scan
@@ -146,6 +147,23 @@ def ingest_progress(bronze: DataFrame, last: int = 10) -> DataFrame:
     return batches.orderBy(F.desc("ingest_ts")).limit(last)
 
 
+def ingest_delays(bronze: DataFrame) -> DataFrame:
+    """Rows by the days from their business date to their ingest, and the share arrived by then."""
+    days_late = F.datediff(event_date(F.col("ingest_ts")), "business_date").alias("days_late")
+    delays = (
+        bronze.where(F.col("business_date").isNotNull())
+        .groupBy(days_late)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("business_date").alias("dates_affected"),
+        )
+    )
+    so_far = Window.orderBy("days_late")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrived_share = F.sum("row_count").over(so_far) / F.sum("row_count").over(overall)
+    return delays.withColumn("arrived_share", arrived_share)
+
+
 def rows_per_file(table: DataFrame, day: date | None = None) -> DataFrame:
     """The data files of a stored table, or of one of its dates, with the rows in each."""
     rows = table if day is None else day_scan(table, day)

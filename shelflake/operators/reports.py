@@ -49,7 +49,7 @@ def daily_sales_by_store(sales: DataFrame) -> DataFrame:
 
 
 def distinct_stores(sales: DataFrame) -> DataFrame:
-    """The stores that have sales lines: one series each in a chart of :func:`sales_trend`."""
+    """The stores that have sales lines."""
     return sales.select("store_id").distinct()
 
 

@@ -9,7 +9,7 @@ from shelflake.functions.aggregates import cents, rate, total, total_if
 from shelflake.functions.dates import LOOKBACK_DAYS, event_date, week_start
 from shelflake.operators.events import events_of_type, lines_of_type
 from shelflake.operators.periods import date_range
-from shelflake.operators.reports import condense
+from shelflake.operators.reports import condense, distinct_stores
 from shelflake.schemas import PURCHASE, RETURN
 
 
@@ -27,6 +27,13 @@ def store_day_totals(bronze: DataFrame, sales: DataFrame, returns: DataFrame) ->
     return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in measures])
 
 
+def selling_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every store that is ``listed``, ``has_sales``, or both."""
+    listed = stores.select("store_id", F.lit(True).alias("listed"))
+    selling = distinct_stores(sales).withColumn("has_sales", F.lit(True))
+    return listed.join(selling, "store_id", "full").fillna(False)
+
+
 def net_sales(bronze: DataFrame) -> DataFrame:
     """Gross sales less returns per store and date. A return counts where and when it is made."""
     sold = F.col("event_type") == PURCHASE

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.operators import sketches
 from shelflake.queries.inputs import FIRST_DAY, LAST_DAY, Tables
 from shelflake.session import work_folder
-from shelflake.sources.tables import replace_table, table_scan
+from shelflake.sources.tables import table_scan
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,5 +26,5 @@ def approx_trailing_customers(
     """Store a sketch per store and day, and from those estimate each window's customers."""
     path = work_folder(spark, "customer-sketches")
     daily = sketches.daily_customer_sketches(Tables(spark, data_dir).bronze)
-    replace_table(daily, path)
+    daily.write.parquet(path)
     return sketches.trailing_customers(table_scan(spark, path, daily.schema), first, last)

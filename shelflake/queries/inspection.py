@@ -12,7 +12,7 @@ from shelflake.operators.events import trading_hours
 from shelflake.operators.periods import day_scan
 from shelflake.queries.inputs import INSPECTED_DAY, LINES, Tables
 from shelflake.session import work_folder
-from shelflake.sources.tables import append_rows, replace_table, table_scan
+from shelflake.sources.tables import append_rows, table_scan
 
 INSPECTED_RETURNS_DAY = date(2026, 3, 1)
 
@@ -134,7 +134,7 @@ def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "layout")
     append_rows(Tables(spark, data_dir).bronze, f"{folder}/bronze", "business_date")
     listing = profiling.rows_per_file(table_scan(spark, f"{folder}/bronze", schemas.BRONZE))
-    replace_table(listing, f"{folder}/files")
+    listing.write.parquet(f"{folder}/files")
     return profiling.file_layout(table_scan(spark, f"{folder}/files", listing.schema))
 
 
@@ -150,6 +150,19 @@ FROM raw_events GROUP BY ingest_ts ORDER BY ingest_ts DESC LIMIT 10
 """
 
 
+def ingest_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a business date goes on receiving rows, and so how soon it is worth compacting."""
+    return profiling.ingest_delays(Tables(spark, data_dir).bronze)
+
+
+INGEST_DELAY_PROFILE_SQL = """
+SELECT (ingest_ts::DATE - business_date)::INT AS days_late, count(*) AS row_count,
+    count(DISTINCT business_date) AS dates_affected,
+    sum(count(*)) OVER (ORDER BY days_late) / sum(count(*)) OVER () AS arrived_share
+FROM raw_events WHERE business_date IS NOT NULL GROUP BY days_late
+"""
+
+
 def trading_hours_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer events inside opening hours, and all other events at any time."""
     return trading_hours(Tables(spark, data_dir).bronze).select(

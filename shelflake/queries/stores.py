@@ -16,6 +16,20 @@ calendar AS (
 )"""
 
 
+def selling_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores with sales against the store list: silent stores, and tills with a wrong id."""
+    tables = Tables(spark, data_dir)
+    return stores.selling_stores(tables.sales, tables.stores)
+
+
+SELLING_STORES_SQL = f"""
+WITH {LINES}
+SELECT store_id, bool_or(on_list) AS listed, bool_or(NOT on_list) AS has_sales
+FROM (SELECT store_id, true AS on_list FROM stores UNION ALL SELECT store_id, false FROM sales)
+GROUP BY store_id
+"""
+
+
 def net_sales_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns set against gross sales, for each store and day."""
     return stores.net_sales(Tables(spark, data_dir).bronze)

@@ -51,7 +51,8 @@ def table_stream(
         # A stream reads a folder or a pattern, so name the file by a pattern that only it matches.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(format).schema(schema)
+    # By default Spark would pass over a file that turns up a week after it was written.
+    reader = spark.readStream.format(format).schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", max_batch_bytes).load(path).select(*schema.names)
 
 

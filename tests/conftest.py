@@ -28,8 +28,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.shuffle.partitions": "8",

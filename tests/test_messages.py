@@ -34,7 +34,7 @@ def test_anything_but_one_strict_object_gives_an_empty_event(spark):
     whole = as_json(SALE)
     values = [None, "", "null", "7", f"[{whole}]", whole[:-1], whole + " x", whole + whole]
     values += ["{'event_type': 'browse'}", '{"event_type": "browse", "total_amount": NaN}']
-    values += [b'{"event_type": "br\xffowse"}']
+    values += [f"{whole},{whole}", f'{whole},"more":1', b'{"event_type": "br\xffowse"}']
     assert parsed(spark, values) == [NOTHING] * len(values)
 
 

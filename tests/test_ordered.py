@@ -46,12 +46,12 @@ def test_only_a_key_with_a_third_of_the_rows_is_crowded(spark):
     assert ordered.crowded_keys(rows, ["key"]) == [rows.select(F.xxhash64("key")).first()[0]]
 
 
-def test_identical_rows_are_spread_over_blocks_and_still_counted_once(spark):
+def test_identical_rows_are_spread_over_tasks_and_still_counted_once(spark):
     copies = spark.range(0, 8000, 1, 16).select(F.lit("same").alias("key"))
     ranked = rank_all(copies, ["key"])
     assert sorted(row.place for row in ranked.collect()) == list(range(1, 8001))
-    blocks = spark.read.parquet(*ranked.inputFiles()).groupBy("_block").count()
-    assert max(row["count"] for row in blocks.collect()) <= 2000
+    tasks = spark.read.parquet(*ranked.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in tasks.collect()) <= 2000
 
 
 @pytest.mark.parametrize("crowded_rows", ["1", "1000000"])
