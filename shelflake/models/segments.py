@@ -1,20 +1,21 @@
 """Segments of books with similar weekly sales curves."""
 
+import json
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.aggregates import total_if
 from shelflake.operators.periods import date_range
-from shelflake.session import cached, materialize
+from shelflake.session import materialize
 
 WEEKS = 8
 
-_CURVES_PER_TASK = 100_000
-_ATTEMPTS = 10
+_MOST_ITERATIONS = 100
+_SETTLED_SHARE = 0.98
+_NO_CENTRES = np.empty(0)
 
 
 def weekly_curves(sales: DataFrame, books: DataFrame, first: date, weeks: int = WEEKS) -> DataFrame:
@@ -30,25 +31,20 @@ def weekly_curves(sales: DataFrame, books: DataFrame, first: date, weeks: int =
     return books.select("isbn").join(units, "isbn", "left").select("isbn", curve.alias("curve"))
 
 
-def segment_curves(curves: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
+def segment_curves(curves: DataFrame, k: int = 5, weeks: int = WEEKS) -> DataFrame:
     """Add a k-means ``segment`` to each curve, from 0 for the slowest sellers upwards.
 
-    Most books share their curve with many others, so the fit runs on the distinct curves, weighted.
-    They are laid out by their content, which makes the seeded start repeatable.
+    The search starts from equal-sized groups by sales volume and can only improve on those. The
+    random starts of ``pyspark.ml`` tend to spend segments on a few bestsellers, and vary with the
+    partitioning. Most books share their curve with others, so only distinct curves are visited.
     """
     curves = materialize(curves)
-    shapes = curves.groupBy("curve").agg(F.count("*").alias("books"))
-    distinct = shapes.count()
-    if distinct < 2:
+    shapes = materialize(curves.groupBy("curve").agg(F.count("*").alias("books")))
+    if shapes.isEmpty():
         return curves.withColumn("segment", F.lit(0))
-    features = array_to_vector(F.col("curve"))
-    laid_out = shapes.repartition(distinct // _CURVES_PER_TASK + 1, F.xxhash64("curve"))
-    with cached(laid_out.sortWithinPartitions("curve").withColumn("features", features)) as points:
-        model = _fit(points, min(k, distinct), seed)
-    levels = [tuple([centre.sum(), *centre]) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(levels).index(level) for level in levels])
-    clustered = model.transform(curves.withColumn("features", features))
-    return clustered.select(*curves.columns, F.get(numbers, "prediction").alias("segment"))
+    centres = _settle(shapes, _volume_groups(shapes, k, weeks))
+    numbers = centres.sum(axis=1).argsort(kind="stable").argsort().tolist()
+    return curves.withColumn("segment", F.get(F.lit(numbers), _nearest(centres).index))
 
 
 def describe_segments(segmented: DataFrame, weeks: int = WEEKS) -> DataFrame:
@@ -57,12 +53,59 @@ def describe_segments(segmented: DataFrame, weeks: int = WEEKS) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("books"), means.alias("mean_curve"))
 
 
-def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Fit until a start leaves no cluster empty, which the first nearly always does."""
-    for attempt in range(_ATTEMPTS):
-        start = "random" if attempt else "k-means||"
-        kmeans = KMeans(k=k, initMode=start, seed=seed + attempt, weightCol="books")
-        model = kmeans.setMaxIter(50).setTol(5e-3).fit(points)
-        if len(model.clusterCenters()) == k and all(model.summary.clusterSizes):
-            break
-    return model
+def _volume_groups(shapes: DataFrame, k: int, weeks: int) -> np.ndarray:
+    """The mean curves of ``k`` equal-sized groups, read off a histogram of the curves' totals."""
+    volume = F.round(F.aggregate("curve", F.lit(0.0), lambda total, week: total + week), 2)
+    bins = sorted(shapes.groupBy(volume).agg(*_weighted_sums(weeks)).collect())
+    books = np.cumsum([0, *[row.books for row in bins]])
+    sums = np.cumsum([[0.0] * weeks, *[row.sums for row in bins]], axis=0)
+    edges = np.linspace(0, books[-1], k + 1)
+    return np.diff([np.interp(edges, books, week) for week in sums.T]).T / (books[-1] / k)
+
+
+def _settle(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration, one aggregation per step, until hardly a book changes its segment.
+
+    A centre that attracts no book is replaced by the curve that is served worst.
+    """
+    (k, weeks), previous = centres.shape, _NO_CENTRES
+    nearest = F.col("nearest")
+    summaries = [
+        *_weighted_sums(weeks),
+        total_if(F.col("before.index") == nearest.index, "books").alias("stayed"),
+        F.max(F.struct(nearest.distance * F.col("books"), "curve")).alias("worst"),
+    ]
+    for _ in range(_MOST_ITERATIONS):
+        placed = shapes.withColumns({"nearest": _nearest(centres), "before": _nearest(previous)})
+        groups = sorted(placed.groupBy(nearest.index).agg(*summaries).collect())
+        means = [np.array(group.sums) / group.books for group in groups]
+        loss, outlier = max(group.worst for group in groups)
+        if len(means) < k and loss > 0:
+            previous, centres = _NO_CENTRES, np.array([*means, outlier])
+        elif sum(g.stayed for g in groups) >= _SETTLED_SHARE * sum(g.books for g in groups):
+            return previous
+        else:
+            previous, centres = centres, np.array(means)
+    return centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The squared ``distance`` from a row's curve to the nearest centre, and its ``index``.
+
+    Centres and distances are cut to nine decimals, below which sums depend on their order.
+    """
+
+    def option(centre: Column, index: Column) -> Column:
+        gaps = F.zip_with("curve", centre, lambda own, mean: own - mean)
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+        return F.struct((F.floor(distance * 1e9) / 1e9).alias("distance"), index.alias("index"))
+
+    # As one literal the centres leave the generated code unchanged from step to step.
+    points = F.from_json(F.lit(json.dumps(centres.round(9).tolist())), "array<array<double>>")
+    return F.array_min(F.transform(points, option))
+
+
+def _weighted_sums(weeks: int) -> list[Column]:
+    """Aggregates over distinct curves: their ``books``, and the ``sums`` of those books' curves."""
+    sums = F.array(*[F.sum(F.col("curve")[week] * F.col("books")) for week in range(weeks)])
+    return [F.sum("books").alias("books"), sums.alias("sums")]

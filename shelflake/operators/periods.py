@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import LOOKBACK_DAYS
@@ -24,14 +24,12 @@ def trailing_window(table: DataFrame, day: date, lookback_days: int = LOOKBACK_D
     return date_range(table, day - timedelta(days=lookback_days), day)
 
 
-def latest_window(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The snapshots that are at most ``lookback_days`` older than the newest one."""
-    return history.where(F.col("snapshot_date") >= latest_window_start(history, lookback_days))
+def latest_window(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:
+    """The first date of the window that ends with the newest snapshot; none without snapshots.
 
-
-def latest_window_start(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Column:
-    """The date ``lookback_days`` before the newest snapshot, for use in any filter."""
-    return F.date_sub(history.agg(F.max("snapshot_date")).scalar(), lookback_days)
+    It is fetched as a plain date, so that filters on it can skip partitions and row groups.
+    """
+    return history.agg(F.date_sub(F.max("snapshot_date"), lookback_days)).first()[0]
 
 
 def in_partitions(table: DataFrame, column: str, values: Collection) -> DataFrame:

@@ -55,7 +55,7 @@ def event_source(
 
 
 def publish_messages(messages: DataFrame, topic: str) -> None:
-    """Add messages, without keys, to the topic."""
+    """Add messages, without keys, to the topic. On Kafka a retried task may resend some."""
     if not is_kafka(topic):
         messages.write.mode("append").parquet(topic)
         return

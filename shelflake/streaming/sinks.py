@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflake.operators.periods import in_partitions
-from shelflake.session import cached
+from shelflake.session import cached, session_settings
 from shelflake.sources import files
 from shelflake.sources.tables import replace_partitions, table_scan, touched_partitions
 
@@ -15,6 +15,9 @@ Trigger = Mapping[str, str | bool]
 
 DRAIN: Trigger = {"availableNow": True}
 
+# Even a small batch writes a file for each of its dates, which is slow when left to one task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def every(seconds: int) -> Trigger:
     """Keep running, with a batch at this interval. :data:`DRAIN` catches up and stops instead."""
@@ -122,4 +125,5 @@ def _start(
             f"{path} holds data that the new checkpoint {checkpoint} knows nothing about. "
             "Resume from the table's own checkpoint, or write to an empty location."
         )
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with session_settings(spark, _SMALL_TASKS):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
