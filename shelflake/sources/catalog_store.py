@@ -61,7 +61,7 @@ class CatalogStore:
         """Write the next state."""
         number = max((state.number for state in self._attempts()), default=0) + 1
         state = State(number, step, day)
-        books.select(*schemas.BOOKS.names).write.parquet(self._path(state))
+        files.write_once(books.select(*schemas.BOOKS.names), self._path(state))
         return state
 
     def is_closed(self, day: date) -> bool:

@@ -6,6 +6,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A write option that asks for the _SUCCESS file, which some clusters turn off.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -19,6 +22,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder with the mark that :func:`is_complete` looks for."""
+    rows.write.options(**MARK_COMPLETION).parquet(folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` committed."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -58,7 +66,7 @@ def safety_copy(rows: DataFrame, folder: str, label: str) -> Iterator[DataFrame]
     """
     spark = rows.sparkSession
     own_folder = f"{folder}/{label}-{uuid.uuid4().hex}"
-    rows.write.parquet(own_folder)
+    write_once(rows, own_folder)
     yield spark.read.schema(rows.schema).parquet(own_folder)
     file_system, location = _locate(spark, own_folder)
     file_system.delete(_locate(spark, f"{own_folder}/_SUCCESS")[1], False)

@@ -13,7 +13,7 @@ from shelflake.sources import files
 MAX_BATCH_BYTES = 256 << 30
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FILE_LISTING = "path string, modificationTime timestamp, length long, business_date date"
+_FILE_LISTING = "name string, written timestamp, length long, business_date date"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -73,7 +73,12 @@ def table_files(spark: SparkSession, path: str) -> DataFrame:
         return empty_table(spark, StructType.fromDDL(_FILE_LISTING))
     found = spark.read.format("binaryFile").load(path)
     day = F.col("business_date") if "business_date" in found.columns else F.lit(None)
-    listing = found.drop("content").withColumn("business_date", day.cast("date"))
+    listing = found.select(
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_modification_time").alias("written"),
+        "length",
+        day.cast("date").alias("business_date"),
+    )
     return listing.coalesce(spark.sparkContext.defaultParallelism)
 
 

@@ -32,6 +32,7 @@ def test_a_load_upserts_reports_what_it_skipped_and_can_be_repeated(spark, tmp_p
     store = CatalogStore(spark, str(tmp_path))
     known = [book("A", (1.0, 1.0, None), is_classic=True), book("unlisted")]
     store.commit(frame(spark, known, schemas.BOOKS), LOAD, DAY)
+    # Responses made up for the test; the fourth is cut off on purpose.
     responses = [
         fetch(2, "science-fiction", [entry("A", rank=9), entry("A"), entry("new"), entry("")]),
         fetch(1, "picture-stories", [entry("A", rank=1), None]),

@@ -133,6 +133,14 @@ def test_a_sync_repairs_an_interrupted_one_and_follows_rewrites(spark, tmp_path,
         replicate_table(spark, f"{tmp_path}/mistyped", f"{tmp_path}/dst", schemas.BRONZE)
 
 
+def test_a_table_that_is_no_replica_is_not_synced_over(spark, tmp_path, sync):
+    store(tmp_path / "src", sale(FIRST))
+    events = store(tmp_path / "dst", sale(DAY))
+    with pytest.raises(ValueError, match="not a replica"):
+        sync()
+    assert_holds(spark, tmp_path / "dst", events)
+
+
 def test_a_streamed_table_is_replicated_as_committed_and_never_changed_in_place(spark, tmp_path):
     bronze, src, dst = land(tmp_path / "in", [sale(DAY)]), f"{tmp_path}/src", f"{tmp_path}/dst"
     await_all([stream_sales(spark, bronze, src, f"{tmp_path}/checkpoint", DRAIN)])
