@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.operators import events
-from shelflake.plans import backfill, catalog, compaction, day_cycle, gold, quarantine, replication
+from shelflake.plans import (
+    backfill,
+    catalog,
+    chain,
+    compaction,
+    day_cycle,
+    gold,
+    quarantine,
+    replication,
+)
 from shelflake.sources.bestsellers import bestseller_scan
 from shelflake.sources.catalog_store import CatalogStore
 from shelflake.sources.lake import Lake
@@ -37,9 +46,9 @@ class LakeJobs:
         starts = (medallion.start_sales, medallion.start_returns)
         await_all(start(self._spark, self._lake, trigger) for start in starts)
 
-    def pipeline(self, topic: str) -> DataFrame:
+    def catch_up(self, topic: str) -> DataFrame:
         """Drain the topic through Bronze and Silver, and write Gold's totals per store and day."""
-        return gold.run_pipeline(self._spark, topic, self._lake)
+        return chain.run_chain(self._spark, topic, self._lake)
 
     def lag(self, topic: str, since: date | None = None) -> DataFrame:
         """Show how far Bronze and the Silver tables are behind their sources."""
@@ -74,12 +83,12 @@ class LakeJobs:
 
     def quarantine(self, messages: str, stores: str, target: str) -> DataFrame:
         """Sort a folder of messages into valid events and a quarantine."""
-        refused = quarantine.quarantine_messages(
+        stored = quarantine.quarantine_messages(
             table_scan(self._spark, messages, schemas.MESSAGE),
             table_scan(self._spark, stores, schemas.STORE),
             target,
         )
-        return refused.groupBy("reason").count()
+        return stored.quarantined.groupBy("reason").count()
 
     def republish(self, topic: str) -> None:
         """Publish Bronze's events to a topic."""

@@ -77,4 +77,4 @@ def _recover(spark: SparkSession, path: str, schema: StructType) -> None:
             days = tables.touched_partitions(saved, "business_date")
             present = in_partitions(tables.table_scan(spark, path, schema), "business_date", days)
             tables.append_rows(saved.exceptAll(present), path, "business_date")
-            files.write_text(spark, f"{copy}/{_RECOVERED}")
+            files.write_note(spark, f"{copy}/{_RECOVERED}")

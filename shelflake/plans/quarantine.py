@@ -1,26 +1,41 @@
 """Sorting topic messages into typed events and a quarantine."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake import schemas
 from shelflake.operators.messages import validate_messages
-from shelflake.session import cached
 from shelflake.sources.tables import replace_table, table_scan
 
 
-def quarantine_messages(messages: DataFrame, stores: DataFrame, target: str) -> DataFrame:
-    """Write each message to exactly one of two tables under ``target``, parsing it only once.
+class SortedMessages(NamedTuple):
+    """The stored valid events, and the stored messages that were refused."""
+
+    valid: DataFrame
+    quarantined: DataFrame
+
 
-    ``valid`` gets the typed events. ``quarantine``, which is returned, gets the others with their
-    bytes unchanged and the reason, so that they can be repaired and sent again.
+def quarantine_messages(messages: DataFrame, stores: DataFrame, target: str) -> SortedMessages:
+    """Write each message to exactly one of two tables under ``<target>/messages``.
+
+    ``verdict=valid`` gets the typed events. ``verdict=quarantined`` gets the others with their
+    bytes unchanged and the reason, so that they can be repaired and sent again. Being partitions of
+    one write, the two take a single pass and are committed together.
     """
-    refused = F.col("reason").isNotNull()
-    checked = validate_messages(messages, stores).withColumns(
-        {"value": F.when(refused, F.col("value")), "event": F.when(~refused, F.col("event"))}
-    )
+    refused, path = F.col("reason").isNotNull(), f"{target}/messages"
     position = ["kafka_partition", "kafka_offset", "broker_ts"]
-    with cached(checked):
-        quarantined = checked.where(refused).select(*position, "value", "reason")
-        replace_table(checked.where(~refused).select(*position, "event.*"), f"{target}/valid")
-        replace_table(quarantined, f"{target}/quarantine")
-    return table_scan(messages.sparkSession, f"{target}/quarantine", quarantined.schema)
+    outcome = {
+        "verdict": F.when(refused, "quarantined").otherwise("valid"),
+        "value": F.when(refused, F.col("value")),
+        "event": F.when(~refused, F.col("event")),
+    }
+    checked = validate_messages(messages, stores).withColumns(outcome)
+    rows = checked.select(*position, "event.*", "value", "reason", "verdict")
+    replace_table(rows, path, "verdict", rebalance=False)
+    stored, verdict = table_scan(messages.sparkSession, path, rows.schema), F.col("verdict")
+    return SortedMessages(
+        stored.where(verdict == "valid").select(*position, *schemas.EVENT.names),
+        stored.where(verdict == "quarantined").select(*position, "value", "reason"),
+    )

@@ -47,7 +47,7 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the messages into valid events and a quarantine, and return the reasons."""
     tables, target = Tables(spark, data_dir), work_folder(spark, "messages")
-    quarantined = quarantine_messages(tables.messages, tables.stores, target)
+    quarantined = quarantine_messages(tables.messages, tables.stores, target).quarantined
     return quarantined.select("kafka_partition", "kafka_offset", "reason")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.plans.gold import run_pipeline
+from shelflake.plans.chain import run_chain
 from shelflake.queries.inputs import LINES, REVENUE, UNITS, Tables, lines_sql
 from shelflake.queries.messages import PARSED_MESSAGES
 from shelflake.queries.timelines import WINNING_UPDATES
@@ -52,7 +52,7 @@ SILVER_RETURNS_STREAM_SQL = f"WITH {LINES} SELECT {', '.join(schemas.SILVER.name
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's totals per date and store, after running the whole chain from the topic."""
     topic = Tables(spark, data_dir).path("topic_messages")
-    return run_pipeline(spark, topic, Lake.at(work_folder(spark, "lake")))
+    return run_chain(spark, topic, Lake.at(work_folder(spark, "lake")))
 
 
 TOPIC_TO_GOLD_SQL = f"""

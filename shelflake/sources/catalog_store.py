@@ -95,7 +95,7 @@ class CatalogStore:
         """Advance the business day past ``day``, which must be closed."""
         if not self.is_closed(day):
             raise ValueError(f"{day} cannot be finished before it is closed.")
-        files.write_text(self.spark, f"{self._finished}/{day}")
+        files.write_note(self.spark, f"{self._finished}/{day}")
 
     def _attempts(self) -> list[State]:
         """All states that were begun, committed or not, newest first."""

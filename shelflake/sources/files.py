@@ -1,5 +1,6 @@
-"""Folder listings and small marker files, on any file system that Hadoop can address."""
+"""Folder listings and small JSON notes, on any file system that Hadoop can address."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -41,20 +42,23 @@ def children(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file; empty if it does not exist."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What a job noted at ``path``; nothing if it never did, or broke off while writing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return ""
+        return {}
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return {}
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small file."""
+def write_note(spark: SparkSession, path: str, note: dict | None = None) -> None:
+    """Write a small note. An empty one serves as a marker."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(json.dumps(note or {}).encode()))
 
 
 @contextmanager

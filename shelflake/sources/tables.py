@@ -87,10 +87,12 @@ def append_rows(rows: DataFrame, path: str, partition_by: str, rebalance: bool =
     _writer(rows, path, partition_by, rebalance).mode("append").parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+) -> None:
     """Make ``rows`` the whole content of a table."""
-    writer = _writer(rows, path, partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+    writer = _writer(rows, path, partition_by, rebalance)
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
 
 def replace_partitions(

@@ -97,15 +97,16 @@ class MergeRule:
             return
 
         folder, label = f"{checkpoint}/merges", f"batch-{batch_id}"
+        note, published = f"{folder}/published.json", {"batch_id": batch_id}
 
         def publish(merged: DataFrame) -> None:
             replace_partitions(merged, path, self.partition_by)
-            files.write_text(spark, f"{folder}/published", label)
+            files.write_note(spark, note, published)
 
         with cached(changes):
             # Runs on every attempt, because a stateful stream only saves its state when read.
             touched = touched_partitions(changes, self.partition_by)
-            if not touched or files.read_text(spark, f"{folder}/published") == label:
+            if not touched or files.read_note(spark, note) == published:
                 return
             if saved := files.leftover_copies(spark, folder, label):
                 publish(spark.read.parquet(saved[0]))

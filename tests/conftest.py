@@ -8,9 +8,6 @@ from hypothesis import HealthCheck, settings
 from shelflake.session import build_session
 from tests.awkward import write_awkward_tables
 
-# The tests run thousands of tiny stages, for which the JVM's optimizing compiler does not pay.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 settings.register_profile(
     "spark",
     max_examples=5,
@@ -31,7 +28,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(folder),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.shuffle.partitions": "8",

@@ -26,7 +26,7 @@ def test_from_topic_to_report_and_replica(spark, awkward_dir, tmp_path, capsys):
         land(topic, [message(0, as_json(event(items=[item("B", 2, price)])))], schemas.MESSAGE)
 
     sell(50.0)
-    run(f"pipeline --topic {topic}")
+    run(f"catch-up --topic {topic}")
     run(f"replicate --target {copy}")
     sell(11.25)
     run(f"ingest --topic {topic} --drain")

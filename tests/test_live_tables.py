@@ -73,7 +73,7 @@ def test_a_merge_survives_a_stop_at_any_point(spark, tmp_path, deliver):
         stopped_at(sinks, "replace_partitions", after=True),
         stopped_at(files, "safety_copy"),
         stopped_at(sinks, "replace_partitions", lose_the_partition),
-        stopped_at(files, "write_text"),
+        stopped_at(files, "write_note"),
     ]
     for stop in stops:
         with stop:

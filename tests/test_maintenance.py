@@ -9,12 +9,11 @@ import pytest
 
 from shelflake import schemas
 from shelflake.operators.events import silver_sales
-from shelflake.plans import replication
 from shelflake.plans.backfill import backfill_silver
 from shelflake.plans.compaction import compact_table
 from shelflake.plans.replication import TableSync, replicate_extract, replicate_table
 from shelflake.queries.inspection import rows_per_file
-from shelflake.sources import tables
+from shelflake.sources import files, tables
 from shelflake.sources.extracts import csv_export, csv_scan
 from shelflake.sources.tables import append_rows, table_scan
 from shelflake.streaming.medallion import stream_sales
@@ -122,7 +121,7 @@ def test_a_sync_repairs_an_interrupted_one_and_follows_rewrites(spark, tmp_path,
     store(tmp_path / "src", sale(FIRST), sale(SECOND), sale(DAY))
     sync()
     store(tmp_path / "src", sale(FIRST))
-    with stopped_at(replication, "_write_receipt"):
+    with stopped_at(files, "write_note"):
         sync()
     shutil.rmtree(tmp_path / "src" / f"business_date={SECOND}")
     shutil.rmtree(tmp_path / "dst" / f"business_date={DAY}")

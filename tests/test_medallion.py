@@ -7,7 +7,8 @@ import pytest
 from shelflake import schemas
 from shelflake.operators.events import enrich_events, parse_events, silver_returns, silver_sales
 from shelflake.operators.stores import store_day_totals
-from shelflake.plans.gold import run_pipeline
+from shelflake.plans import chain
+from shelflake.plans.chain import run_chain
 from shelflake.queries.streams import stream_lag_report
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_scan
@@ -18,7 +19,7 @@ from shelflake.streaming.sinks import DRAIN, await_all, every
 from tests.awkward import awkward_messages
 from tests.compare import assert_same
 from tests.faults import stopped_at
-from tests.rows import DAY, as_json, event, frame, land, message
+from tests.rows import DAY, as_json, data_files, event, frame, land, message
 
 
 def send(folder: Path, *events: dict) -> str:
@@ -35,13 +36,13 @@ def test_the_chain_loses_and_doubles_nothing_across_stops(spark, tmp_path):
     messages, lake = awkward_messages(), Lake.at(str(tmp_path))
     topic = land(tmp_path / "topic", messages[:150], schemas.MESSAGE)
     with stopped_at(medallion, "start_returns"):
-        run_pipeline(spark, topic, lake)
-    run_pipeline(spark, topic, lake)
+        run_chain(spark, topic, lake)
+    run_chain(spark, topic, lake)
     forget(f"{lake.checkpoints}/bronze/commits", 0)
     forget(f"{lake.checkpoints}/sales/commits", 0)
     forget(f"{lake.sales}/_spark_metadata", 0)
     land(tmp_path / "topic", messages[150:], schemas.MESSAGE)
-    gold = run_pipeline(spark, topic, lake)
+    gold = run_chain(spark, topic, lake)
 
     bronze = enrich_events(parse_events(frame(spark, messages, schemas.MESSAGE))).drop("ingest_ts")
     assert_same(table_scan(spark, lake.bronze, schemas.BRONZE).drop("ingest_ts"), bronze)
@@ -51,6 +52,19 @@ def test_the_chain_loses_and_doubles_nothing_across_stops(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_gold_is_redone_only_for_dates_with_new_events_even_after_a_stop(spark, tmp_path):
+    lake, old = Lake.at(str(tmp_path)), event(at="2026-03-01T10:00:00")
+    topic = send(tmp_path / "topic", old, event(items=["A"]))
+    run_chain(spark, topic, lake)
+    before = data_files(lake.gold)
+    send(tmp_path / "topic", event(items=["B"]))
+    with stopped_at(chain, "replace_partitions"):
+        run_chain(spark, topic, lake)
+    gold = run_chain(spark, topic, lake).select("business_date", "total_sales")
+    assert_same(gold, [(old["business_date"], 0.0), (DAY, 20.0)])
+    assert {file.parts[1] for file in before - data_files(lake.gold)} == {f"business_date={DAY}"}
+
+
 def test_running_streams_pick_up_late_events_and_report_their_lag(spark, tmp_path):
     lake, topic = Lake.at(str(tmp_path)), tmp_path / "topic"
     topic.mkdir()

@@ -90,8 +90,7 @@ def test_published_messages_decode_to_the_stored_events(spark, awkward_dir):
 
 def test_every_message_is_either_valid_or_quarantined_unchanged(spark, awkward_dir, tmp_path):
     tables, position = Tables(spark, awkward_dir), ["kafka_partition", "kafka_offset"]
-    refused = quarantine_messages(tables.messages, tables.stores, str(tmp_path))
-    valid = spark.read.parquet(f"{tmp_path}/valid")
+    valid, refused = quarantine_messages(tables.messages, tables.stores, str(tmp_path))
     others = tables.messages.join(valid, position, "left_anti")
     assert valid.count() + refused.count() == tables.messages.count()
     assert_same(refused.select(*position, "value"), others.select(*position, "value"))
