@@ -70,7 +70,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the earlier values back afterwards."""
+    """Apply ``settings`` to the session, and so to all its threads, until the block ends."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
