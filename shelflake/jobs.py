@@ -19,6 +19,7 @@ from shelflake.plans import (
 )
 from shelflake.sources.bestsellers import bestseller_scan
 from shelflake.sources.catalog_store import CatalogStore
+from shelflake.sources.database import jdbc_scan
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_scan, table_stream
 from shelflake.sources.topic import publish_messages
@@ -99,6 +100,16 @@ class LakeJobs:
         snapshots = table_scan(self._spark, history, schemas.HISTORY) if history else None
         self._store.seed(table_scan(self._spark, books, schemas.BOOKS), snapshots, closed_through)
 
+    def seed_from_database(self, url: str, closed_through: date) -> None:
+        """Start the lake's catalog from the books and books_history tables of a JDBC database."""
+        books, history = (
+            jdbc_scan(self._spark, url, name).select(
+                *[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
+            )
+            for name, schema in schemas.CATALOG_TABLES.items()
+        )
+        self._store.seed(books, history, closed_through)
+
     def load_catalog(self, source: str, day: date, lists: list[str] | None = None) -> DataFrame:
         """Upsert bestseller lists into the catalog, and show the responses that were skipped.
 

@@ -12,7 +12,9 @@ from shelflake.operators.ranking import rank_all, top_per_group
 from shelflake.session import materialize, side_by_side
 
 _NEAR = 4
+# A customer's books are put in order this many at a time.
 _STRETCH = 1000
+# Added to each book's owners, so that two owners who agree do not make a certainty.
 _PRIOR_OWNERS = 10
 _MIN_AFFINITY = 0.02
 _POINTS = 1_000_000

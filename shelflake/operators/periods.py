@@ -24,7 +24,7 @@ def trailing_window(table: DataFrame, day: date, lookback_days: int = LOOKBACK_D
     return date_range(table, day - timedelta(days=lookback_days), day)
 
 
-def latest_window(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:
+def latest_window_start(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:
     """The first date of the window that ends with the newest snapshot; none without snapshots.
 
     It is fetched as a plain date, so that filters on it can skip partitions and row groups.

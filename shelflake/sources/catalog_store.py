@@ -48,7 +48,7 @@ class CatalogStore:
     def latest(self, *steps: str) -> State | None:
         """The newest committed state, or the newest that one of ``steps`` produced."""
         candidates = (s for s in self._attempts() if not steps or s.step in steps)
-        return next((s for s in candidates if files.is_complete(self.spark, self._path(s))), None)
+        return next(filter(self._is_committed, candidates), None)
 
     def books(self, state: State | None = None) -> DataFrame:
         """The catalog in the given state, by default the newest; empty before the first."""
@@ -83,13 +83,17 @@ class CatalogStore:
         replace_partitions(snapshots, self._history, "snapshot_date")
 
     def next_day(self) -> date:
-        """The first business day that is not finished."""
-        days = [date.fromisoformat(name) for name in files.children(self.spark, self._finished)]
-        if seed := self.latest(SEED):
-            days.append(seed.day)
-        if not days:
-            raise ValueError("The catalog has no business day yet. Seed it first.")
-        return max(days) + timedelta(days=1)
+        """The first business day that is not finished.
+
+        Business begins the day after a seed's last close or, without a seed, on the first load day.
+        """
+        finished = [date.fromisoformat(name) for name in files.children(self.spark, self._finished)]
+        if finished:
+            return max(finished) + timedelta(days=1)
+        first = next(filter(self._is_committed, reversed(self._attempts())), None)
+        if first is None:
+            raise ValueError("There is no catalog yet. Seed or load one first.")
+        return first.day + timedelta(days=1) if first.step == SEED else first.day
 
     def finish(self, day: date) -> None:
         """Advance the business day past ``day``, which must be closed."""
@@ -103,5 +107,8 @@ class CatalogStore:
         states = [State(int(m[1]), m[2], date.fromisoformat(m[3])) for m in names if m]
         return sorted(states, reverse=True)
 
+    def _is_committed(self, state: State) -> bool:
+        return files.is_complete(self.spark, self._path(state))
+
     def _path(self, state: State) -> str:
         return f"{self._states}/{state.number:06d}-{state.step}-{state.day}"

@@ -1,6 +1,7 @@
 """A lake's whole life, run from the command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,20 +9,28 @@ from shelflake import schemas
 from shelflake.cli import main
 from shelflake.queries.inputs import Tables
 from shelflake.sources.catalog_store import CatalogStore
+from shelflake.sources.database import private_database
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_scan
 from tests.compare import assert_same
-from tests.rows import as_json, event, item, land, message
+from tests.rows import DAY, as_json, event, fetch, item, land, message
 
 
-def test_from_topic_to_report_and_replica(spark, awkward_dir, tmp_path, capsys):
-    root, copy, topic = tmp_path / "lake", tmp_path / "replica", tmp_path / "topic"
-    lake, table = Lake.at(str(root)), Tables(spark, awkward_dir).path
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command on a lake in the test's folder, and return what it printed."""
 
-    def run(command: str, where=root) -> str:
-        main([*command.split(), "--lake", str(where)])
+    def run_command(command: str, lake=tmp_path / "lake") -> str:
+        main([*command.split(), "--lake", str(lake)])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_from_topic_to_report_and_replica(spark, awkward_dir, tmp_path, run):
+    copy, topic = tmp_path / "replica", tmp_path / "topic"
+    lake, table = Lake.at(f"{tmp_path}/lake"), Tables(spark, awkward_dir).path
+
     def sell(price: float) -> None:
         land(topic, [message(0, as_json(event(items=[item("B", 2, price)])))], schemas.MESSAGE)
 
@@ -50,6 +59,34 @@ def test_from_topic_to_report_and_replica(spark, awkward_dir, tmp_path, capsys):
         assert_same(table_scan(spark, copied, schema, missing_ok=True), original)
 
 
+def test_a_catalog_can_start_from_lists_alone_and_move_through_a_database(spark, tmp_path, run):
+    listed = [fetch(1, "fiction", [{"primary_isbn13": "A", "rank": 1}])]
+    run(f"load-catalog --source {land(tmp_path / 'lists', listed, schemas.LIST_FETCH)} --day {DAY}")
+    run("run-day")
+    run("close-day --day 2026-03-08")
+    with private_database(spark) as url:
+        run(f"export-database --url {url}")
+        run(f"seed-from-database --url {url} --closed-through 2026-03-08", tmp_path / "other")
+    first, other = (CatalogStore(spark, f"{tmp_path}/{name}/catalog") for name in ("lake", "other"))
+    assert_same(other.history().select("snapshot_date"), [(DAY,), (date(2026, 3, 8),)])
+    assert_same(other.books(), first.books())
+    assert other.next_day() == date(2026, 3, 9)
+
+
+def test_republished_events_can_be_checked_and_ingested(spark, awkward_dir, tmp_path, run):
+    topic, other = tmp_path / "topic", tmp_path / "other"
+    land(Path(Lake.at(str(other)).bronze), [event(items=["A"]), event(store_id="nowhere")])
+    run(f"republish --topic {topic}", other)
+    stores = Tables(spark, awkward_dir).path("stores")
+    reasons = run(f"quarantine --messages {topic} --stores {stores} --target {tmp_path}/checked")
+    assert "unknown_store" in reasons
+    run(f"ingest --topic {topic} --drain")
+    run("silver --drain")
+    assert run(f"lag --topic {topic}").count(" 0|\n") == 3
+    run(f"backfill-authors --first {DAY} --last {DAY}")
+    assert spark.read.parquet(f"{tmp_path}/lake/gold/top_authors").first().total_revenue == 10
+
+
 def test_a_query_takes_its_options_and_writes_its_rows(spark, awkward_dir, tmp_path):
     options = f"--data-dir {awkward_dir} --day 2031-01-01 --output {tmp_path}/out"
     main(["query", "total_sales_today", *options.split()])

@@ -12,6 +12,8 @@ from shelflake.sources.catalog_store import CatalogStore
 from shelflake.sources.extracts import csv_scan, extract_path
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_scan
+from shelflake.streaming.medallion import start_sales
+from shelflake.streaming.sinks import every
 from tests.compare import assert_same, rows_of
 from tests.faults import stopped_at
 from tests.rows import DAY, book, event, frame, item, land, snapshot
@@ -70,6 +72,18 @@ def test_a_day_that_is_stopped_between_all_its_stages_still_runs_once(spark, tmp
         assert_same(csv_scan(spark, extract_path(lake.extracts, name), table.schema), table)
 
 
+def test_the_close_waits_for_a_sales_stream_that_keeps_running(spark, tmp_path):
+    lake = Lake.at(str(tmp_path))
+    land(Path(lake.bronze), EVENTS)
+    store, stream = seeded(spark, lake.catalog), start_sales(spark, lake, every(0))
+    try:
+        day_cycle.run_next_day(store, lake, stream)
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_same(scores(store.books()), AFTER_ONE_DAY)
+
+
 def test_closing_without_sales_only_decays_and_closing_again_does_nothing(spark, tmp_path):
     store = seeded(spark, tmp_path)
     sales = table_scan(spark, f"{tmp_path}/absent", schemas.SILVER, missing_ok=True)

@@ -1,6 +1,7 @@
 """The end-of-day report, on a worked example."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -9,8 +10,9 @@ from shelflake.operators.events import silver_sales
 from shelflake.operators.profiling import basket_stats
 from shelflake.operators.reports import distinct_stores
 from shelflake.plans import gold
+from shelflake.sources.tables import replace_table, table_scan
 from tests.compare import assert_same
-from tests.rows import book, data_files, event, frame, item, snapshot
+from tests.rows import book, data_files, event, frame, item, land, snapshot
 
 REPORT_DAY = date(2026, 3, 9)
 EVENTS = [
@@ -61,6 +63,21 @@ def test_the_report(inputs, tmp_path):
     assert_same(report["biggest_increase"].select("title", "prev_popularity"), [("Title A", 50.0)])
 
 
+def test_sales_that_arrive_during_the_report_are_in_none_of_its_figures(spark, inputs, tmp_path):
+    sales, books, history = inputs
+    lines = sales.toArrow().to_pylist()
+    silver = table_scan(spark, land(tmp_path / "silver", lines, schemas.SILVER), schemas.SILVER)
+
+    def write_while_silver_grows(*args):
+        land(tmp_path / "silver", lines, schemas.SILVER)
+        replace_table(*args)
+
+    with mock.patch.object(gold, "replace_table", write_while_silver_grows):
+        busy = gold.publish_report(silver, books, history, REPORT_DAY, f"{tmp_path}/busy")
+    quiet = gold.publish_report(*inputs, REPORT_DAY, f"{tmp_path}/quiet")
+    assert_same(gold.report_summary(busy), gold.report_summary(quiet))
+
+
 def test_a_rerun_replaces_only_its_own_date_even_with_nothing(inputs, tmp_path):
     gold.publish_report(*inputs, date(2026, 3, 2), str(tmp_path))
     other_report = data_files(tmp_path)
