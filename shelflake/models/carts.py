@@ -23,11 +23,12 @@ def predict_purchases(bronze: DataFrame, cutoff: date) -> DataFrame:
 
     A logistic model weighs the book's price, the time of day, the store's past conversion, and
     whether the customer has been seen on an earlier occasion. Carts whose hour runs past the cutoff
-    are not learned from, since their outcome was not known by then.
+    are not learned from, since their outcome was not known by then, and a resent cart counts once.
     """
     carts = materialize(_labelled_carts(bronze))
     time = F.col("event_ts")
-    training = carts.where(event_date(time + minutes(CART_MINUTES)) < cutoff)
+    settled = carts.where(event_date(time + minutes(CART_MINUTES)) < cutoff)
+    training = materialize(settled.distinct())
     count, bought, usual_price = training.agg(
         F.count("*"), F.count_if("purchased"), F.round(F.avg("unit_price"), 2)
     ).first()

@@ -18,6 +18,7 @@ from shelflake.session import materialize
 _INPUT_WEEKS = 4
 _TRAINING_WEEKS = (1, 2)
 _OLDEST_WEEK = max(_TRAINING_WEEKS) + _INPUT_WEEKS
+_FLOOD_FACTOR = 5
 
 
 def predict_demand(bronze: DataFrame, books: DataFrame, last: date) -> DataFrame:
@@ -29,15 +30,15 @@ def predict_demand(bronze: DataFrame, books: DataFrame, last: date) -> DataFrame
     with the fitted mean, which minimizes the absolute error. Each row also has the
     ``actual_units`` and, as a baseline, the ``last_week_units``.
     """
-    weekly = materialize(
-        books.select("isbn", *SCORES).join(_weekly_activity(bronze, last), "isbn", "left").fillna(0)
-    )
+    activity = books.select("isbn", *SCORES).join(_weekly_activity(bronze, last), "isbn", "left")
+    observed = activity.fillna(0).withColumn("last_week_units", F.col("units_1"))
+    weekly = materialize(_without_floods(observed))
     mean = F.lit(0.0) if weekly.isEmpty() else _fit(weekly)
     return weekly.select(
         "isbn",
         F.greatest(F.floor(mean + 1 / 3), F.lit(0)).cast("double").alias("predicted_units"),
         F.col("units_0").alias("actual_units"),
-        F.col("units_1").alias("last_week_units"),
+        "last_week_units",
     )
 
 
@@ -66,6 +67,22 @@ def _weekly_activity(bronze: DataFrame, last: date) -> DataFrame:
     )
 
 
+def _without_floods(weekly: DataFrame) -> DataFrame:
+    """Replace a past week's count by the book's second highest, where a stuck till inflated it.
+
+    Real demand lifts units and browses together. A flood is far above both the book's other weeks
+    and its other measure.
+    """
+    past, cleaned = range(1, _OLDEST_WEEK + 1), {}
+    for measure, other in (("units", "browses"), ("browses", "units")):
+        runner_up = F.sort_array(F.array(*[f"{measure}_{week}" for week in past]), asc=False)[1]
+        for week in past:
+            count = F.col(f"{measure}_{week}")
+            plausible = _FLOOD_FACTOR * F.greatest(runner_up, f"{other}_{week}", F.lit(5))
+            cleaned[f"{measure}_{week}"] = F.when(count > plausible, runner_up).otherwise(count)
+    return weekly.withColumns(cleaned)
+
+
 def _features(week: int) -> list[Column]:
     """What is known about a book when ``week`` begins."""
     earlier = range(week + 1, week + 1 + _INPUT_WEEKS)

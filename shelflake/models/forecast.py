@@ -10,41 +10,38 @@ from shelflake.operators.stores import store_calendar
 from shelflake.session import materialize
 
 _WEEK = 7
+_RECENT_DAYS = 21
+_UNUSUAL_SPREADS = 5
+# The share by which a store's sales typically drift in a day.
+_TYPICAL_DRIFT = 0.003
 
 
-def forecast_store_sales(
-    sales: DataFrame, stores: DataFrame, first: date, last: date, half_life_days: float = 28
-) -> DataFrame:
+def forecast_store_sales(sales: DataFrame, stores: DataFrame, first: date, last: date) -> DataFrame:
     """Learn from ``first`` through ``last``, and forecast the seven days after.
 
-    A forecast is the store's level times the chain's factor for the weekday. One store's days are
-    too noisy to give it a weekly pattern of its own. Recent days weigh more in the level. Each row
-    also has the ``actual_sales`` and, as a baseline, the ``week_ago_sales``.
+    A forecast is the store's trend line times the chain's factor for the weekday. One store's days
+    are too noisy to give it a weekly pattern of its own. Each row also has the ``actual_sales``
+    and, as a baseline, the ``week_ago_sales``.
     """
     day, sold, factor = F.col("business_date"), F.col("total_sales"), F.col("weekday_factor")
+    days = store_calendar(sales, stores, first, last + timedelta(days=_WEEK))
     calendar = materialize(
-        store_calendar(sales, stores, first, last + timedelta(days=_WEEK)).withColumn(
-            "weekday", F.weekday(day)
-        )
+        days.withColumns({"weekday": F.weekday(day), "offset": F.datediff(day, F.lit(last))})
     )
     past = calendar.where(day <= last)
-    factors = past.groupBy("weekday").agg(F.avg(sold).alias("weekday_factor"))
-    recency = F.pow(0.5, F.datediff(F.lit(last), day) / half_life_days)
-    levels = (
-        past.join(factors, "weekday")
-        .groupBy("store_id")
-        .agg(F.try_divide(F.sum(recency * sold), F.sum(recency * factor)).alias("level"))
-    )
+    factors = _weekday_factors(past)
+    sizes = past.join(factors, "weekday").withColumn("size", F.try_divide(sold, factor))
+    expected = (F.col("level") + F.col("slope") * F.col("offset")) * factor
     week_ago = F.lag(sold, _WEEK).over(Window.partitionBy("store_id").orderBy(day))
     return (
         calendar.withColumn("week_ago_sales", week_ago)
         .where(day > last)
         .join(factors, "weekday", "left")
-        .join(levels, "store_id", "left")
+        .join(_trend_lines(sizes), "store_id", "left")
         .select(
             "store_id",
             day.alias("forecast_date"),
-            F.round(F.greatest(F.col("level") * factor, F.lit(0.0)), 2).alias("forecast_sales"),
+            F.round(F.greatest(expected, F.lit(0.0)), 2).alias("forecast_sales"),
             sold.alias("actual_sales"),
             "week_ago_sales",
         )
@@ -56,3 +53,38 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     return prediction_errors(
         forecast, "actual_sales", model="forecast_sales", baseline="week_ago_sales"
     )
+
+
+def _weekday_factors(past: DataFrame) -> DataFrame:
+    """The chain's mean sales per weekday, without the dates that are off its median by half."""
+    sold, usual = F.col("sold"), F.col("usual")
+    ordinary = F.when(F.abs(sold - usual) <= usual / 2, sold)
+    return (
+        past.groupBy("weekday", "business_date")
+        .agg(F.avg("total_sales").alias("sold"))
+        .withColumn("usual", F.median(sold).over(Window.partitionBy("weekday")))
+        .groupBy("weekday")
+        .agg(F.coalesce(F.avg(ordinary), F.max(usual)).alias("weekday_factor"))
+    )
+
+
+def _trend_lines(sizes: DataFrame) -> DataFrame:
+    """Per store, the ``level`` at offset 0 and the ``slope`` of a line through its ordinary days.
+
+    Days far from the recent median are left out: outages, rushes, and the time before the store
+    opened. The slope is shrunk towards 0 by as much as it is uncertain.
+    """
+    size, offset, store = F.col("size"), F.col("offset"), Window.partitionBy("store_id")
+    recent, gap = offset > -_RECENT_DAYS, F.abs(size - F.col("usual"))
+    ordinary = (
+        sizes.withColumn("usual", F.median(F.when(recent, size)).over(store))
+        .withColumn("spread", F.median(F.when(recent, gap)).over(store))
+        .where(gap <= F.greatest(_UNUSUAL_SPREADS * F.col("spread"), F.col("usual") / 2))
+    )
+    fitted = F.regr_slope(size, offset)
+    scatter = F.var_pop(size) - fitted**2 * F.var_pop(offset)
+    uncertainty = F.try_divide(scatter, F.regr_sxx(size, offset))
+    prior = (_TYPICAL_DRIFT * F.avg(size)) ** 2
+    slope = F.coalesce(fitted * F.try_divide(prior, prior + uncertainty), F.lit(0.0))
+    level = F.avg(size) - slope * F.avg(offset)
+    return ordinary.groupBy("store_id").agg(level.alias("level"), slope.alias("slope"))

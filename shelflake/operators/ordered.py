@@ -85,9 +85,11 @@ def look_back(
     if not crowded:
         return rows.withColumns(in_one_window)
     is_crowded = F.xxhash64(*keys).isin(crowded)
-    # Rows of one key compress so well that Spark, going by bytes, would merge the sort's tasks.
+    # Dealing the rows out first scatters copies that lie together, and lets the sort sample them
+    # without a new scan. They compress so well that Spark, going by bytes, would use too few tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = look_back_sliced(rows.where(is_crowded), keys, order, tasks, **running)
+    dealt = rows.where(is_crowded).repartition(tasks)
+    split = look_back_sliced(dealt, keys, order, tasks, **running)
     return rows.where(~is_crowded).withColumns(in_one_window).unionByName(split)
 
 

@@ -46,6 +46,26 @@ def test_the_store_forecast_beats_last_week_without_seeing_this_one(spark, large
     assert_same(forecast.forecast_errors(blind), errors)
 
 
+@pytest.mark.parametrize("noise", [0.005, 0.05])
+def test_the_store_forecast_also_wins_where_last_week_is_a_good_guess(spark, noise):
+    """Busy stores with steady trends: one opens late, some have odd days, one an absurd sale."""
+    rng, lines = np.random.default_rng(0), []
+    for store in range(32):
+        drift = rng.normal(0, 0.003)
+        for n in range(25 if store == 0 else 0, 59):
+            odd = rng.choice([1, 0, 3], p=[0.985, 0.01, 0.005]) if n < 45 else 1
+            amount = 1000 * [1, 0.8, 0.8, 0.9, 1, 1.2, 1.8][n % 7] * (1 + drift * n) * odd
+            day = FIRST_DAY + timedelta(days=n)
+            sold = amount * rng.normal(1, noise)
+            lines.append({"store_id": str(store), "business_date": day, "line_total": sold})
+    lines.append({"store_id": "1", "business_date": date(2026, 3, 7), "line_total": 1e9})
+    stores = frame(spark, [{"store_id": str(store)} for store in range(32)], schemas.STORE)
+    sales = frame(spark, lines, schemas.SILVER)
+    week = forecast.forecast_store_sales(sales, stores, FIRST_DAY, LAST_TRAINING_DAY)
+    errors = {row.predictor: row.mae for row in forecast.forecast_errors(week).collect()}
+    assert errors["model"] < 0.9 * errors["baseline"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_demand_model_beats_last_week_without_seeing_this_one(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
@@ -65,6 +85,16 @@ def test_the_demand_model_beats_last_week_without_seeing_this_one(spark, data_ro
     assert [row[:2] for row in rows_of(blind)] == [row[:2] for row in week]
 
 
+def test_floods_of_one_resent_event_do_not_mislead_the_demand_model(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    first, second = (row.isbn for row in tables.books.take(2))
+    stuck = [event(at="2026-03-12T10:00:00", items=[first]), event("browse", items=[second])]
+    bronze = tables.bronze.unionByName(frame(spark, stuck * 3000))
+    week = demand.predict_demand(bronze, tables.books, LAST_TRAINING_DAY)
+    errors = {row.predictor: row.mae for row in demand.demand_errors(week).collect()}
+    assert errors["model"] < 0.9 * errors["baseline"]
+
+
 @pytest.mark.parametrize("scale, least_area", [("sf0.01", 0.6), ("sf0.1", 0.67)])
 def test_the_cart_model_ranks_bought_carts_higher(spark, data_root, scale, least_area):
     scored = predictions.cart_purchase_model(spark, f"{data_root}/{scale}")
@@ -75,6 +105,15 @@ def test_the_cart_model_ranks_bought_carts_higher(spark, data_root, scale, least
     assert carts.area_under_curve(scored).first().area_under_roc == pytest.approx(area, abs=1e-3)
 
 
+def test_a_flood_of_one_resent_cart_teaches_nothing(spark, sample_dir):
+    bronze, cart = Tables(spark, sample_dir).bronze, event("add_to_cart", items=["A"])
+    once, flooded = (
+        carts.predict_purchases(bronze.unionByName(frame(spark, [cart] * copies)), HOLDOUT_START)
+        for copies in (1, 5000)
+    )
+    assert_same(flooded, once)
+
+
 def test_later_events_do_not_change_a_carts_probability(spark, sample_dir):
     bronze, until = Tables(spark, sample_dir).bronze, date(2026, 3, 22)
     full, blind = (

@@ -54,6 +54,15 @@ def test_identical_rows_are_spread_over_tasks_and_still_counted_once(spark):
     assert max(row["count"] for row in tasks.collect()) <= 2000
 
 
+def test_copies_from_a_single_input_partition_are_sorted_by_many_tasks(spark):
+    copies = spark.range(0, 8000, 1, 1).select((F.col("id") * 0).alias("key"))
+    with session_settings(spark, {ordered.CROWDED_ROWS_SETTING: "1000"}):
+        counted = ordered.look_back(copies, ["key"], ["key"], before=SumBefore(F.lit(1)))
+    assert sorted(row.before for row in counted.collect()) == list(range(8000))
+    tasks = spark.read.parquet(*counted.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in tasks.collect()) <= 2000
+
+
 @pytest.mark.parametrize("crowded_rows", ["1", "1000000"])
 def test_as_of_join_takes_the_latest_mark_and_the_smallest_among_ties(spark, crowded_rows):
     marks = [("k", 5, 9), ("k", 5, 7), ("k", 5, None), ("k", 8, None), ("k", None, 1), (None, 1, 1)]
