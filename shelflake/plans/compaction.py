@@ -3,7 +3,7 @@
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +45,7 @@ def compact_table(
     needed = {row.business_date: row.need for row in fragmented.collect()}
     if needed:
         rows = in_partitions(tables.table_scan(spark, path, schema), "business_date", needed)
-        packed = _one_task_per_file(rows, needed)
+        packed = one_task_per_file(rows, F.col("business_date"), needed)
         with (
             files.safety_copy(packed, f"{path}/{_COPIES}", _LABEL) as saved,
             session_settings(spark, _WHOLE_FILES),
@@ -54,14 +54,14 @@ def compact_table(
     return list(needed)
 
 
-def _one_task_per_file(rows: DataFrame, needed: dict[date | None, int]) -> DataFrame:
-    """Deal each date's rows out among as many tasks as it needs files.
+def one_task_per_file(rows: DataFrame, day: Column, needed: dict[date | None, int]) -> DataFrame:
+    """Deal the stored rows of each ``day`` out among as many tasks as it needs files.
 
     A row's place in its old file decides, which a retried task finds unchanged and which differs
     even between equal rows.
     """
-    day = F.coalesce(F.col("business_date").cast("string"), F.lit(""))
-    index = F.array_position(F.lit([str(key or "") for key in needed]), day).cast("int")
+    label = F.coalesce(day.cast("string"), F.lit(""))
+    index = F.array_position(F.lit([str(key or "") for key in needed]), label).cast("int")
     *starts, tasks = accumulate(needed.values(), initial=0)
     start, count = (F.element_at(F.lit(list(row)), index) for row in (starts, needed.values()))
     place = F.hash("_metadata.file_name", "_metadata.row_index")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelflake.operators import profiling
 from shelflake.operators.events import trading_hours
 from shelflake.operators.periods import day_scan
 from shelflake.queries.inputs import INSPECTED_DAY, LINES, Tables
-from shelflake.session import work_folder
+from shelflake.session import side_by_side, work_folder
 from shelflake.sources.tables import append_rows, table_scan
 
 INSPECTED_RETURNS_DAY = date(2026, 3, 1)
@@ -214,6 +215,9 @@ def _both_tables(
     sales_day: date,
     returns_day: date,
 ) -> DataFrame:
-    sales = inspect(tables.sales, sales_day).select(F.lit("sales").alias("silver_table"), "*")
-    returns = inspect(tables.returns, returns_day).withColumn("silver_table", F.lit("returns"))
-    return sales.unionByName(returns)
+    sales, returns = side_by_side(
+        tables.spark,
+        [partial(inspect, tables.sales, sales_day), partial(inspect, tables.returns, returns_day)],
+    )
+    labelled = sales.select(F.lit("sales").alias("silver_table"), "*")
+    return labelled.unionByName(returns.withColumn("silver_table", F.lit("returns")))
