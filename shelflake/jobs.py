@@ -25,7 +25,7 @@ from shelflake.sources.tables import table_scan, table_stream
 from shelflake.sources.topic import publish_messages
 from shelflake.streaming import medallion, resends, shoppers, totals
 from shelflake.streaming.lag import stream_lag
-from shelflake.streaming.sinks import DRAIN, await_all
+from shelflake.streaming.sinks import DRAIN, await_all, every
 
 
 class LakeJobs:
@@ -55,8 +55,8 @@ class LakeJobs:
         """Show how far Bronze and the Silver tables are behind their sources."""
         return stream_lag(self._spark, topic, self._lake, since=since)
 
-    def follow(self, tables: list[str], drain: bool = False) -> None:
-        """Keep Gold tables current from Bronze, each under gold/live.
+    def follow(self, tables: list[str], seconds: int = 180, drain: bool = False) -> None:
+        """Keep Gold tables current from Bronze, each under gold/live, a batch every few minutes.
 
         The tables are store_sales, author_sales, hourly_traffic, window_units, current_prices,
         first_copies, carts and visits.
@@ -75,7 +75,7 @@ class LakeJobs:
         }
         if unknown := set(tables) - set(keepers):
             raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {list(keepers)}.")
-        lake, trigger = self._lake, DRAIN if drain else medallion.SILVER_TRIGGER
+        lake, trigger = self._lake, DRAIN if drain else every(seconds)
         bronze = table_stream(self._spark, lake.bronze, schemas.BRONZE)
         await_all(
             keepers[name](bronze, f"{lake.gold}/live/{name}", f"{lake.checkpoints}/{name}", trigger)

@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,17 +26,30 @@ ORDERED_BY_KEY = [
 ]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_same(QUERIES[name](spark, awkward_dir), sql_over(awkward_dir).sql(SQL[name]))
+def compare(spark, data_dir, name):
+    assert_same(QUERIES[name](spark, data_dir), sql_over(data_dir).cursor().sql(SQL[name]))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time because each mostly waits on tiny stages."""
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool, started = ThreadPoolExecutor(6), {}
+    for test in selected:
+        folder, name = test.callspec.params["folder"], test.callspec.params["name"]
+        data_dir = request.getfixturevalue(folder)
+        started[folder, name] = pool.submit(compare, spark.newSession(), data_dir, name)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), sql_over(sample_dir).sql(SQL[name]))
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_the_query_matches_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()
 
 
 @pytest.mark.parametrize("name", ORDERED_BY_KEY)
 def test_when_busy_keys_are_split(spark, awkward_dir, name):
     with session_settings(spark, {CROWDED_ROWS_SETTING: "15", **MANY_TASKS}):
-        assert_same(QUERIES[name](spark, awkward_dir), sql_over(awkward_dir).sql(SQL[name]))
+        compare(spark, awkward_dir, name)
