@@ -20,14 +20,17 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Replace each response's ``body`` by its ``entries``, or by the ``problem`` with it."""
     succeeded = F.col("http_status") == HTTP_OK
     document = F.when(succeeded, parse_object(F.col("body"), schemas.LIST_DOCUMENT))
-    entries = F.col("document.results.books")
+    # One entry that is no object voids the typed list, which is then read entry by entry.
+    texts = parse_object(F.col("body"), schemas.LIST_DOCUMENT_AS_TEXT).results.books
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, schemas.LIST_ENTRY))
+    entries = F.coalesce("document.results.books", F.when(succeeded, one_by_one))
     problem = (
         F.when(~succeeded, "failed")
         .when(F.col("document").isNull(), "unreadable")
-        .when(F.coalesce(F.array_size(entries), F.lit(0)) == 0, "empty")
+        .when(F.coalesce(F.array_size("entries"), F.lit(0)) == 0, "empty")
     )
-    parsed = fetches.withColumn("document", document)
-    return parsed.withColumns({"entries": entries, "problem": problem}).drop("body", "document")
+    parsed = fetches.withColumn("document", document).withColumn("entries", entries)
+    return parsed.withColumn("problem", problem).drop("body", "document")
 
 
 def skipped_fetches(parsed: DataFrame) -> DataFrame:

@@ -88,6 +88,8 @@ LIST_ENTRY = _struct(
 
 LIST_DOCUMENT = _struct(results=_struct(books=T.ArrayType(LIST_ENTRY)))
 
+LIST_DOCUMENT_AS_TEXT = _struct(results=_struct(books=T.ArrayType(_TEXT)))
+
 EXTRACT_RECORD = _struct(record_id=_LONG, file_name=_TEXT, csv_text=_TEXT)
 
 PICK_REQUEST = _struct(request_id=_LONG, store_id=_TEXT, genre=_TEXT)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.operators.catalog import catalog_changes
+from shelflake.operators.catalog import catalog_changes, list_entries, parse_fetches
 from shelflake.operators.extracts import dumped_catalog
 from shelflake.plans import catalog
 from shelflake.queries.inputs import Tables
@@ -53,6 +53,12 @@ def test_a_load_upserts_reports_what_it_skipped_and_can_be_repeated(spark, tmp_p
     assert_same(skipped.select("fetch_id", "problem"), problems)
 
 
+def test_an_entry_of_the_wrong_type_costs_no_other_entry(spark):
+    listed = ["stray", entry("A", rank="n/a"), 7, [entry("nested")], entry("B")]
+    entries = list_entries(parse_fetches(frame(spark, [fetch(1, "x", listed)], schemas.LIST_FETCH)))
+    assert_same(entries.select("entry_no", "isbn", "rank"), [(2, "A", None), (5, "B", 4)])
+
+
 def test_landed_files_load_in_the_order_of_their_names(spark, tmp_path):
     for name in ("advice", "picture", "unwanted"):
         (tmp_path / f"{name}.json").write_text(fetch(0, name, [entry("A"), entry(name)])["body"])
