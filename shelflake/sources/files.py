@@ -56,9 +56,20 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 def write_note(spark: SparkSession, path: str, note: dict | None = None) -> None:
     """Write a small note. An empty one serves as a marker."""
+    write_bytes(spark, path, json.dumps(note or {}).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(json.dumps(note or {}).encode()))
+        stream.write(bytearray(content))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the file system that it lies on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 @contextmanager
