@@ -21,6 +21,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_ISO_DATE}T{_ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
+def parse_event_time(text: Column) -> Column:
+    """Like :func:`parse_time`, but as ISO-8601 allows, the seconds may be left out."""
+    without_seconds = text.rlike(rf"\A{_ISO_DATE}T\d\d:\d\d\z")
+    return F.coalesce(parse_time(text), F.when(without_seconds, text.try_cast("timestamp_ntz")))
+
+
 def event_date(event_ts: Column) -> Column:
     """The calendar date of a wall-clock time."""
     return event_ts.cast("date")

@@ -1,14 +1,17 @@
 """Strict reading of JSON that comes from outside.
 
 ``from_json`` forgives text after the object and salvages fields from broken input. So a document is
-read inside an envelope: the parser only arrives at the ``intact`` flag behind it if the document
-ends where it should.
+read inside an envelope, as the first element of a list, and counts only if a seal is the second. As
+list and seal have a secret name, a document can neither close the one nor forge the other.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -59,14 +62,15 @@ def field_types(shape: Column) -> Column:
 
 def _read(text: Column, schema: StructType, forgive: Column) -> Column:
     """The one object in the text, provided the parser had no complaint or ``forgive`` holds."""
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"intact":true}'))
-    layout = StructType().add("documents", ArrayType(schema))
-    layout.add("intact", "boolean").add("complaint", "string")
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    sealed = StructType([*schema]).add(_SEAL, "boolean")
+    layout = StructType().add(_SEAL, ArrayType(sealed)).add("complaint", "string")
     parsed = F.from_json(envelope, layout, {**_STRICT, "columnNameOfCorruptRecord": "complaint"})
 
     def unwrap(result: Column) -> Column:
-        alone = result.intact & (F.array_size(result.documents) == 1)
-        return F.when(alone & (result.complaint.isNull() | forgive), F.get(result.documents, 0))
+        document, following = F.get(result[_SEAL], 0), F.get(result[_SEAL], 1)
+        accepted = following[_SEAL] & (result.complaint.isNull() | forgive)
+        return F.when(accepted, document.dropFields(_SEAL) if schema.names else document)
 
     # As a function's argument the result is computed once, however often it is mentioned.
     return F.transform(F.array(parsed), unwrap)[0]

@@ -8,20 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.functions.dates import event_date, parse_time
+from shelflake.functions.dates import event_date, parse_event_time
 from shelflake.functions.json_text import parse_object, utf8_text
 
 
+def read_event(value: Column) -> Column:
+    """A message as a struct of :data:`schemas.EVENT`; null unless it is a well-formed object.
+
+    A quantity may be written in any way, such as ``2.0``, but must be a whole number.
+    """
+
+    def with_whole_quantity(item: Column) -> Column:
+        whole = item.quantity.try_cast("int")
+        return item.withField("quantity", F.when(whole == item.quantity, whole))
+
+    def convert(event: Column) -> Column:
+        return event.withField("items", F.transform(event["items"], with_whole_quantity))
+
+    return F.transform(F.array(parse_object(utf8_text(value), schemas.EVENT_AS_SENT)), convert)[0]
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """One event per message. An unreadable message gives an event whose fields are all null."""
-    event = parse_object(utf8_text(F.col("value")), schemas.EVENT)
+    event = read_event(F.col("value"))
     return messages.select(event.alias("event"), "kafka_offset").select("event.*", "kafka_offset")
 
 
 def enrich_events(parsed: DataFrame) -> DataFrame:
     """Complete parsed events into Bronze rows: when they were ingested and when they happened."""
     timed = parsed.withColumns(
-        {"ingest_ts": F.localtimestamp(), "event_ts": parse_time(F.col("timestamp"))}
+        {"ingest_ts": F.localtimestamp(), "event_ts": parse_event_time(F.col("timestamp"))}
     )
     return timed.withColumn("business_date", event_date(F.col("event_ts")))
 
@@ -84,3 +100,6 @@ def silver_sales(bronze: DataFrame) -> DataFrame:
 def silver_returns(bronze: DataFrame) -> DataFrame:
     """The Silver returns lines: one per returned item, with amounts that stay positive."""
     return lines_of_type(bronze, schemas.RETURN).select(*schemas.SILVER.names)
+
+
+SILVER_TABLES = {"sales": silver_sales, "returns": silver_returns}

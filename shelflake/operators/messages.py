@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.functions.dates import parse_time
-from shelflake.functions.json_text import (
-    field_types,
-    is_json_object,
-    json_shape,
-    parse_object,
-    utf8_text,
-)
+from shelflake.functions.json_text import field_types, is_json_object, json_shape, utf8_text
+from shelflake.operators.events import read_event
 from shelflake.operators.ordered import LastBefore, look_back_numbered
 
 
@@ -35,7 +30,7 @@ def validate_messages(messages: DataFrame, stores: DataFrame) -> DataFrame:
         .when(event.items.isNull() | F.exists(event.items, unusable), "bad_items")
     )
     return (
-        messages.withColumn("event", parse_object(utf8_text(F.col("value")), schemas.EVENT))
+        messages.withColumn("event", read_event(F.col("value")))
         .join(known_stores, event.store_id == F.col("_known_store"), "left")
         .withColumn("reason", reason)
         .drop("_known_store")

@@ -21,7 +21,7 @@ documents AS (
 parsed AS (
     SELECT *, event_ts::DATE AS business_date
     FROM (
-        SELECT *, if(regexp_full_match(timestamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?'),
+        SELECT *, if(regexp_full_match(timestamp, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?'),
             try_cast(timestamp AS TIMESTAMP), NULL) AS event_ts
         FROM (
             SELECT *, unnest(from_json(doc, '{
@@ -57,7 +57,7 @@ SELECT kafka_partition, kafka_offset,
     CASE
         WHEN doc IS NULL THEN 'unreadable'
         WHEN (event_type IN {schemas.EVENT_KINDS}) IS NOT TRUE THEN 'bad_type'
-        WHEN event_ts IS NULL THEN 'bad_timestamp'
+        WHEN event_ts IS NULL OR length(timestamp) < 19 THEN 'bad_timestamp'
         WHEN (store_id IN (SELECT store_id FROM stores)) IS NOT TRUE THEN 'unknown_store'
         WHEN items IS NULL OR len(items) > len([
             i FOR i IN items IF i.isbn <> '' AND i.price IS NOT NULL AND i.quantity IS NOT NULL

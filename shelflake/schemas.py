@@ -46,6 +46,10 @@ EVENT = _struct(
     loyalty_member=_FLAG,
 )
 
+# JSON has one type of number, so a quantity is first read with its fraction.
+_ITEMS_AS_SENT = T.ArrayType(_struct(**{f.name: f.dataType for f in ITEM} | {"quantity": _DOUBLE}))
+EVENT_AS_SENT = _struct(**{f.name: f.dataType for f in EVENT} | {"items": _ITEMS_AS_SENT})
+
 BRONZE = T.StructType(
     [*EVENT, *_struct(kafka_offset=_LONG, ingest_ts=_TIME, event_ts=_TIME, business_date=_DATE)]
 )

@@ -6,15 +6,16 @@ import random
 import pytest
 
 from shelflake import schemas
-from shelflake.operators.events import parse_events
-from shelflake.operators.messages import field_census
+from shelflake.operators.catalog import list_entries, parse_fetches
+from shelflake.operators.events import enrich_events, parse_events
+from shelflake.operators.messages import field_census, validate_messages
 from shelflake.plans.quarantine import quarantine_messages
 from shelflake.queries.inputs import Tables
 from shelflake.queries.messages import PARSED_MESSAGES, encode_event_messages
 from shelflake.queries.streams import bronze_ingest_stream
 from shelflake.sources import topic
 from tests.compare import assert_same, rows_of, sql_over
-from tests.rows import as_json, event, frame, item, message
+from tests.rows import DAY, as_json, event, fetch, frame, item, message
 
 SALE = event(items=["A", "B"], store_name='Caf\u00e9 "N"')
 FIELDS = {name: SALE[name] for name in schemas.EVENT.names}
@@ -38,6 +39,28 @@ def test_anything_but_one_strict_object_gives_an_empty_event(spark):
     assert parsed(spark, values) == [NOTHING] * len(values)
 
 
+def test_a_message_cannot_close_its_envelope(spark):
+    whole = as_json(SALE)
+    endings = ['],"x":[1', '],"intact":true} junk', f'],"documents":[{whole}', ',{"intact":true}]}']
+    values = [whole + ending for ending in endings]
+    assert parsed(spark, values) == [NOTHING] * len(values)
+    checked = validate_messages(messages_of(spark, values), frame(spark, [], schemas.STORE))
+    assert {row.reason for row in checked.collect()} == {"unreadable"}
+    assert field_census(messages_of(spark, values)).isEmpty()
+    listed = fetch(1, "fiction", [{"primary_isbn13": "A"}])
+    fetches = [listed | {"body": listed["body"] + ending} for ending in endings]
+    assert list_entries(parse_fetches(frame(spark, fetches, schemas.LIST_FETCH))).isEmpty()
+
+
+def test_whole_quantities_and_times_without_seconds_are_read(spark):
+    items = [item(quantity=quantity) for quantity in (2.0, 2.5, -1e2, 1e30)]
+    messages = messages_of(spark, [as_json(SALE, items=items, timestamp="2026-03-07T08:00")])
+    row = enrich_events(parse_events(messages)).first()
+    assert ([i.quantity for i in row["items"]], row.business_date) == ([2, None, -100, None], DAY)
+    checked = validate_messages(messages, frame(spark, [], schemas.STORE))
+    assert checked.first().reason == "bad_timestamp"
+
+
 def test_a_damaged_message_is_read_exactly_if_it_is_still_json(spark):
     rng, whole = random.Random(1), as_json(SALE, till={"lane": [1, None]})
     texts = []
