@@ -25,11 +25,15 @@ def purchase_baskets(bronze: DataFrame) -> DataFrame:
 
 
 def bought_together(
-    baskets: DataFrame, min_baskets: int = 2, bulk_size: int = pairs.BULK_SIZE
+    baskets: DataFrame, min_baskets: int = 2, bulk_size: int = pairs.BULK_SIZE, min_percent: int = 0
 ) -> DataFrame:
-    """The pairs of books that share ``min_baskets`` baskets, with their ``lift`` over chance."""
-    sightings = pairs.pair_sightings(baskets, min_baskets, bulk_size)
+    """The pairs of books that share ``min_baskets`` baskets, with their ``lift`` over chance.
+
+    Those must also be ``min_percent`` of the baskets of each book.
+    """
+    sightings = pairs.pair_sightings(baskets, min_baskets, bulk_size, min_percent)
     found = _with_basket_counts(pairs.frequent_pairs(sightings, min_baskets), baskets)
+    found = found.where(F.col("shared") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent)
     all_baskets = baskets.agg(F.sum("copies").cast("double")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return found.select(
@@ -91,9 +95,9 @@ def linked_groups(baskets: DataFrame, min_baskets: int = 2, min_percent: int = 5
     Two books are linked if they share ``min_baskets`` baskets, and those are ``min_percent`` of
     the baskets of each. A group is named after its smallest ISBN.
     """
-    regular = F.col("pair_baskets") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
-    links = bought_together(baskets, min_baskets).where(regular).select("isbn_a", "isbn_b")
-    labels = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "isbn")
+    links = bought_together(baskets, min_baskets, min_percent=min_percent)
+    edges = links.select("isbn_a", "isbn_b").toDF("a", "b")
+    labels = connected_components(edges).withColumnRenamed("node", "isbn")
     books = pairs.members(baskets).select(F.col("item").alias("isbn")).distinct()
     grouped = materialize(
         books.join(labels, "isbn", "left").withColumn("component", F.coalesce("component", "isbn"))

@@ -58,13 +58,13 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more rows than one task should sort.
 
     Sizes are estimated in one light pass. The answer only chooses how a key is processed, never
-    what comes out, and it names every crowded key with over a ten-thousandth of the rows.
+    what comes out. If there are too many to list, :func:`look_back` splits every key.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_CROWDED_ROWS)))
     fraction = min(1.0, _PROBES_PER_CROWDED_KEY / limit)
     probes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     sizes = probes.groupBy("key").count().where(F.col("count") >= limit * fraction)
-    return [row.key for row in sizes.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)]
+    return [row.key for row in sizes.orderBy("key").take(_MOST_CROWDED_KEYS + 1)]
 
 
 def look_back(
@@ -84,7 +84,8 @@ def look_back(
     in_one_window = {name: spec.over(earlier, F.lit(None)) for name, spec in running.items()}
     if not crowded:
         return rows.withColumns(in_one_window)
-    is_crowded = F.xxhash64(*keys).isin(crowded)
+    all_listed = len(crowded) <= _MOST_CROWDED_KEYS
+    is_crowded = F.xxhash64(*keys).isin(crowded) if all_listed else F.lit(True)
     # Dealing the rows out first scatters copies that lie together, and lets the sort sample them
     # without a new scan. They compress so well that Spark, going by bytes, would use too few tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

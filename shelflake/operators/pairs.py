@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import lookup_join
-from shelflake.operators.ranking import top_per_group
+from shelflake.operators.ordered import SumBefore, look_back
+from shelflake.operators.ranking import first_per_group
 from shelflake.session import materialize
 
 BULK_SIZE = 128
@@ -48,18 +49,24 @@ def partners(ordinary: DataFrame) -> DataFrame:
     )
 
 
-def pair_sightings(baskets: DataFrame, min_baskets: int, bulk_size: int = BULK_SIZE) -> DataFrame:
-    """``(basket_id, copies, a, b)`` for all baskets of each pair that could reach ``min_baskets``.
+def pair_sightings(
+    baskets: DataFrame, min_baskets: int, bulk_size: int = BULK_SIZE, min_percent: int = 0
+) -> DataFrame:
+    """``(basket_id, copies, a, b)`` for all baskets of each pair that could be frequent enough.
 
-    A pair that only single bulk baskets hold needs ``min_baskets`` of them, and the smallest of
-    those is not among the ``min_baskets - 1`` largest of either item. So it is still found when
-    these are set aside.
+    That takes ``min_baskets``, and ``min_percent`` of the baskets of each item. An item's largest
+    bulk baskets are set aside for as long as their copies together fall short of that. If a pair
+    gets there by bulk baskets alone, the smallest of them is thus kept for both items.
     """
     ordinary, bulk = split_bulk(baskets, bulk_size)
     if bulk is None:
         return _expand(ordinary)
-    in_bulk = members(bulk)
-    aside = _largest(in_bulk.where(F.col("copies") == 1), min_baskets - 1)
+    in_bulk, copies = members(bulk), F.col("copies")
+    totals = members(baskets).groupBy("item").agg(F.sum(copies).alias("baskets"))
+    ranked = look_back(in_bulk, ["item"], [F.desc("size"), "basket_id"], larger=SumBefore(copies))
+    so_far = F.col("larger") + copies
+    too_few = (so_far < min_baskets) | (so_far * 100 < F.col("baskets") * min_percent)
+    aside = materialize(lookup_join(ranked, totals, ["item"]).where(too_few))
     kept = in_bulk.join(aside, ["basket_id", "item"], "left_anti")
     trimmed = kept.groupBy("basket_id", "copies").agg(
         F.sort_array(F.collect_list("item")).alias("items")
@@ -91,7 +98,7 @@ def partner_counts(ordinary_partners: DataFrame, bulk: DataFrame | None) -> Data
     if bulk is None:
         return met.groupBy("item").agg(F.count("*").alias("partners"))
     in_bulk = members(bulk)
-    largest = _largest(in_bulk, 1)
+    largest = materialize(first_per_group(in_bulk, ["item"], [F.desc("size"), "basket_id"]))
     contents = in_bulk.select("basket_id", F.col("item").alias("partner"))
     met_in_bulk = (
         in_bulk.join(largest, ["basket_id", "item"], "left_anti")
@@ -109,11 +116,6 @@ def partner_counts(ordinary_partners: DataFrame, bulk: DataFrame | None) -> Data
     return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _largest(in_bulk: DataFrame, count: int) -> DataFrame:
-    """Each item's rows for its ``count`` largest baskets."""
-    return materialize(top_per_group(in_bulk, ["item"], [F.desc("size"), "basket_id"], count))
-
-
 def _expand(baskets: DataFrame, spread: bool = False) -> DataFrame:
     """Pair each item with those after it. ``spread`` shares one basket's work among tasks."""
     later = F.slice("items", F.col("index") + 2, F.size("items"))

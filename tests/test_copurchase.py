@@ -81,3 +81,10 @@ def test_long_chains_and_stars_are_single_components(spark):
     labels = connected_components(chain.union(star))
     found = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same(found.drop("component"), [(0, 300, 301), (1000, 1199, 200)])
+
+
+def test_a_bulk_order_sent_twice_is_not_expanded_where_that_is_too_rare(spark):
+    order = [str(n) for n in range(1500)]
+    table = basket_table(spark, [order, order, *[[isbn] for isbn in order]])
+    assert pairs.pair_sightings(table, min_baskets=3).isEmpty()
+    assert pairs.pair_sightings(table, min_baskets=2, min_percent=70).isEmpty()
