@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from shelflake.functions.aggregates import total_if
 from shelflake.models.linear import linear_score
 from shelflake.models.scorecard import prediction_errors
-from shelflake.operators.events import lines_of_type
+from shelflake.operators.events import events_of_type
 from shelflake.operators.periods import date_range
-from shelflake.schemas import BROWSE, PURCHASE, SCORES
+from shelflake.schemas import BROWSE, EVENT, PURCHASE, SCORES
 from shelflake.session import materialize
 
 _INPUT_WEEKS = 4
 _TRAINING_WEEKS = (1, 2)
 _OLDEST_WEEK = max(_TRAINING_WEEKS) + _INPUT_WEEKS
-_FLOOD_FACTOR = 5
 
 
 def predict_demand(bronze: DataFrame, books: DataFrame, last: date) -> DataFrame:
@@ -30,15 +29,14 @@ def predict_demand(bronze: DataFrame, books: DataFrame, last: date) -> DataFrame
     with the fitted mean, which minimizes the absolute error. Each row also has the
     ``actual_units`` and, as a baseline, the ``last_week_units``.
     """
-    activity = books.select("isbn", *SCORES).join(_weekly_activity(bronze, last), "isbn", "left")
-    observed = activity.fillna(0).withColumn("last_week_units", F.col("units_1"))
-    weekly = materialize(_without_floods(observed))
+    activity = books.select("isbn", *SCORES).join(weekly_activity(bronze, last), "isbn", "left")
+    weekly = materialize(activity.fillna(0))
     mean = F.lit(0.0) if weekly.isEmpty() else _fit(weekly)
     return weekly.select(
         "isbn",
         F.greatest(F.floor(mean + 1 / 3), F.lit(0)).cast("double").alias("predicted_units"),
-        F.col("units_0").alias("actual_units"),
-        "last_week_units",
+        F.col("recorded_0").alias("actual_units"),
+        F.col("recorded_1").alias("last_week_units"),
     )
 
 
@@ -49,38 +47,34 @@ def demand_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_activity(bronze: DataFrame, last: date) -> DataFrame:
-    """Units and browses per book and week. Week 0 follows ``last``, week 1 ends with it."""
+def weekly_activity(bronze: DataFrame, last: date) -> DataFrame:
+    """Units and browses per book and week. Week 0 follows ``last``, week 1 ends with it.
+
+    A stuck till can send one event thousands of times, which says nothing about demand. So equal
+    events count once, except in the ``recorded`` units that the model is measured against.
+    """
     end = last + timedelta(weeks=1)
     events = date_range(bronze, last - timedelta(weeks=_OLDEST_WEEK, days=-1), end)
-    sold = F.col("event_type") == PURCHASE
-    measures = []
+    distinct = (
+        events_of_type(events, PURCHASE, BROWSE)
+        .groupBy(
+            F.xxhash64(*EVENT.names),
+            (F.col("event_type") == PURCHASE).alias("sold"),
+            F.floor(F.datediff(F.lit(end), "business_date") / 7).alias("week"),
+            F.arrays_zip("items.isbn", "items.quantity").alias("lines"),
+        )
+        .agg(F.count("*").alias("copies"))
+    )
+    sold, measures = F.col("sold"), []
     for week in range(_OLDEST_WEEK + 1):
         in_week = F.col("week") == week
-        measures.append(total_if(in_week & sold, "quantity").alias(f"units_{week}"))
-        measures.append(F.count_if(in_week & ~sold).alias(f"browses_{week}"))
-    return (
-        lines_of_type(events, PURCHASE, BROWSE)
-        .withColumn("week", F.floor(F.datediff(F.lit(end), "business_date") / 7))
-        .groupBy("isbn")
-        .agg(*measures)
-    )
-
-
-def _without_floods(weekly: DataFrame) -> DataFrame:
-    """Replace a past week's count by the book's second highest, where a stuck till inflated it.
-
-    Real demand lifts units and browses together. A flood is far above both the book's other weeks
-    and its other measure.
-    """
-    past, cleaned = range(1, _OLDEST_WEEK + 1), {}
-    for measure, other in (("units", "browses"), ("browses", "units")):
-        runner_up = F.sort_array(F.array(*[f"{measure}_{week}" for week in past]), asc=False)[1]
-        for week in past:
-            count = F.col(f"{measure}_{week}")
-            plausible = _FLOOD_FACTOR * F.greatest(runner_up, f"{other}_{week}", F.lit(5))
-            cleaned[f"{measure}_{week}"] = F.when(count > plausible, runner_up).otherwise(count)
-    return weekly.withColumns(cleaned)
+        measures += [
+            total_if(in_week & sold, "quantity").alias(f"units_{week}"),
+            total_if(in_week & sold, F.col("quantity") * F.col("copies")).alias(f"recorded_{week}"),
+            F.count_if(in_week & ~sold).alias(f"browses_{week}"),
+        ]
+    lines = distinct.select("sold", "week", "copies", F.inline("lines").alias("isbn", "quantity"))
+    return lines.groupBy("isbn").agg(*measures)
 
 
 def _features(week: int) -> list[Column]:

@@ -1,62 +1,66 @@
-"""Books to suggest to repeat buyers, from what is bought around the books they own."""
+"""Books to suggest to repeat buyers, from what is bought with the books they own."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.copurchase import bought_together, purchase_baskets
 from shelflake.operators.events import silver_sales
-from shelflake.operators.joins import lookup_join
+from shelflake.operators.joins import lookup_join, with_group_totals
 from shelflake.operators.ordered import SumBefore, crowded_keys, look_back
 from shelflake.operators.ranking import rank_all, top_per_group
 from shelflake.session import materialize, side_by_side
 
-_NEAR = 4
-# A customer's books are put in order this many at a time.
-_STRETCH = 1000
-# Added to each book's owners, so that two owners who agree do not make a certainty.
-_PRIOR_OWNERS = 10
-_MIN_AFFINITY = 0.02
-_POINTS = 1_000_000
+# Added to each book's baskets, so that two baskets that agree do not make a certainty.
+_PRIOR_BASKETS = 10
 
 
 class Recommender:
     """An item-to-item model, fitted on the purchases before ``cutoff``.
 
-    Two books are close for a customer who acquired them at most four books apart. The affinity
-    from one book to another is the share of its owners for whom they are close. That takes four
-    pairs per owned book, however many books share a customer id. A suggestion scores its affinities
-    from the customer's books, and bestsellers fill the places that remain.
+    Two books are related if they share ``min_baskets`` baskets, of any size. The affinity from one
+    to the other is the share of its baskets that hold both. A suggestion scores its best affinity
+    from any of the customer's books, and bestsellers fill the places that remain.
     """
 
-    def __init__(self, bronze: DataFrame, cutoff: date, k: int = 10):
+    def __init__(self, bronze: DataFrame, cutoff: date, k: int = 10, min_baskets: int = 2):
         self._k = k
-        sales = silver_sales(bronze).dropna(subset=["customer_id", "isbn"])
-        earlier = sales.where(F.col("business_date") < cutoff)
-        self._later = sales.where(F.col("business_date") >= cutoff).select("customer_id", "isbn")
-        acquired = earlier.groupBy("customer_id", "isbn").agg(F.min("event_ts").alias("since"))
-        numbered = look_back(
-            acquired,
-            ["customer_id"],
-            ["since", "isbn"],
-            crowded_keys(earlier, ["customer_id"]),
-            owned_before=SumBefore(F.lit(1)),
-        )
-        self._owned = materialize(numbered.drop("since"))
-        owners = self._owned.groupBy("isbn").agg(F.count("*").alias("owners"))
-        self._bestsellers, self._affinities = side_by_side(
+        known, is_earlier = bronze.dropna(subset="customer_id"), F.col("business_date") < cutoff
+        sales = silver_sales(known).dropna(subset="isbn")
+        earlier = sales.where(is_earlier).select("customer_id", "isbn")
+        self._later = sales.where(~is_earlier).select("customer_id", "isbn")
+
+        def ownership() -> tuple[DataFrame, DataFrame]:
+            owned = materialize(
+                look_back(
+                    earlier.distinct(),
+                    ["customer_id"],
+                    ["isbn"],
+                    crowded_keys(earlier, ["customer_id"]),
+                    owned_before=SumBefore(F.lit(1)),
+                )
+            )
+            owners = owned.groupBy("isbn").agg(F.count("*").alias("owners"))
+            return owned, materialize(rank_all(owners, [F.desc("owners"), "isbn"]))
+
+        (self._owned, self._bestsellers), self._affinities = side_by_side(
             bronze.sparkSession,
-            [
-                lambda: materialize(rank_all(owners, [F.desc("owners"), "isbn"])),
-                lambda: materialize(_affinities(self._owned, owners)),
-            ],
+            [ownership, lambda: _affinities(known.where(is_earlier), min_baskets)],
         )
 
     def recommendations(self) -> DataFrame:
-        """The best ``k`` books for each customer who owns at least two, and not these."""
+        """The best ``k`` books for each customer who owns at least two, and not these.
+
+        For an owner of ``n`` books, nothing behind a book's first ``k + n`` relations can be among
+        the best. So only the tiers up to there are joined, and the result is still exact.
+        """
+        counted = with_group_totals(self._owned, ["customer_id"], books=F.count("*"))
+        tiers = F.explode(F.sequence(F.lit(0), _tier(F.col("books") + self._k - 1)))
         related = (
-            self._owned.join(self._repeat_buyers(), "customer_id", "left_semi")
-            .join(self._affinities, "isbn")
+            counted.where(F.col("books") > 1)
+            .withColumn("tier", tiers)
+            .join(self._affinities, ["isbn", "tier"])
             .select("customer_id", F.col("related").alias("isbn"), "points")
         )
         candidates = related.unionByName(self._bestseller_candidates(self._owned))
@@ -97,13 +101,13 @@ class Recommender:
         )
 
     def _best_unowned(self, candidates: DataFrame, owned: DataFrame) -> DataFrame:
-        """Add up the points per customer and book. An owned book enters with null, which vetoes."""
+        """Take the best points per customer and book. An owned book enters with null, a veto."""
         points = F.col("points")
         scored = (
             candidates.unionByName(owned.select("customer_id", "isbn"), allowMissingColumns=True)
             .groupBy("customer_id", "isbn")
             .agg(
-                F.coalesce(F.sum(F.when(points > 0, points)), F.max(points)).alias("score"),
+                F.max(points).alias("score"),
                 F.bool_or(points.isNull()).alias("owned"),
             )
             .where(~F.col("owned"))
@@ -112,25 +116,17 @@ class Recommender:
         return best.select("customer_id", "place", "isbn")
 
 
-def _affinities(owned: DataFrame, owners: DataFrame) -> DataFrame:
-    """``points`` from each book to its ``related`` books. Whole numbers add up in any order.
+def _affinities(bronze: DataFrame, min_baskets: int) -> DataFrame:
+    """``points`` from each book to all its ``related`` books, and the ``tier`` of their rank."""
+    pairs = materialize(bought_together(purchase_baskets(bronze), min_baskets))
+    both_ways = F.stack(F.lit(2), "isbn_a", "isbn_b", "baskets_a", "isbn_b", "isbn_a", "baskets_b")
+    directed = pairs.select("pair_baskets", both_ways.alias("isbn", "related", "baskets"))
+    points = F.col("pair_baskets") / (F.col("baskets") + _PRIOR_BASKETS)
+    scored = directed.select("isbn", "related", points.alias("points"))
+    ranked = look_back(scored, ["isbn"], [F.desc("points"), "related"], better=SumBefore(F.lit(1)))
+    return ranked.withColumn("tier", _tier(F.col("better")))
 
-    A book's affinities add up to at most ``2 * _NEAR``, so the minimum bounds their number.
-    """
-    stretch = Window.partitionBy("customer_id", F.floor(F.col("owned_before") / _STRETCH))
-    in_order = stretch.orderBy("owned_before")
-    previous = F.array(*[F.lag("isbn", step).over(in_order) for step in range(1, _NEAR + 1)])
-    affinity = F.col("count") / (F.col("owners") + _PRIOR_OWNERS)
-    close = (
-        owned.select("isbn", previous.alias("previous"))
-        .select("isbn", F.explode(F.array_compact("previous")).alias("other"))
-        .groupBy(F.least("isbn", "other").alias("a"), F.greatest("isbn", "other").alias("b"))
-        .count()
-        .where(F.col("count") > 1)
-        .select("count", F.stack(F.lit(2), "a", "b", "b", "a").alias("isbn", "related"))
-    )
-    return (
-        lookup_join(close, owners, ["isbn"])
-        .where(affinity >= _MIN_AFFINITY)
-        .select("isbn", "related", F.floor(affinity * _POINTS).alias("points"))
-    )
+
+def _tier(better: Column) -> Column:
+    """0 for the first 16 ranks, and one more each time the number of ranks doubles."""
+    return F.greatest(F.length(F.bin(better)) - 4, F.lit(0))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.session import work_folder
 from shelflake.sources.tables import table_scan
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,9 @@ def prediction_errors(predictions: DataFrame, actual: str, **predictors: str) ->
     )
 
 
-def publish_scorecard(scorecard: DataFrame, path: str) -> None:
+def publish_scorecard(scorecard: DataFrame, path: str | None = None) -> None:
     """Store a model's few rows of figures in a new folder, and write them to the log."""
+    path = path or work_folder(scorecard.sparkSession, "scorecard")
     scorecard.write.parquet(path)
     for row in table_scan(scorecard.sparkSession, path, scorecard.schema).collect():
         log.info("%s: %s", path, row.asDict())

@@ -13,7 +13,7 @@ from shelflake.session import materialize
 
 WEEKS = 8
 
-_MOST_ITERATIONS = 100
+_MOST_ITERATIONS = 1000
 _SETTLED_SHARE = 0.98
 _NO_CENTRES = np.empty(0)
 
@@ -86,7 +86,7 @@ def _settle(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
             return previous
         else:
             previous, centres = centres, np.array(means)
-    return centres
+    raise RuntimeError(f"The segments have not settled after {_MOST_ITERATIONS} steps.")
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -1,6 +1,7 @@
 """Models, each fitted on earlier data and measured on later data.
 
-A model's scorecard is stored in the query's work folder and written to the log.
+A model's scorecard is written to the log, and stored in the new folder ``scorecard`` or else in the
+query's work folder.
 """
 
 from datetime import date
@@ -11,56 +12,62 @@ from shelflake.models import carts, demand, forecast, popularity, segments
 from shelflake.models.recommender import Recommender
 from shelflake.models.scorecard import publish_scorecard
 from shelflake.queries.inputs import FIRST_DAY, LAST_DAY, LINES, UNITS, Tables
-from shelflake.session import materialize, work_folder
+from shelflake.session import materialize
 
 LAST_TRAINING_DAY = date(2026, 3, 24)
 HOLDOUT_START = date(2026, 3, 18)
 
 
 def store_sales_forecast(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_TRAINING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_DAY,
+    last: date = LAST_TRAINING_DAY,
+    scorecard: str | None = None,
 ) -> DataFrame:
     """Each store's forecast daily sales for the week after ``last``, beside what happened."""
     tables = Tables(spark, data_dir)
     week = materialize(forecast.forecast_store_sales(tables.sales, tables.stores, first, last))
-    publish_scorecard(forecast.forecast_errors(week), work_folder(spark, "forecast-errors"))
+    publish_scorecard(forecast.forecast_errors(week), scorecard)
     return week.drop("week_ago_sales")
 
 
 def book_demand_model(
-    spark: SparkSession, data_dir: str, last: date = LAST_TRAINING_DAY
+    spark: SparkSession, data_dir: str, last: date = LAST_TRAINING_DAY, scorecard: str | None = None
 ) -> DataFrame:
     """Each catalog book's predicted units for the week after ``last``, beside what it sold."""
     tables = Tables(spark, data_dir)
     week = demand.predict_demand(tables.bronze, tables.books, last)
-    publish_scorecard(demand.demand_errors(week), work_folder(spark, "demand-errors"))
+    publish_scorecard(demand.demand_errors(week), scorecard)
     return week.drop("last_week_units")
 
 
 def cart_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, scorecard: str | None = None
 ) -> DataFrame:
     """For each cart line from ``cutoff`` on, the chance of a purchase and whether one followed."""
     scored = carts.predict_purchases(Tables(spark, data_dir).bronze, cutoff)
-    publish_scorecard(carts.area_under_curve(scored), work_folder(spark, "cart-roc"))
+    publish_scorecard(carts.area_under_curve(scored), scorecard)
     return scored
 
 
 def book_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, scorecard: str | None = None
 ) -> DataFrame:
     """Ten books for each repeat buyer, learned from the purchases before ``cutoff``."""
     model = Recommender(Tables(spark, data_dir).bronze, cutoff)
     suggestions = materialize(model.recommendations())
-    publish_scorecard(model.hits(suggestions), work_folder(spark, "recommendation-hits"))
+    publish_scorecard(model.hits(suggestions), scorecard)
     return suggestions
 
 
-def book_sales_segments(spark: SparkSession, data_dir: str, first: date = FIRST_DAY) -> DataFrame:
+def book_sales_segments(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, scorecard: str | None = None
+) -> DataFrame:
     """Each catalog book's segment, out of five, by its sales in the eight weeks from ``first``."""
     tables = Tables(spark, data_dir)
     segmented = segments.segment_curves(segments.weekly_curves(tables.sales, tables.books, first))
-    publish_scorecard(segments.describe_segments(segmented), work_folder(spark, "segments"))
+    publish_scorecard(segments.describe_segments(segmented), scorecard)
     return segmented.drop("curve")
 
 

@@ -151,6 +151,32 @@ def test_repeat_buyers_get_ten_new_books_or_all_there_are(spark, request, folder
         assert sorted(suggested[customer].values()) == list(range(1, min(10, len(eligible)) + 1))
 
 
+def test_a_launch_week_counts_in_full_and_a_resend_once(spark):
+    launch = event(at="2026-03-20T10:00:00", items=[item("new", 400)])
+    [week] = demand.weekly_activity(frame(spark, [launch] * 3), LAST_TRAINING_DAY).collect()
+    assert (week.units_1, week.recorded_1) == (400, 1200)
+
+
+def test_neither_a_large_library_nor_a_large_basket_hides_a_relation(spark):
+    def bought(customer, *isbns):
+        return event(items=isbns, customer_id=customer)
+
+    library = [f"{n:04}" for n in range(1200)]
+    events = [bought("collector", isbn) for isbn in library]
+    events += [bought("a", "0999", *library[:40])] * 3 + [bought("b", "0999", "rare")] * 2
+    events += [bought("c", "first", *"ghijklmnop", "z"), bought("d", "first", *"qrstu", "z")]
+    events += [bought("reader", "first", "unrelated")]
+    model = Recommender(frame(spark, events), HOLDOUT_START, k=1)
+    best = {row.customer_id: row.isbn for row in model.recommendations().collect()}
+    assert (best["collector"], best["reader"]) == ("rare", "z")
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        predictions.book_sales_segments(spark, awkward_dir)
+
+
 def test_recommendations_beat_the_bestsellers_without_seeing_later_purchases(spark, large_dir):
     def rows(query):
         return sql_over(large_dir).sql(f"{OWNED} {query}").fetchall()
