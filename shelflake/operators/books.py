@@ -16,9 +16,11 @@ from shelflake.functions.text import fold_text
 from shelflake.operators.events import counts_by_kind, events_of_type, lines_of_type
 from shelflake.operators.joins import with_group_totals
 from shelflake.operators.ordered import SumBefore
+from shelflake.operators.periods import date_range
 from shelflake.operators.ranking import rank_all, top_per_group
 from shelflake.operators.reports import condense
 from shelflake.schemas import BROWSE, CUSTOMER_KINDS, INVENTORY_ADJUSTMENT, PURCHASE, RETURN
+from shelflake.session import materialize
 
 
 def conversion_funnel(bronze: DataFrame) -> DataFrame:
@@ -171,16 +173,18 @@ def catalog_mismatches(sales: DataFrame, books: DataFrame) -> DataFrame:
 def sales_around_listings(entries: DataFrame, sales: DataFrame, days: int = 7) -> DataFrame:
     """A book's units in the ``days`` before each bestseller listing, and in those from it on."""
     first_listed = F.min("fetch_date").over(Window.partitionBy("isbn"))
-    listings = (
+    listings = materialize(
         entries.groupBy("fetch_date", "isbn")
         .agg(F.count_distinct("list_name").alias("list_count"), F.min("rank").alias("best_rank"))
         .withColumn("is_new", F.col("fetch_date") == first_listed)
     )
-    daily = condense(sales, [F.col("isbn").alias("sold_isbn"), "business_date"])
-    offset = F.datediff("business_date", "fetch_date")
-    nearby = (F.col("isbn") == F.col("sold_isbn")) & offset.between(-days, days - 1)
+    span = F.date_sub(F.min("fetch_date"), days), F.date_add(F.max("fetch_date"), days - 1)
+    daily = condense(date_range(sales, *listings.agg(*span).first()), ["isbn", "business_date"])
+    offset = F.col("offset")
     return (
-        listings.join(daily, nearby, "left")
+        listings.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+        .withColumn("business_date", F.date_add("fetch_date", offset))
+        .join(daily, ["isbn", "business_date"], "left")
         .groupBy(*listings.columns)
         .agg(
             total_if(offset < 0, "quantity").alias("units_before"),

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import LOOKBACK_DAYS
@@ -24,16 +24,24 @@ def trailing_window(table: DataFrame, day: date, lookback_days: int = LOOKBACK_D
     return date_range(table, day - timedelta(days=lookback_days), day)
 
 
-def latest_window_start(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:
-    """The first date of the window that ends with the newest snapshot; none without snapshots.
+def latest_window(
+    history: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> tuple[date | None, date | None]:
+    """The oldest snapshot's date, and the first of the window that ends with the newest.
 
-    It is fetched as a plain date, so that filters on it can skip partitions and row groups.
+    They are fetched as plain dates, so that filters on them can skip partitions and row groups.
     """
-    return history.agg(F.date_sub(F.max("snapshot_date"), lookback_days)).first()[0]
+    start = F.date_sub(F.max("snapshot_date"), lookback_days)
+    return tuple(history.agg(F.min("snapshot_date"), start).first())
 
 
-def in_partitions(table: DataFrame, column: str, values: Collection) -> DataFrame:
-    """The rows whose ``column`` is one of ``values``, where ``None`` selects the null partition."""
+def is_among(column: str, values: Collection) -> Column:
+    """Whether ``column`` is one of ``values``, where ``None`` stands for null. Never null."""
     # Compared as text, because a date from a clock reset to year 1 cannot be made a literal.
     wanted = F.col(column).cast("string").isin([str(v) for v in values if v is not None])
-    return table.where(wanted | F.col(column).isNull() if None in values else wanted)
+    return F.coalesce(wanted, F.lit(False)) | (F.col(column).isNull() & F.lit(None in values))
+
+
+def in_partitions(table: DataFrame, column: str, values: Collection) -> DataFrame:
+    """The rows whose ``column`` is one of ``values``, where ``None`` selects the null partition."""
+    return table.where(is_among(column, values))
