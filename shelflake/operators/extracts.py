@@ -4,8 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.functions.csv_text import field_fits, parse_field, split_record
+from shelflake.functions.csv_text import (
+    continues_field,
+    field_fits,
+    is_record,
+    opens_field,
+    parse_field,
+    split_record,
+)
+from shelflake.operators.ordered import LastBefore, SumBefore, look_back_numbered
 from shelflake.operators.ranking import first_per_group
+from shelflake.session import materialize
+
+HEADER_START = "isbn,"
+MAX_RECORD_BYTES = 16 << 20
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of files together into records: ``file``, ``record_id`` and ``csv_text``.
+
+    A record's id is its byte offset. Whether a line begins inside a quoted field depends on all
+    lines before it, but each of them either fixes that state, flips it or leaves it. So the state
+    follows from the last line that fixed it and the flips since, which are running values.
+
+    A quote that is never properly closed swallows nothing: its lines stay records of their own, as
+    do those more than ``MAX_RECORD_BYTES`` behind it.
+    """
+    line, offset, flips = F.col("line"), F.col("offset"), F.col("flips")
+    opens, continues = F.col("opens"), F.col("continues")
+    described = lines.withColumns({"opens": opens_field(line), "continues": continues_field(line)})
+
+    def running(rows: DataFrame, **values) -> DataFrame:
+        return look_back_numbered(materialize(rows), ["file"], "position", **values)
+
+    counted = running(
+        described,
+        offset=SumBefore(F.octet_length(line) + 1),
+        flips=SumBefore((opens & ~continues).cast("int")),
+    )
+    fixed = F.when(opens == F.coalesce(continues, opens), flips + opens.cast("int"))
+    inside = (flips + F.coalesce("fixed", F.lit(0))) % 2 == 1
+    begins = F.when(~inside | continues.isNull(), offset)
+    stated = running(counted, fixed=LastBefore(fixed)).withColumn("begins", begins)
+    start = F.coalesce("begins", "began")
+    text = F.regexp_replace(F.array_join("parts.line", "\n"), r"\r\z", "")
+    whole = F.array(F.struct(F.col("start").alias("offset"), F.col("text").alias("line")))
+    return (
+        running(stated, began=LastBefore(F.col("begins")))
+        .withColumn("start", F.when(offset - start <= MAX_RECORD_BYTES, start).otherwise(offset))
+        .groupBy("file", "start")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "line"))).alias("parts"))
+        .withColumn("text", text)
+        .select("file", F.inline(F.when(is_record(F.col("text")), whole).otherwise(F.col("parts"))))
+        .select("file", offset, F.regexp_replace(line, r"\r\z", ""))
+        .toDF("file", "record_id", "csv_text")
+        .where(F.col("csv_text") != "")
+    )
 
 
 def parse_records(records: DataFrame, table: str) -> DataFrame:
@@ -19,7 +73,7 @@ def parse_records(records: DataFrame, table: str) -> DataFrame:
     values = [parse_field(fields[f.name], f.dataType).alias(f.name) for f in schema]
     misfits = [F.when(~field_fits(fields[f.name], f.dataType), f.name) for f in schema]
     return (
-        records.where((F.col("file_name") == f"{table}.csv") & ~text.startswith("isbn,"))
+        records.where((F.col("file_name") == f"{table}.csv") & ~text.startswith(HEADER_START))
         # Exploding one element keeps later filters from splitting the record again per field.
         .withColumn("fields", F.explode(F.array(split_record(text, schema.names))))
         .withColumn("row", F.when(fields.isNotNull(), F.struct(*values)))

@@ -1,14 +1,18 @@
-"""Rebuilding past dates of a Silver table from Bronze."""
+"""Rebuilding past dates of the Silver tables from Bronze."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.functions.dates import days_between
-from shelflake.operators.events import silver_sales
-from shelflake.operators.periods import date_range
-from shelflake.sources.tables import replace_partitions
+from shelflake.operators.events import SILVER_TABLES, silver_sales
+from shelflake.operators.periods import date_range, in_partitions
+from shelflake.sources import tables
+from shelflake.sources.lake import Lake
+from shelflake.streaming.medallion import drain_silver
+
+_ATTEMPTS = 5
 
 
 def backfill_silver(
@@ -20,7 +24,44 @@ def backfill_silver(
 ) -> None:
     """Replace the dates from ``first`` through ``last`` with the lines that Bronze has for them.
 
-    No other partition is read or written, and a second run gives the same table.
+    No other partition is read or written, and a second run gives the same table. For a table that
+    a stream appends to, use :func:`backfill_lake`.
+    """
+    lines = to_lines(date_range(bronze, first, last))
+    tables.replace_partitions(lines, path, "business_date", days_between(first, last))
+
+
+def backfill_lake(spark: SparkSession, lake: Lake, days: Collection[date | None]) -> None:
+    """Rebuild these dates in both Silver tables of a lake. The ingest may keep running.
+
+    Streamed Silver tables are drained here, and must not be running elsewhere meanwhile: an event
+    that their streams have yet to read would otherwise be added twice.
     """
-    days = days_between(first, last)
-    replace_partitions(to_lines(date_range(bronze, first, last)), path, "business_date", days)
+    if not days:
+        return
+    streamed = any(tables.is_streamed(spark, path) for path, _ in lake.tables().values())
+    bronze = _read_by_silver(spark, lake, days) if streamed else lake.scan(spark, "bronze")
+    if not bronze.inputFiles():
+        raise ValueError(f"{lake.bronze} is missing or empty, and would leave these dates empty.")
+    for name, to_lines in SILVER_TABLES.items():
+        path, _ = lake.tables()[name]
+        lines = to_lines(in_partitions(bronze, "business_date", days))
+        if streamed:
+            landed = tables.landed_files(spark, path)
+            tables.settle_dates(lines, path, days, landed, lake.format)
+        else:
+            tables.replace_partitions(lines, path, "business_date", days, format=lake.format)
+
+
+def _read_by_silver(spark: SparkSession, lake: Lake, days: Collection[date | None]) -> DataFrame:
+    """Bronze with exactly those events of ``days`` that the Silver streams have read."""
+
+    def landed() -> int:
+        return in_partitions(tables.landed_files(spark, lake.bronze), "business_date", days).count()
+
+    for _ in range(_ATTEMPTS):
+        before, bronze = landed(), lake.scan(spark, "bronze")
+        drain_silver(spark, lake)
+        if landed() == before:
+            return bronze
+    raise RuntimeError("These dates keep receiving events. Pause the ingest to rebuild them.")

@@ -3,31 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators.periods import in_partitions
-from shelflake.operators.profiling import rows_by_date
 from shelflake.operators.stores import store_day_totals
 from shelflake.sources import files
 from shelflake.sources.lake import Lake
-from shelflake.sources.tables import replace_partitions, table_files, table_scan
+from shelflake.sources.tables import file_fingerprints, replace_partitions, table_scan
 from shelflake.streaming.medallion import drain_lake
 
 
 def run_chain(spark: SparkSession, topic: str, lake: Lake) -> DataFrame:
     """Drain the three streams, then update and return Gold's totals per date and store.
 
-    Only the dates in which Bronze has gained files are totalled anew. The file counts are noted
-    last, so a run that stops anywhere leaves those dates to the next one.
+    Only the dates whose files have changed in one of the tables are totalled anew. The files'
+    fingerprints are noted last, so a run that stops anywhere leaves those dates to the next one.
     """
     drain_lake(spark, topic, lake)
     gold = f"{lake.gold}/store_days"
-    note = f"{gold}/_bronze_files.json"
+    note = f"{gold}/_totalled_files.json"
     totalled = files.read_note(spark, note)
-    file_counts = rows_by_date(table_files(spark, lake.bronze)).collect()
-    changed = [day for day, count in file_counts if totalled.get(str(day)) != count]
+    present = file_fingerprints(spark, *[path for path, _ in lake.tables().values()])
+    changed = [day for day, fingerprint in present.items() if totalled.get(str(day)) != fingerprint]
     tables = {
-        name: in_partitions(table_scan(spark, path, schema), "business_date", changed)
-        for name, (path, schema) in lake.tables().items()
+        name: in_partitions(lake.scan(spark, name), "business_date", changed)
+        for name in lake.tables()
     }
     totals = store_day_totals(**tables)
-    replace_partitions(totals, gold, "business_date")
-    files.write_note(spark, note, {str(day): count for day, count in file_counts})
-    return table_scan(spark, gold, totals.schema)
+    replace_partitions(totals, gold, "business_date", format=lake.format)
+    files.write_note(spark, note, {str(day): fingerprint for day, fingerprint in present.items()})
+    return table_scan(spark, gold, totals.schema, format=lake.format)

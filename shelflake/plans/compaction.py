@@ -2,13 +2,14 @@
 
 from datetime import date
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflake.operators.periods import in_partitions
-from shelflake.session import session_settings
+from shelflake.session import session_with
 from shelflake.sources import files, tables
 
 TARGET_FILE_BYTES = 256 << 20
@@ -25,16 +26,19 @@ def compact_table(
     schema: StructType,
     target_file_bytes: int = TARGET_FILE_BYTES,
     before: date | None = None,
+    format: str = "parquet",
 ) -> list[date | None]:
     """Rewrite the dates that could do with half their files or fewer, and return those dates.
 
-    The rows are copied aside before their partitions are replaced. If the job dies in between, its
-    next run first puts back whatever is missing. Nothing else may write to a date while it is
-    rewritten; ``before`` keeps the job away from recent dates and from the null date.
+    A streamed table's dates are settled beside it, while its stream and its readers carry on.
+
+    In a batch table the rows are copied aside before their partitions are replaced. If the job dies
+    in between, its next run first puts back whatever is missing. Nothing else may write to such a
+    date meanwhile; ``before`` keeps the job away from recent dates and from the null date.
     """
-    tables.require_batch_table(spark, path)
-    _recover(spark, path, schema)
-    listing = tables.table_files(spark, path)
+    _recover(spark, path, schema, format)
+    landed = tables.landed_files(spark, path) if tables.is_streamed(spark, path) else None
+    listing = tables.table_files(spark, path, landed)
     if before is not None:
         listing = listing.where(F.col("business_date") < before)
     fragmented = (
@@ -43,38 +47,42 @@ def compact_table(
         .where(F.col("files") >= 2 * F.col("need"))
     )
     needed = {row.business_date: row.need for row in fragmented.collect()}
-    if needed:
-        rows = in_partitions(tables.table_scan(spark, path, schema), "business_date", needed)
-        packed = one_task_per_file(rows, F.col("business_date"), needed)
-        with (
-            files.safety_copy(packed, f"{path}/{_COPIES}", _LABEL) as saved,
-            session_settings(spark, _WHOLE_FILES),
-        ):
-            tables.replace_partitions(saved, path, "business_date", rebalance=False)
+    if not needed:
+        return []
+    table = tables.table_scan(spark, path, schema, format=format, with_files=True, landed=landed)
+    rows = in_partitions(table, "business_date", needed)
+    packed = one_task_per_file(rows, F.col("business_date"), needed)
+    if landed is not None:
+        tables.settle_dates(packed, path, needed, landed, format, rebalance=False)
+        return list(needed)
+    with files.safety_copy(packed, f"{path}/{_COPIES}", _LABEL) as saved:
+        by_file = session_with(spark, _WHOLE_FILES).read.parquet(*map(unquote, saved.inputFiles()))
+        tables.replace_partitions(by_file, path, "business_date", rebalance=False, format=format)
     return list(needed)
 
 
 def one_task_per_file(rows: DataFrame, day: Column, needed: dict[date | None, int]) -> DataFrame:
     """Deal the stored rows of each ``day`` out among as many tasks as it needs files.
 
-    A row's place in its old file decides, which a retried task finds unchanged and which differs
-    even between equal rows.
+    A row's values and its old file decide, which a retried task finds unchanged.
     """
     label = F.coalesce(day.cast("string"), F.lit(""))
     index = F.array_position(F.lit([str(key or "") for key in needed]), label).cast("int")
     *starts, tasks = accumulate(needed.values(), initial=0)
     start, count = (F.element_at(F.lit(list(row)), index) for row in (starts, needed.values()))
-    place = F.hash("_metadata.file_name", "_metadata.row_index")
-    dealt = rows.withColumn("_task", start + F.pmod(place, count))
+    columns = [name for name in rows.columns if name != "_metadata"]
+    place = F.hash("_metadata.file_name", *columns)
+    dealt = rows.select(*columns, (start + F.pmod(place, count)).alias("_task"))
     return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
-def _recover(spark: SparkSession, path: str, schema: StructType) -> None:
+def _recover(spark: SparkSession, path: str, schema: StructType, format: str) -> None:
     """Append the rows of an interrupted run's copy that the table lacks. Newer rows stay."""
     for copy in files.leftover_copies(spark, f"{path}/{_COPIES}", _LABEL):
         if not files.exists(spark, f"{copy}/{_RECOVERED}"):
             saved = tables.table_scan(spark, copy, schema)
             days = tables.touched_partitions(saved, "business_date")
-            present = in_partitions(tables.table_scan(spark, path, schema), "business_date", days)
-            tables.append_rows(saved.exceptAll(present), path, "business_date")
+            table = tables.table_scan(spark, path, schema, format=format)
+            missing = saved.exceptAll(in_partitions(table, "business_date", days))
+            tables.append_rows(missing, path, "business_date", format=format)
             files.write_note(spark, f"{copy}/{_RECOVERED}")

@@ -1,7 +1,7 @@
 """The business day: open, catch Silver up, close, export, advance.
 
 Each stage first asks the store whether it is already done, so a job that stopped anywhere can
-simply be started again, and no score decays twice.
+simply be started again, and no score decays twice. A day is refused before its turn.
 """
 
 from datetime import date
@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflake import schemas
 from shelflake.functions.dates import days_between
 from shelflake.operators import popularity
 from shelflake.plans.catalog import export_catalog
 from shelflake.sources import files
 from shelflake.sources.catalog_store import CLOSE, OPEN, CatalogStore
 from shelflake.sources.lake import Lake
-from shelflake.sources.tables import table_scan
 from shelflake.streaming.medallion import start_sales
 from shelflake.streaming.sinks import DRAIN, await_all
 
@@ -27,6 +25,7 @@ REPLAY_DAYS_PER_PASS = 31
 def open_day(store: CatalogStore, day: date) -> None:
     """Apply the opening decay of ``day``, once."""
     if not store.is_opened(day):
+        store.require_turn(day)
         store.commit(popularity.opening_decay(store.books()), OPEN, day)
 
 
@@ -37,6 +36,7 @@ def close_day(store: CatalogStore, sales: DataFrame, day: date) -> None:
     day again therefore repairs a missing snapshot and changes nothing else.
     """
     if not store.is_closed(day):
+        store.require_turn(day)
         store.commit(popularity.close_catalog(store.books(), sales, day), CLOSE, day)
     closed = store.latest(CLOSE)
     if closed is not None and closed.day == day:
@@ -57,7 +57,7 @@ def run_next_day(
         sales_stream.processAllAvailable()
     elif files.exists(spark, lake.bronze):
         await_all([start_sales(spark, lake, DRAIN)])
-    close_day(store, table_scan(spark, lake.sales, schemas.SILVER, missing_ok=True), day)
+    close_day(store, lake.scan(spark, "sales"), day)
     export_catalog(store.books(), store.history(), lake.extracts)
     store.finish(day)
     return day
@@ -79,6 +79,7 @@ def replay_days(
         raise ValueError(f"{days[0]} is already open. Close it before replaying later days.")
     for offset in range(0, len(days), days_per_pass):
         span = days[offset : offset + days_per_pass]
+        store.require_turn(span[0])
         books = store.books()
         store.write_history(popularity.replay_popularity(books, sales, span[0], span[-1]))
         evening = store.history().where(F.col("snapshot_date") == span[-1])

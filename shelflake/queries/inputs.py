@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelflake import schemas
-from shelflake.operators.events import silver_returns, silver_sales
-from shelflake.sources.tables import spread_if_few_files, table_scan, table_stream
+from shelflake.operators.events import SILVER_TABLES, silver_returns, silver_sales
+from shelflake.sources.tables import spread_if_few_splits, table_scan, table_stream
 
 FIRST_DAY = date(2026, 2, 1)
 INSPECTED_DAY = date(2026, 3, 2)
 REPORT_DAY = date(2026, 3, 7)
 LAST_DAY = date(2026, 3, 31)
 
+REPLICAS = {
+    "bronze": ("replica_events", schemas.BRONZE),
+    "sales": ("replica_sales", schemas.SILVER),
+    "returns": ("replica_returns", schemas.SILVER),
+    "books": ("replica_books", schemas.BOOKS),
+    "books_history": ("replica_history", schemas.HISTORY),
+}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -47,6 +55,16 @@ class Tables:
         """The returns lines, derived from the events."""
         return silver_returns(self.bronze)
 
+    @property
+    def stored_silver(self) -> dict[str, DataFrame]:
+        """The Silver tables as they were found, which need not agree with the events."""
+        return {name: self._read(f"stored_{name}", schemas.SILVER) for name in SILVER_TABLES}
+
+    @property
+    def replicas(self) -> dict[str, DataFrame]:
+        """A second location's copies of the lake tables and the catalog tables."""
+        return {dataset: self._read(*table) for dataset, table in REPLICAS.items()}
+
     @property
     def messages(self) -> DataFrame:
         """The messages on the event topic."""
@@ -91,7 +109,7 @@ class Tables:
         return table_scan(self.spark, self.path(table), schema)
 
     def _read_to_parse(self, table: str, schema: StructType, key: str) -> DataFrame:
-        return spread_if_few_files(self._read(table, schema), self.path(table), key)
+        return spread_if_few_splits(self._read(table, schema), self.path(table), key)
 
 
 def lines_sql(events: str) -> str:

@@ -108,7 +108,7 @@ def stream_author_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = _new_table(spark, "author-sales")
     tables = Tables(spark, data_dir)
     await_all([totals.keep_author_sales(tables.bronze_stream, tables.books, path, checkpoint)])
-    return table_scan(spark, path, totals.AUTHOR_SALES, missing_ok=True)
+    return totals.author_sales(spark, path)
 
 
 STREAM_AUTHOR_SALES_SQL = f"""
@@ -162,7 +162,7 @@ def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's current price per book, upserted from the price updates."""
     path, checkpoint = _new_table(spark, "prices")
     await_all([totals.keep_current_prices(Tables(spark, data_dir).bronze_stream, path, checkpoint)])
-    return table_scan(spark, path, totals.CURRENT_PRICES, missing_ok=True)
+    return totals.current_prices(spark, path)
 
 
 STREAM_CURRENT_PRICES_SQL = f"""

@@ -4,10 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -68,20 +69,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session, and so to all its threads, until the block ends."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which the users of ``spark`` do not notice."""
+    other = spark.newSession()
+    defaults = other.conf.getAll
+    for name, value in spark.conf.getAll.items() - defaults.items():
+        with suppress(AnalysisException):  # What cannot be set belongs to the whole application.
+            other.conf.set(name, value)
     for name, value in settings.items():
-        spark.conf.set(name, value)
+        other.conf.set(name, value)
+    return other
+
+
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same batch or stream, in a :func:`session_with` these settings."""
+    spark, view = rows.sparkSession, f"shelflake_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return session_with(spark, settings).table(f"{database}.{view}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -31,8 +31,9 @@ class CatalogStore:
     time may write.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet"):
         self.spark = spark
+        self._format = format
         self._states = f"{root}/books"
         self._history = f"{root}/books_history"
         self._finished = f"{root}/finished_days"
@@ -45,6 +46,16 @@ class CatalogStore:
             self.write_history(history)
         self.commit(books, SEED, closed_through)
 
+    def take_over(self, other: "CatalogStore") -> None:
+        """Carry on where another store stands: copy its history, its last steps and its day."""
+        if other.latest() is None:
+            return
+        self.write_history(other.history())
+        steps = {other.latest(SEED, CLOSE), other.latest(SEED, OPEN, CLOSE), other.latest()}
+        for state in sorted(steps - {None}):
+            self.commit(other.books(state), state.step, state.day)
+        files.write_note(self.spark, f"{self._finished}/{other.next_day() - timedelta(days=1)}")
+
     def latest(self, *steps: str) -> State | None:
         """The newest committed state, or the newest that one of ``steps`` produced."""
         candidates = (s for s in self._attempts() if not steps or s.step in steps)
@@ -55,13 +66,13 @@ class CatalogStore:
         state = state or self.latest()
         if state is None:
             return empty_table(self.spark, schemas.BOOKS)
-        return table_scan(self.spark, self._path(state), schemas.BOOKS)
+        return table_scan(self.spark, self._path(state), schemas.BOOKS, format=self._format)
 
     def commit(self, books: DataFrame, step: str, day: date) -> State:
         """Write the next state."""
         number = max((state.number for state in self._attempts()), default=0) + 1
         state = State(number, step, day)
-        files.write_once(books.select(*schemas.BOOKS.names), self._path(state))
+        files.write_once(books.select(*schemas.BOOKS.names), self._path(state), self._format)
         return state
 
     def is_closed(self, day: date) -> bool:
@@ -74,13 +85,20 @@ class CatalogStore:
         state = self.latest(SEED, OPEN, CLOSE)
         return state is not None and state.day >= day
 
+    def require_turn(self, day: date) -> None:
+        """Refuse to open or close ``day`` unless it is the one after the last close."""
+        closed = self.latest(SEED, CLOSE)
+        due = closed.day + timedelta(days=1) if closed else self.next_day()
+        if day != due:
+            raise ValueError(f"The next day to close is {due}, not {day}. No day may be skipped.")
+
     def history(self) -> DataFrame:
         """All snapshots."""
-        return table_scan(self.spark, self._history, schemas.HISTORY, missing_ok=True)
+        return table_scan(self.spark, self._history, schemas.HISTORY, True, self._format)
 
     def write_history(self, snapshots: DataFrame) -> None:
         """Store snapshots in place of any earlier ones with the same dates."""
-        replace_partitions(snapshots, self._history, "snapshot_date")
+        replace_partitions(snapshots, self._history, "snapshot_date", format=self._format)
 
     def next_day(self) -> date:
         """The first business day that is not finished.

@@ -23,9 +23,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder with the mark that :func:`is_complete` looks for."""
-    rows.write.options(**MARK_COMPLETION).parquet(folder)
+def write_once(rows: DataFrame, folder: str, format: str = "parquet") -> None:
+    """Write a new folder with the mark that :func:`is_complete` looks for."""
+    rows.write.options(**MARK_COMPLETION).save(folder, format)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -42,6 +42,20 @@ def children(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each file at or anywhere below ``path``, listed only as far as they are used."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listFiles(location, True)
+    while entries.hasNext():
+        yield entries.next().getLen()
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """What a job noted at ``path``; nothing if it never did, or broke off while writing."""
     file_system, location = _locate(spark, path)

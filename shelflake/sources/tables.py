@@ -1,19 +1,23 @@
 """Reading and writing lake tables."""
 
+import math
 from collections.abc import Collection
 from datetime import date
-from itertools import islice
+from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflake.sources import files
+from shelflake.operators.periods import in_partitions
+from shelflake.sources import files, settled
 
 MAX_BATCH_BYTES = 256 << 30
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FILE_LISTING = "name string, written timestamp, length long, business_date date"
+_SPLIT_BYTES = 128 << 20
+_FILE_LISTING = "path string, name string, written timestamp, length long, business_date date"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,16 +31,34 @@ def table_scan(
     schema: StructType | str,
     missing_ok: bool = False,
     format: str = "parquet",
+    with_files: bool = False,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """A table as committed at this moment, with its columns in the order of ``schema``.
 
     With ``missing_ok`` a table that does not exist yet is empty. One that exists but cannot be
-    read is always an error.
+    read is always an error. ``with_files`` adds each row's ``_metadata``. Pass the
+    :func:`landed_files` of an earlier moment as ``landed`` to leave out what has landed since.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if missing_ok and not files.exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.format(format).schema(schema).load(path).select(*schema.names)
+    columns = [*schema.names, *["_metadata"] * with_files]
+
+    def load(locations: list[str], **options: str) -> DataFrame:
+        return spark.read.load(locations, format, schema, **options).select(*columns)
+
+    folders, base, parts = settled.current_folders(spark, path), settled.rows_folder(path), []
+    if folders:
+        parts.append(load([f"{base}/{folder}" for folder in folders], basePath=base))
+    if folders or landed is not None:
+        unsettled = _landed(spark, path, folders, landed, superseded=False)
+        if locations := [unquote(row.path) for row in unsettled.select("path").collect()]:
+            parts.append(load(locations, basePath=path))
+    elif not missing_ok or files.exists(spark, path):
+        parts.append(load([path]))
+    if not parts:
+        no_file = F.lit(None).cast("struct<file_path: string, file_modification_time: timestamp>")
+        return empty_table(spark, schema).withColumn("_metadata", no_file).select(*columns)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def table_stream(
@@ -56,51 +78,100 @@ def table_stream(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).load(path).select(*schema.names)
 
 
-def spread_if_few_files(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal out rows that are costly to parse by ``key``, if ``path`` has fewer files than cores.
+def history_stream(
+    spark: SparkSession, path: str, schema: StructType, format: str = "parquet"
+) -> DataFrame:
+    """A :func:`table_stream` that also has the rows which the table took over from another."""
+    landing, base = table_stream(spark, path, schema, format=format), settled.rows_folder(path)
+    initial = f"{base}/*/version={settled.INITIAL}"
+    if not files.matching(spark, initial):
+        return landing
+    reader = spark.readStream.option("basePath", base).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.load(initial, format, schema).select(*schema.names).unionByName(landing)
+
+
+def spread_if_few_splits(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal out rows that are costly to parse by ``key``, if ``path`` has fewer splits than cores.
 
-    A table of many files keeps every core busy as it is, and is not shuffled.
+    Each task then gets less than a split. A larger table keeps all cores busy, and is not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    few = len(list(islice(files.children(spark, path), cores))) < cores
-    return rows.repartition(cores, key) if few else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (math.ceil(size / _SPLIT_BYTES) for size in files.sizes(rows.sparkSession, path))
+    enough = any(so_far >= cores for so_far in accumulate(splits))
+    return rows if enough else rows.repartition(cores, key)
 
 
-def table_files(spark: SparkSession, path: str) -> DataFrame:
-    """The committed data files of a table, with their sizes and dates. No file is opened."""
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The committed data files in a table's own folder, with sizes and dates. None is opened."""
     if not files.exists(spark, path):
         return empty_table(spark, StructType.fromDDL(_FILE_LISTING))
-    found = spark.read.format("binaryFile").load(path)
-    day = F.col("business_date") if "business_date" in found.columns else F.lit(None)
-    listing = found.select(
-        F.col("_metadata.file_name").alias("name"),
-        F.col("_metadata.file_modification_time").alias("written"),
-        "length",
-        day.cast("date").alias("business_date"),
-    )
-    return listing.coalesce(spark.sparkContext.defaultParallelism)
+    return _list_files(spark, [path])
 
 
-def append_rows(rows: DataFrame, path: str, partition_by: str, rebalance: bool = True) -> None:
+def table_files(spark: SparkSession, path: str, landed: DataFrame | None = None) -> DataFrame:
+    """The files that a :func:`table_scan` reads."""
+    folders, base = settled.current_folders(spark, path), settled.rows_folder(path)
+    listing = _landed(spark, path, folders, landed, superseded=False)
+    if not folders:
+        return listing
+    return listing.unionByName(_list_files(spark, [f"{base}/{f}" for f in folders], basePath=base))
+
+
+def superseded_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that no new query reads. They may be expired once all streams have read them."""
+    base = settled.rows_folder(path)
+    listing = _landed(spark, path, settled.current_folders(spark, path), None, superseded=True)
+    older = [
+        f"{base}/{partition}/version={version}"
+        for partition, versions in settled.all_versions(spark, path).items()
+        for version in versions[:-1]
+    ]
+    return listing.unionByName(_list_files(spark, older, basePath=base)) if older else listing
+
+
+def file_fingerprints(spark: SparkSession, *paths: str) -> dict[date | None, int]:
+    """For each date of the tables, a number that changes whenever its files do."""
+    listing = reduce(DataFrame.unionByName, [table_files(spark, path) for path in paths])
+    return dict(listing.groupBy("business_date").agg(F.bit_xor(F.xxhash64("path"))).collect())
+
+
+def append_rows(
+    rows: DataFrame, path: str, partition_by: str, rebalance: bool = True, format: str = "parquet"
+) -> None:
     """Add rows to a partitioned table. Rows that come grouped by partition need no rebalancing."""
-    _writer(rows, path, partition_by, rebalance).mode("append").parquet(path)
+    _writer(rows, path, partition_by, rebalance).save(path, format, "append")
 
 
 def replace_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    rebalance: bool = True,
+    format: str = "parquet",
+    **options: str,
 ) -> None:
-    """Make ``rows`` the whole content of a table."""
+    """Make ``rows`` the whole content of a table. The old content goes before the new is made."""
     writer = _writer(rows, path, partition_by, rebalance)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    writer.save(path, format, "overwrite", partitionOverwriteMode="static", **options)
+
+
+def publish_table(rows: DataFrame, path: str, format: str = "parquet", **options: str) -> None:
+    """Like :func:`replace_table`, but a write that fails leaves the old content readable.
+
+    Spark swaps partitions in only once they are complete, so the table is kept as one partition.
+    """
+    edition = rows.withColumn("edition", F.lit("current"))
+    replace_partitions(edition, path, "edition", ["current"], False, format, **options)
 
 
 def replace_partitions(
     rows: DataFrame,
     path: str,
     partition_by: str,
-    covering: Collection[date | None] = (),
+    covering: Collection[date | str | None] = (),
     rebalance: bool = True,
+    format: str = "parquet",
+    **options: str,
 ) -> None:
     """Replace the partitions that ``rows`` fall into, and leave all others alone.
 
@@ -111,10 +182,25 @@ def replace_partitions(
     folders = [partition_folder(path, partition_by, day) for day in covering]
     old_files = {folder: next(files.children(spark, folder), None) for folder in folders}
     writer = _writer(rows, path, partition_by, rebalance)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    writer.save(path, format, "overwrite", partitionOverwriteMode="dynamic", **options)
     for folder, name in old_files.items():
         if name and files.exists(spark, f"{folder}/{name}"):
-            replace_table(rows.drop(partition_by).limit(0), folder)
+            replace_table(rows.drop(partition_by).limit(0), folder, format=format, **options)
+
+
+def settle_dates(
+    rows: DataFrame,
+    path: str,
+    days: Collection[date | None],
+    landed: DataFrame,
+    format: str = "parquet",
+    version: int | None = None,
+    rebalance: bool = True,
+) -> None:
+    """Let ``rows`` stand for what a streamed table held for ``days`` when ``landed`` was listed."""
+    arranged = rows.hint("rebalance", "business_date") if rebalance else rows
+    replaced = in_partitions(landed, "business_date", days).repartition("business_date")
+    settled.settle(arranged, path, days, replaced, format, version)
 
 
 def touched_partitions(rows: DataFrame, partition_by: str) -> list:
@@ -122,25 +208,48 @@ def touched_partitions(rows: DataFrame, partition_by: str) -> list:
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
 
 
-def partition_folder(path: str, partition_by: str, day: date | None) -> str:
+def partition_folder(path: str, partition_by: str, day: date | str | None) -> str:
     """The folder of one date's partition."""
-    return f"{path}/{partition_by}={day or _NULL_PARTITION}"
+    return f"{path}/{partition_by}={day or settled.NULL_PARTITION}"
+
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder belongs to a stream, so that its dates can only be settled."""
+    marks = (f"{path}/_spark_metadata", settled.rows_folder(path))
+    return any(files.exists(spark, mark) for mark in marks)
 
-def require_batch_table(spark: SparkSession, path: str) -> None:
-    """Refuse a table that a stream appends to: its readers only see files in the stream's log."""
-    if files.exists(spark, f"{path}/_spark_metadata"):
-        raise ValueError(
-            f"{path} is written by a stream, and batch jobs must not change it in place. "
-            "Work on a copy from replicate_table instead."
-        )
+
+def _list_files(spark: SparkSession, locations: list[str], **options: str) -> DataFrame:
+    found = spark.read.load(locations, "binaryFile", **options)
+    day = F.col("business_date") if "business_date" in found.columns else F.lit(None)
+    listing = found.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_modification_time").alias("written"),
+        "length",
+        day.cast("date").alias("business_date"),
+    )
+    return listing.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _landed(
+    spark: SparkSession, path: str, folders: list[str], landed: DataFrame | None, superseded: bool
+) -> DataFrame:
+    """The landed files that the settled ``folders`` replace, or else those that they do not."""
+    landed = landed_files(spark, path) if landed is None else landed
+    if not folders:
+        return landed.limit(0) if superseded else landed
+    file = F.struct("name", "business_date")
+    replaced = settled.replaced_files(spark, path, folders).select(file.alias("replaced"))
+    return landed.join(replaced, file == F.col("replaced"), "semi" if superseded else "anti")
 
 
 def _writer(
     rows: DataFrame, path: str, partition_by: str | None, rebalance: bool = True
 ) -> DataFrameWriter:
     """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
-    require_batch_table(rows.sparkSession, path)
+    if is_streamed(rows.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream. Settle its dates instead.")
     if partition_by is None:
         return rows.write
     arranged = rows.hint("rebalance", partition_by) if rebalance else rows

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.sources.tables import spread_if_few_files, table_stream
+from shelflake.sources import files
+from shelflake.sources.tables import spread_if_few_splits, table_stream
 
 _KAFKA = "kafka://"
 _MAX_BATCH_MESSAGES = 500_000_000
@@ -45,10 +46,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def event_source(
     spark: SparkSession, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The topic's messages as a stream, spread over all cores. ``options`` go to the connector."""
+    """The topic's messages as a stream. ``options`` go to the connector."""
     if not is_kafka(topic):
         messages = table_stream(spark, topic, schemas.MESSAGE)
-        return spread_if_few_files(messages, topic, "kafka_offset")
+        # Only a single file is sure to stay as small as it is when the stream starts.
+        fixed = files.is_file(spark, topic)
+        return spread_if_few_splits(messages, topic, "kafka_offset") if fixed else messages
     cores = str(spark.sparkContext.defaultParallelism)
     settings = {**kafka_options(topic), "minPartitions": cores, **(options or {})}
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())

@@ -49,9 +49,7 @@ def stream_lag(
         )
 
     # Each table is opened before its source, so that a commit in between cannot put it ahead.
-    sales = table_scan(spark, lake.sales, schemas.SILVER, missing_ok=True)
-    returns = table_scan(spark, lake.returns, schemas.SILVER, missing_ok=True)
-    bronze = table_scan(spark, lake.bronze, schemas.BRONZE, missing_ok=True)
+    sales, returns, bronze = (lake.scan(spark, name) for name in ("sales", "returns", "bronze"))
     if is_kafka(topic):
         ingest = (streams or {}).get("bronze")
         progress = ingest.lastProgress if ingest else None
@@ -79,3 +77,9 @@ def kafka_backlog(progress: Mapping) -> int:
         for name, partitions in (source["latestOffset"] or {}).items()
         for partition, latest in partitions.items()
     )
+
+
+def kafka_position(ingest: StreamingQuery) -> dict[str, int]:
+    """The last offset that a Kafka stream has read from each partition of its topic."""
+    [ends] = json.loads(ingest.lastProgress.json)["sources"][0]["endOffset"].values()
+    return {partition: end - 1 for partition, end in ends.items()}

@@ -3,11 +3,15 @@
 They keep no state and set no watermark. A late event lands in the partition of its own date.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflake import schemas
 from shelflake.operators.events import enrich_events, parse_events, silver_returns, silver_sales
+from shelflake.sources import files
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_stream
 from shelflake.sources.topic import event_source
@@ -58,25 +62,37 @@ def start_bronze(
     spark: SparkSession, topic: str, lake: Lake, trigger: Trigger = BRONZE_TRIGGER
 ) -> StreamingQuery:
     """Start a lake's Bronze stream from its own checkpoint."""
-    checkpoint = f"{lake.checkpoints}/bronze"
-    return stream_bronze(event_source(spark, topic), lake.bronze, checkpoint, trigger)
+    messages = event_source(spark, topic)
+    if lake.inherited_offsets:
+        offsets = F.from_json(F.lit(json.dumps(lake.inherited_offsets)), "map<string, long>")
+        inherited = F.try_element_at(offsets, F.col("kafka_partition").cast("string"))
+        messages = messages.where(inherited.isNull() | (F.col("kafka_offset") > inherited))
+    return stream_bronze(messages, lake.bronze, f"{lake.checkpoints}/bronze", trigger, lake.format)
 
 
 def start_sales(
     spark: SparkSession, lake: Lake, trigger: Trigger = SILVER_TRIGGER
 ) -> StreamingQuery:
     """Start a lake's Silver sales stream from its own checkpoint."""
-    return stream_sales(spark, lake.bronze, lake.sales, f"{lake.checkpoints}/sales", trigger)
+    checkpoint = f"{lake.checkpoints}/sales"
+    return stream_sales(spark, lake.bronze, lake.sales, checkpoint, trigger, lake.format)
 
 
 def start_returns(
     spark: SparkSession, lake: Lake, trigger: Trigger = SILVER_TRIGGER
 ) -> StreamingQuery:
     """Start a lake's Silver returns stream from its own checkpoint."""
-    return stream_returns(spark, lake.bronze, lake.returns, f"{lake.checkpoints}/returns", trigger)
+    checkpoint = f"{lake.checkpoints}/returns"
+    return stream_returns(spark, lake.bronze, lake.returns, checkpoint, trigger, lake.format)
+
+
+def drain_silver(spark: SparkSession, lake: Lake) -> None:
+    """Bring both Silver tables up to date with what has landed in Bronze, and stop."""
+    if files.exists(spark, lake.bronze):
+        await_all(start(spark, lake, DRAIN) for start in (start_sales, start_returns))
 
 
 def drain_lake(spark: SparkSession, topic: str, lake: Lake) -> None:
     """Bring Bronze up to date with the topic, then both Silver tables with Bronze, and stop."""
     await_all([start_bronze(spark, topic, lake, DRAIN)])
-    await_all(start(spark, lake, DRAIN) for start in (start_sales, start_returns))
+    drain_silver(spark, lake)

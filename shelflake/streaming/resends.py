@@ -5,54 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflake import schemas
-from shelflake.functions.dates import event_date, parse_time
-from shelflake.operators.periods import in_partitions
-from shelflake.session import cached
-from shelflake.sources.tables import table_scan, touched_partitions
-from shelflake.streaming.sinks import DRAIN, Trigger, batch_stream
+from shelflake.functions.dates import event_date, parse_event_time
+from shelflake.streaming.sinks import DRAIN, FOLD_EVERY, MergeRule, Trigger
+
+# Copies share their event date however far apart they arrive, so the search for earlier ones reads
+# only the SHA-256 digests stored under those dates.
+_FIRST_COPIES = MergeRule(
+    "event_date",
+    lambda old, new: new.distinct().join(old.select("digest"), "digest", "left_anti"),
+    appends=True,
+)
 
 
 def keep_first_copies(
-    bronze: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN
+    bronze: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Append each event the first time it is seen. Read with :func:`first_copies`."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(batch, batch_id, path)
-
-    events = bronze.where(F.col("event_type").isNotNull()).select(*schemas.EVENT.names)
-    return batch_stream(events, write, path, checkpoint, trigger)
+    events = bronze.where(F.col("event_type").isNotNull()).select(
+        *schemas.EVENT.names,
+        F.unhex(F.sha2(F.to_json(F.struct(*schemas.EVENT.names)), 256)).alias("digest"),
+        event_date(parse_event_time(F.col("timestamp"))).alias("event_date"),
+    )
+    return _FIRST_COPIES.start(events, path, checkpoint, trigger, fold_every)
 
 
 def first_copies(spark: SparkSession, path: str) -> DataFrame:
     """The distinct events."""
-    return table_scan(spark, path, schemas.EVENT, missing_ok=True)
-
-
-def append_unseen(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Add the events of a batch that no earlier batch brought.
-
-    Copies share their event date however far apart they arrive, so the search reads only the
-    SHA-256 digests stored under the batch's dates. Each batch has its own subfolder in a date,
-    which a second attempt replaces.
-    """
-    text = F.to_json(F.struct(*schemas.EVENT.names))
-    events = (
-        batch.distinct()
-        .withColumn("digest", F.unhex(F.sha2(text, 256)))
-        .withColumn("event_date", event_date(parse_time(F.col("timestamp"))))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-    )
-    if batch_id == 0:
-        _write_batch(events, path)
-        return
-    with cached(events):
-        table = table_scan(batch.sparkSession, path, events.schema, missing_ok=True)
-        same_dates = in_partitions(table, "event_date", touched_partitions(events, "event_date"))
-        seen = same_dates.where(F.col("batch_id") < batch_id).select("digest")
-        _write_batch(events.join(seen, "digest", "left_anti"), path)
-
-
-def _write_batch(events: DataFrame, path: str) -> None:
-    writer = events.hint("rebalance", "event_date").write.partitionBy("event_date", "batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    return _FIRST_COPIES.read(spark, path, schemas.EVENT)

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.functions.dates import event_date, minutes
 from shelflake.operators import shoppers
-from shelflake.sources.tables import table_scan
-from shelflake.streaming.sinks import DRAIN, MergeRule, Trigger
+from shelflake.streaming.sinks import DRAIN, FOLD_EVERY, MergeRule, Trigger
 
 _CARTS = (
     "customer_id string, store_id string, isbn string, event_ts timestamp_ntz, "
@@ -22,10 +21,20 @@ _VISITS = (
     "customer_id string, store_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
     "event_count long, purchase_count long, spent double"
 )
+_CART_RULE = MergeRule("cart_date", lambda old, new: shoppers.settle_carts(old.unionByName(new)))
+_VISIT_RULE = MergeRule(
+    "visit_date",
+    lambda old, new: shoppers.merge_visits(old.unionByName(new), ["visit_date"]),
+    shoppers.visit_pieces,
+)
 
 
 def keep_carts(
-    bronze: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN
+    bronze: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Match carts with purchases, whichever arrives first. Read with :func:`cart_outcomes`.
 
@@ -36,32 +45,30 @@ def keep_carts(
     earliest = F.when(F.col("is_cart"), time).otherwise(time - minutes(shoppers.CART_MINUTES))
     days = F.explode(F.sequence(event_date(earliest), event_date(time)))
     timeline = shoppers.cart_timeline(bronze).drop("unit_price").withColumn("cart_date", days)
-    rule = MergeRule("cart_date", lambda old, new: shoppers.settle_carts(old.unionByName(new)))
-    return rule.start(timeline, path, checkpoint, trigger)
+    return _CART_RULE.start(timeline, path, checkpoint, trigger, fold_every)
 
 
 def cart_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """Every cart line with the purchase that followed within the hour, or as abandoned."""
-    carts = table_scan(spark, path, _CARTS, missing_ok=True).where("is_cart").drop("is_cart")
+    carts = _CART_RULE.read(spark, path, _CARTS).where("is_cart").drop("is_cart")
     return carts.withColumnRenamed("event_ts", "cart_ts").withColumn(
         "abandoned", F.col("purchase_ts").isNull()
     )
 
 
 def keep_visits(
-    bronze: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN
+    bronze: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Group customer events into visits, day by day. Read with :func:`customer_visits`."""
-    rule = MergeRule(
-        "visit_date",
-        lambda old, new: shoppers.merge_visits(old.unionByName(new), ["visit_date"]),
-        shoppers.visit_pieces,
-    )
-    return rule.start(shoppers.visit_events(bronze), path, checkpoint, trigger)
+    return _VISIT_RULE.start(shoppers.visit_events(bronze), path, checkpoint, trigger, fold_every)
 
 
 def customer_visits(spark: SparkSession, path: str) -> DataFrame:
     """The stored visits, with the few that run past midnight joined up."""
-    visits = table_scan(spark, path, _VISITS, missing_ok=True)
+    visits = _VISIT_RULE.read(spark, path, _VISITS)
     overnight = shoppers.merge_visits(visits.where(shoppers.near_midnight()))
     return visits.where(~shoppers.near_midnight()).unionByName(overnight)

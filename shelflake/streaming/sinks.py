@@ -3,17 +3,30 @@
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from shelflake.operators.periods import in_partitions
-from shelflake.session import cached, session_settings
+from shelflake.operators.periods import in_partitions, is_among
+from shelflake.session import cached, under_settings
 from shelflake.sources import files
-from shelflake.sources.tables import replace_partitions, table_scan, touched_partitions
+from shelflake.sources.tables import (
+    append_rows,
+    replace_partitions,
+    replace_table,
+    table_scan,
+    touched_partitions,
+)
 
 Trigger = Mapping[str, str | bool]
 
 DRAIN: Trigger = {"availableNow": True}
+FOLD_EVERY = 40
+
+_DELTAS, _MERGES = "_deltas", "_merges"
+# A fold is noted twice, so that a stop while one note is written leaves the other.
+_FOLD_NOTES = ("folded.json", "folded-copy.json")
 
 # Even a small batch writes a file for each of its dates, which is slow when left to one task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -44,77 +57,119 @@ def append_stream(
     Late rows scatter every batch over many dates. Rebalancing gathers each old date in one file,
     where every task would write its own, and still spreads the current date over many tasks.
     """
-    writer = rows.hint("rebalance", "business_date").writeStream.partitionBy("business_date")
-    return _start(writer.format(format).option("path", path), rows, path, checkpoint, trigger)
-
-
-def batch_stream(
-    rows: DataFrame,
-    write: Callable[[DataFrame, int], None],
-    path: str,
-    checkpoint: str,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Keep the table at ``path`` by calling ``write`` with each batch and its number."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(write)
+    arranged = under_settings(rows, _SMALL_TASKS).hint("rebalance", "business_date")
+    writer = arranged.writeStream.partitionBy("business_date").format(format).option("path", path)
     return _start(writer, rows, path, checkpoint, trigger)
 
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How batches are merged into a plain Parquet table, rewriting only the partitions they touch.
+    """How batches are merged into a plain Parquet table, at a cost that follows the batch.
 
-    The table is the stream's memory, so a row may be late by any amount, and days that receive no
-    more rows cost nothing. ``merge`` combines the stored rows of the touched partitions with a
-    batch, which ``summarize`` may first reduce. Spark cannot push a filter or a choice of columns
-    from these two down to the source, so apply those to the stream itself.
+    A batch is written as a small delta, and :meth:`read` merges the deltas in. Every
+    ``fold_every``-th batch folds them into the partitions that they touch. The table is the
+    stream's memory, so a row may be late by any amount.
+
+    ``merge`` combines stored rows with changes: batches that ``summarize`` may first have reduced.
+    If the rule ``appends``, it returns only the rows that are not stored yet. Spark cannot push a
+    filter or a choice of columns from these two down to the source, so apply those to the stream.
     """
 
     partition_by: str
     merge: Callable[[DataFrame, DataFrame], DataFrame]
     summarize: Callable[[DataFrame], DataFrame] | None = None
+    appends: bool = False
 
     def start(
-        self, rows: DataFrame, path: str, checkpoint: str, trigger: Trigger
+        self, rows: DataFrame, path: str, checkpoint: str, trigger: Trigger, fold_every: int
     ) -> StreamingQuery:
         """Start merging the stream ``rows`` into the table at ``path``."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, batch_id, path, checkpoint)
+            self.apply(batch, batch_id, path, fold_every)
 
-        return batch_stream(rows, write, path, checkpoint, trigger)
+        writer = under_settings(rows, _SMALL_TASKS).writeStream.outputMode("update")
+        return _start(writer.foreachBatch(write), rows, path, checkpoint, trigger)
 
-    def apply(self, batch: DataFrame, batch_id: int, path: str, checkpoint: str) -> None:
-        """Merge one batch, once, however often and wherever an earlier attempt broke off.
+    def apply(self, batch: DataFrame, batch_id: int, path: str, fold_every: int) -> None:
+        """Take in one batch, once, however often and wherever an earlier attempt broke off.
 
-        The merged rows are saved before the table is touched, and a new attempt publishes that
-        copy again. The first batch has nothing to merge with, so it can simply be written again.
+        The first batch has nothing to merge with, so it can simply be written again. So can a
+        delta, which takes the folder of one that is folded in already.
         """
         spark = batch.sparkSession
         changes = self.summarize(batch) if self.summarize else batch
+        unfolded = batch_id - _last_fold(spark, path)
         if batch_id == 0:
             replace_partitions(self.merge(changes.limit(0), changes), path, self.partition_by)
-            return
-
-        folder, label = f"{checkpoint}/merges", f"batch-{batch_id}"
-        note, published = f"{folder}/published.json", {"batch_id": batch_id}
+        elif 0 < unfolded < fold_every and not _unfinished_fold(spark, path):
+            delta = changes.withColumn("_batch", F.lit(batch_id).cast("long")).hint("rebalance")
+            replace_table(delta, f"{path}/{_DELTAS}/{unfolded}", **files.MARK_COMPLETION)
+        else:
+            with cached(changes):
+                changes.count()  # A stateful stream only saves its state when the batch is read.
+                if unfolded:
+                    self._fold(changes, batch_id, path)
+
+    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+        """The table with all batches so far."""
+        table = table_scan(spark, path, schema, missing_ok=True)
+        if saved := _unfinished_fold(spark, path):
+            merged = spark.read.parquet(saved)
+            touched = touched_partitions(merged, self.partition_by)
+        elif (deltas := _deltas(spark, path)) is not None:
+            touched = touched_partitions(deltas, self.partition_by)
+            merged = self._merged(deltas.drop("_batch"), path, touched)
+        else:
+            return table
+        stored = table_scan(spark, path, merged.schema)
+        others = stored.where(~is_among(self.partition_by, [] if self.appends else touched))
+        return others.unionByName(merged).select(*table.columns)
+
+    def _fold(self, changes: DataFrame, batch_id: int, path: str) -> None:
+        """Merged rows are saved before the table is touched, and a new attempt publishes those."""
+        spark, label = changes.sparkSession, f"after-{_last_fold(changes.sparkSession, path)}"
+        if (deltas := _deltas(spark, path)) is not None:
+            changes = changes.unionByName(deltas.where(F.col("_batch") < batch_id).drop("_batch"))
 
         def publish(merged: DataFrame) -> None:
-            replace_partitions(merged, path, self.partition_by)
-            files.write_note(spark, note, published)
-
-        with cached(changes):
-            # Runs on every attempt, because a stateful stream only saves its state when read.
-            touched = touched_partitions(changes, self.partition_by)
-            if not touched or files.read_note(spark, note) == published:
-                return
-            if saved := files.leftover_copies(spark, folder, label):
-                publish(spark.read.parquet(saved[0]))
-                return
-            table = table_scan(spark, path, changes.schema, missing_ok=True)
-            stored = in_partitions(table, self.partition_by, touched)
-            with files.safety_copy(self.merge(stored, changes), folder, label) as merged:
+            (append_rows if self.appends else replace_partitions)(merged, path, self.partition_by)
+            for name in _FOLD_NOTES:
+                files.write_note(spark, f"{path}/{_MERGES}/{name}", {"batch_id": batch_id})
+
+        if saved := _unfinished_fold(spark, path):
+            publish(spark.read.parquet(saved))
+        elif touched := touched_partitions(changes, self.partition_by):
+            merged = self._merged(changes, path, touched)
+            if self.appends:
                 publish(merged)
+            else:
+                with files.safety_copy(merged, f"{path}/{_MERGES}", label) as copy:
+                    publish(copy)
+
+    def _merged(self, changes: DataFrame, path: str, touched: list) -> DataFrame:
+        table = table_scan(changes.sparkSession, path, changes.schema, missing_ok=True)
+        return self.merge(in_partitions(table, self.partition_by, touched), changes)
+
+
+def _last_fold(spark: SparkSession, path: str) -> int:
+    """The last batch that the table's partitions hold."""
+    notes = [files.read_note(spark, f"{path}/{_MERGES}/{name}") for name in _FOLD_NOTES]
+    return max(note.get("batch_id", 0) for note in notes)
+
+
+def _unfinished_fold(spark: SparkSession, path: str) -> str | None:
+    saved = files.leftover_copies(spark, f"{path}/{_MERGES}", f"after-{_last_fold(spark, path)}")
+    return saved[0] if saved else None
+
+
+def _deltas(spark: SparkSession, path: str) -> DataFrame | None:
+    """The changes since the last fold, each with its ``_batch``."""
+    folders = [f"{path}/{_DELTAS}/{name}" for name in files.children(spark, f"{path}/{_DELTAS}")]
+    complete = [folder for folder in folders if files.is_complete(spark, folder)]
+    if not complete:
+        return None
+    return spark.read.parquet(*complete).where(F.col("_batch") > _last_fold(spark, path))
 
 
 def _start(
@@ -126,5 +181,4 @@ def _start(
             f"{path} holds data that the new checkpoint {checkpoint} knows nothing about. "
             "Resume from the table's own checkpoint, or write to an empty location."
         )
-    with session_settings(spark, _SMALL_TASKS):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

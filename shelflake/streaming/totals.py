@@ -2,10 +2,11 @@
 
 Totals per store and day or hour are few, so Spark's state store holds them for good and each batch
 upserts those that changed. Totals per author or book grow with the catalog, so they are kept in
-the table alone and each batch adds to them.
+the table alone, and each batch writes only what it adds to them.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,8 @@ from shelflake.operators.joins import lookup_join
 from shelflake.operators.prices import SHELF, price_updates
 from shelflake.operators.ranking import top_per_group
 from shelflake.operators.reports import daily_sales_by_author
-from shelflake.session import session_settings
-from shelflake.sources.tables import table_scan
-from shelflake.streaming.sinks import DRAIN, MergeRule, Trigger
+from shelflake.session import under_settings
+from shelflake.streaming.sinks import DRAIN, FOLD_EVERY, MergeRule, Trigger
 
 STORE_SALES = "store_id string, business_date date, line_count long, units long, total_sales double"
 HOURLY_TRAFFIC = (
@@ -34,7 +34,6 @@ CURRENT_PRICES = (
 )
 
 _STATE_PARTITIONS = 8
-_PRICE_BUCKETS = 16
 
 
 def keep_store_sales(
@@ -75,20 +74,30 @@ def keep_hourly_traffic(
 
 
 def keep_author_sales(
-    bronze: DataFrame, books: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN
+    bronze: DataFrame,
+    books: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keep :data:`AUTHOR_SALES`, with the authors that ``books`` names."""
-    rule = MergeRule(
-        "business_date",
-        lambda old, new: _add_up(old, new, ["business_date", "author"]),
-        lambda batch: daily_sales_by_author(batch, books),
-    )
+    """Keep daily totals for the authors that ``books`` names. Read with :func:`author_sales`."""
+    rule = MergeRule("business_date", _add_authors, partial(daily_sales_by_author, books=books))
     lines = silver_sales(bronze).select("business_date", "isbn", "quantity", "line_total")
-    return rule.start(lines, path, checkpoint, trigger)
+    return rule.start(lines, path, checkpoint, trigger, fold_every)
+
+
+def author_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The :data:`AUTHOR_SALES` so far."""
+    return MergeRule("business_date", _add_authors).read(spark, path, AUTHOR_SALES)
 
 
 def keep_window_units(
-    bronze: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN
+    bronze: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep :data:`WINDOW_UNITS`: each book's units in one-hour windows that start every quarter.
 
@@ -104,36 +113,40 @@ def keep_window_units(
             .drop("window")
         )
 
-    keys = ["window_date", "window_start", "isbn"]
-    rule = MergeRule("window_date", lambda old, new: _add_up(old, new, keys), summarize)
     lines = silver_sales(bronze).select("event_ts", "isbn", "quantity").dropna()
-    return rule.start(lines, path, checkpoint, trigger)
+    rule = MergeRule("window_date", _add_windows, summarize)
+    return rule.start(lines, path, checkpoint, trigger, fold_every)
 
 
 def trending_books(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     """The ``k`` best-selling books of each window in a table from :func:`keep_window_units`."""
-    sold = table_scan(spark, path, WINDOW_UNITS, missing_ok=True).where(F.col("units") > 0)
+    units = MergeRule("window_date", _add_windows).read(spark, path, WINDOW_UNITS)
+    sold = units.where(F.col("units") > 0)
     return top_per_group(sold, ["window_start"], [F.desc("units"), "isbn"], k)
 
 
 def keep_current_prices(
-    bronze: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN
+    bronze: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    fold_every: int = FOLD_EVERY,
+    buckets: int = 16,
 ) -> StreamingQuery:
-    """Keep :data:`CURRENT_PRICES`. An old update that arrives late never displaces a newer one."""
-
-    def newest(old: DataFrame, new: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("updated_ts", -F.col("price"), "price"))
-        shelves = old.unionByName(new).groupBy("bucket", *SHELF)
-        return shelves.agg(
-            winner["price"].alias("price"),
-            winner["updated_ts"].alias("updated_ts"),
-            F.sum("update_count").alias("update_count"),
-        )
+    """Keep each store's price per book. Read with :func:`current_prices`.
 
+    An old update that arrives late never displaces a newer one. The table is stored in ``buckets``,
+    whose number must stay the same for as long as the table lives.
+    """
     updates = price_updates(bronze).withColumnRenamed("event_ts", "updated_ts")
-    bucket = F.pmod(F.xxhash64(*SHELF), F.lit(_PRICE_BUCKETS))
+    bucket = F.pmod(F.xxhash64(*SHELF), F.lit(buckets))
     counted = updates.withColumns({"update_count": F.lit(1).cast("long"), "bucket": bucket})
-    return MergeRule("bucket", newest).start(counted, path, checkpoint, trigger)
+    return MergeRule("bucket", _newest).start(counted, path, checkpoint, trigger, fold_every)
+
+
+def current_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The :data:`CURRENT_PRICES`."""
+    return MergeRule("bucket", _newest).read(spark, path, CURRENT_PRICES)
 
 
 def _upsert_totals(
@@ -149,10 +162,23 @@ def _upsert_totals(
         partition_by, lambda old, new: lookup_join(old, new, keys, "left_anti").unionByName(new)
     )
     few_partitions = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
-    with session_settings(totals.sparkSession, few_partitions):
-        return rule.start(totals, path, checkpoint, trigger)
+    return rule.start(under_settings(totals, few_partitions), path, checkpoint, trigger, 1)
+
+
+def _newest(old: DataFrame, new: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("updated_ts", -F.col("price"), "price"))
+    shelves = old.unionByName(new).groupBy("bucket", *SHELF)
+    return shelves.agg(
+        winner["price"].alias("price"),
+        winner["updated_ts"].alias("updated_ts"),
+        F.sum("update_count").alias("update_count"),
+    )
 
 
 def _add_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in new.columns if name not in keys]
     return old.unionByName(new).groupBy(*keys).agg(*sums)
+
+
+_add_authors = partial(_add_up, keys=["business_date", "author"])
+_add_windows = partial(_add_up, keys=["window_date", "window_start", "isbn"])

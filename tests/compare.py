@@ -1,6 +1,7 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
 import math
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -11,6 +12,22 @@ from pyspark.sql import DataFrame
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Apply settings to the tests' session until the block ends."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @cache
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""

@@ -1,6 +1,8 @@
 """Loading the catalog, and exchanging it through CSV and a database."""
 
 import csv
+import io
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -12,14 +14,14 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.operators.catalog import catalog_changes, list_entries, parse_fetches
-from shelflake.operators.extracts import dumped_catalog
+from shelflake.operators.extracts import dumped_catalog, join_lines
 from shelflake.plans import catalog
 from shelflake.queries.inputs import Tables
 from shelflake.sources.bestsellers import bestseller_scan
 from shelflake.sources.catalog_store import LOAD, CatalogStore
 from shelflake.sources.database import jdbc_scan, jdbc_write, private_database
-from shelflake.sources.extracts import csv_export, csv_scan
-from tests.compare import assert_same, rows_of
+from shelflake.sources.extracts import csv_export, csv_scan, line_scan
+from tests.compare import assert_same, rows_of, session_settings
 from tests.rows import DAY, book, fetch, frame
 
 
@@ -95,7 +97,7 @@ def test_an_extract_reads_back_exactly_here_and_elsewhere(spark, tmp_path, books
     read_back = csv_scan(spark, path, schemas.BOOKS)
     assert sorted(rows_of(read_back), key=repr) == sorted(rows_of(rows), key=repr)
     titles = []
-    for part in Path(path).glob("*.csv"):
+    for part in Path(path).rglob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             titles += [record["title"] for record in csv.DictReader(file, strict=True)]
     assert sorted(titles) == sorted(row["title"] or "" for row in books)
@@ -111,10 +113,43 @@ def test_an_import_sets_bad_records_aside_and_replaces_the_last_one(spark, tmp_p
     catalog.import_records(records((8, "old,,1,2,3,"), (9, "old")), str(tmp_path))
     catalog.import_records(records((1, 'A," x,\n""y""",1e-3,,3,'), *bad), str(tmp_path))
     accepted = [(1, "A", ' x,\n"y"', 0.001, None, 3.0, None)]
-    assert_same(spark.read.parquet(f"{tmp_path}/books_history"), accepted)
-    reasons = ["malformed", "does not fit: base_popularity, snapshot_date"]
-    rejected = spark.read.parquet(f"{tmp_path}/rejected/books_history").drop("file_name")
-    assert_same(rejected, [(*record, reason) for record, reason in zip(bad, reasons)])
+    assert_same(spark.read.parquet(f"{tmp_path}/books_history").drop("edition"), accepted)
+    reasons = ["quoting", "bad_value: base_popularity, snapshot_date"]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected/books_history")
+    expected = [(*record, reason) for record, reason in zip(bad, reasons)]
+    assert_same(rejected.drop("file_name", "edition"), expected)
+
+
+def test_a_failed_export_leaves_the_previous_extract(spark, tmp_path):
+    books, path = frame(spark, [book("A")], schemas.BOOKS), f"{tmp_path}/books.csv"
+    csv_export(books, path)
+    with pytest.raises(Exception, match="on purpose"):
+        failing = F.raise_error("on purpose").cast("string")
+        csv_export(books.repartition(2).withColumn("title", failing), path)
+    assert_same(csv_scan(spark, path, schemas.BOOKS), books)
+    csv_export(books.limit(0), path)
+    assert csv_scan(spark, path, schemas.BOOKS).isEmpty()
+
+
+def test_records_are_found_wherever_a_file_is_split(spark, tmp_path):
+    rng, records = random.Random(0), []
+    for _ in range(500):
+        text = io.StringIO()
+        fields = ["".join(rng.choices('a,"\n\r', k=rng.randrange(4))) for _ in range(3)]
+        csv.writer(text).writerow(fields)
+        records.append(text.getvalue())
+    (tmp_path / "file.csv").write_text("".join(records), newline="")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = join_lines(line_scan(spark, f"{tmp_path}/file.csv")).orderBy("record_id").collect()
+    assert [f"{row.csv_text}\r\n" for row in found] == records
+
+
+def test_an_opening_in_the_database_is_not_repeated(spark, database):
+    books = frame(spark, [book(scores=(1.0, 100.0, 1.0))], schemas.BOOKS)
+    catalog.store_in_database(books, frame(spark, [], schemas.HISTORY), database)
+    for _ in range(2):
+        catalog.open_day_in_database(spark, database, DAY)
+    assert_same(jdbc_scan(spark, database, "books", ["real_world_popularity"]), [(97.0,)])
 
 
 @pytest.fixture
@@ -129,7 +164,7 @@ def test_a_database_table_is_replaced_all_or_nothing(spark, database):
     jdbc_write(books, database, "books")
     with pytest.raises(Exception, match="extra"):
         jdbc_write(books.withColumn("extra", F.lit(1)), database, "books")
-    assert_same(jdbc_scan(spark, database, "books"), books)
+    assert_same(jdbc_scan(spark, database, "books", connections=20), books)
     jdbc_write(jdbc_scan(spark, database, "books").where("isbn = 'X'"), database, "books")
     jdbc_write(books.where("isbn = '7'"), database, "books", "append")
     assert_same(jdbc_scan(spark, database, "books", ["isbn"]), [("X",), ("7",)])

@@ -125,3 +125,17 @@ def test_replay_refuses_a_day_that_is_half_run(spark, tmp_path):
     day_cycle.open_day(store, DAY)
     with pytest.raises(ValueError, match="already open"):
         day_cycle.replay_days(store, silver_sales(frame(spark, EVENTS)), DAY, DAY)
+
+
+def test_no_day_can_be_skipped(spark, tmp_path):
+    store, sales = seeded(spark, tmp_path), silver_sales(frame(spark, EVENTS))
+    before, later = set(tmp_path.rglob("*")), DAY + timedelta(days=2)
+    jobs = [
+        lambda: day_cycle.open_day(store, later),
+        lambda: day_cycle.close_day(store, sales, later),
+        lambda: day_cycle.replay_days(store, sales, later, later),
+    ]
+    for job in jobs:
+        with pytest.raises(ValueError, match=f"next day to close is {DAY}"):
+            job()
+    assert set(tmp_path.rglob("*")) == before

@@ -13,8 +13,7 @@ from shelflake.operators.sketches import heavy_books
 from shelflake.queries import estimates
 from shelflake.queries.catalog import weighted_book_sample
 from shelflake.queries.inputs import EVERY_DAY, LINES
-from shelflake.session import session_settings
-from tests.compare import MANY_TASKS, assert_same, rows_of, sql_over
+from tests.compare import MANY_TASKS, assert_same, rows_of, session_settings, sql_over
 from tests.rows import book, frame
 
 

@@ -10,7 +10,7 @@ from shelflake.operators.events import silver_sales
 from shelflake.operators.profiling import basket_stats
 from shelflake.operators.reports import distinct_stores
 from shelflake.plans import gold
-from shelflake.sources.tables import replace_table, table_scan
+from shelflake.sources.tables import replace_partitions, table_scan
 from tests.compare import assert_same
 from tests.rows import book, data_files, event, frame, item, land, snapshot
 
@@ -70,9 +70,9 @@ def test_sales_that_arrive_during_the_report_are_in_none_of_its_figures(spark, i
 
     def write_while_silver_grows(*args):
         land(tmp_path / "silver", lines, schemas.SILVER)
-        replace_table(*args)
+        replace_partitions(*args)
 
-    with mock.patch.object(gold, "replace_table", write_while_silver_grows):
+    with mock.patch.object(gold, "replace_partitions", write_while_silver_grows):
         busy = gold.publish_report(silver, books, history, REPORT_DAY, f"{tmp_path}/busy")
     quiet = gold.publish_report(*inputs, REPORT_DAY, f"{tmp_path}/quiet")
     assert_same(gold.report_summary(busy), gold.report_summary(quiet))

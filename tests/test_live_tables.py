@@ -3,7 +3,9 @@
 import shutil
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelflake import schemas
@@ -26,9 +28,9 @@ def scan(schema):
 LIVE_TABLES = {
     "gold_store_sales": (totals.keep_store_sales, scan(totals.STORE_SALES)),
     "hourly_traffic": (totals.keep_hourly_traffic, scan(totals.HOURLY_TRAFFIC)),
-    "author_sales": (totals.keep_author_sales, scan(totals.AUTHOR_SALES)),
+    "author_sales": (totals.keep_author_sales, totals.author_sales),
     "trending_books": (totals.keep_window_units, totals.trending_books),
-    "current_prices": (totals.keep_current_prices, scan(totals.CURRENT_PRICES)),
+    "current_prices": (totals.keep_current_prices, totals.current_prices),
     "drop_resends": (resends.keep_first_copies, resends.first_copies),
     "cart_outcomes": (shoppers.keep_carts, shoppers.cart_outcomes),
     "customer_visits": (shoppers.keep_visits, shoppers.customer_visits),
@@ -54,11 +56,12 @@ def deliver(spark, tmp_path):
 def test_shuffled_batches_with_a_replay_give_the_batch_answer(spark, awkward_dir, deliver, name):
     (keep, read), events = LIVE_TABLES[name], awkward_events()
     options = {"books": Tables(spark, awkward_dir).books} if name == "author_sales" else {}
-    write = (resends, "append_unseen") if name == "drop_resends" else (MergeRule, "apply")
-    deliver(keep, events[0::3], **options)
-    with stopped_at(*write, after=True):
-        deliver(keep, events[1::3], **options)
-    path = deliver(keep, events[2::3], **options)
+    if name not in ("gold_store_sales", "hourly_traffic"):
+        options["fold_every"] = 2
+    deliver(keep, events[0::4], **options)
+    with stopped_at(MergeRule, "apply", after=True):
+        deliver(keep, events[1::4], **options)
+    path = deliver(keep, events[2::4], events[3::4], **options)
     expected = sql_over(awkward_dir).sql(getattr(streams, f"STREAM_{name.upper()}_SQL"))
     assert_same(read(spark, path), expected)
 
@@ -75,9 +78,10 @@ def test_a_merge_survives_a_stop_at_any_point(spark, tmp_path, deliver):
         stopped_at(sinks, "replace_partitions", lose_the_partition),
         stopped_at(files, "write_note"),
     ]
-    for stop in stops:
+    for stop, visible in zip(stops, [1, 1, 2, 2]):
         with stop:
-            deliver(totals.keep_window_units, sale)
+            deliver(totals.keep_window_units, sale, fold_every=1)
+        assert totals.trending_books(spark, f"{tmp_path}/table").first().units == visible
     trending = totals.trending_books(spark, deliver(totals.keep_window_units))
     assert [row.units for row in trending.collect()] == [len(stops)] * 4
 
@@ -89,6 +93,19 @@ def test_a_batch_rewrites_only_its_own_dates(deliver):
     assert {file.parts[0] for file in before - data_files(path)} == {f"business_date={DAY}"}
 
 
+@pytest.mark.parametrize("name", list(LIVE_TABLES)[3:])
+def test_a_small_batch_writes_few_rows_into_a_large_table(deliver, name):
+    def events(count):
+        kind = "price_update" if name == "current_prices" else "purchase"
+        return [event(kind, items=[str(n)], customer_id=str(n)) for n in range(count)]
+
+    keep, _ = LIVE_TABLES[name]
+    before = set(Path(deliver(keep, events(5000))).rglob("*.parquet"))
+    after = set(Path(deliver(keep, events(100))).rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) <= 4 * 100
+
+
 def test_a_clock_reset_to_year_one_does_not_stop_a_merge(spark, deliver):
     sale = [event(at="0001-01-01T10:00:00", items=["A"])]
     table = table_scan(spark, deliver(totals.keep_store_sales, sale, sale), totals.STORE_SALES)
@@ -113,4 +130,4 @@ def test_a_late_price_does_not_displace_a_newer_one(spark, deliver):
     deliver(totals.keep_current_prices, update("2026-03-07T10:00:00", 12.0))
     path = deliver(totals.keep_current_prices, update("2026-03-01T10:00:00", 8.0))
     expected = [("north", "A", 12.0, datetime(2026, 3, 7, 10), 2)]
-    assert_same(table_scan(spark, path, totals.CURRENT_PRICES), expected)
+    assert_same(totals.current_prices(spark, path), expected)

@@ -146,8 +146,7 @@ def test_a_streamed_table_is_replicated_as_committed_and_never_changed_in_place(
     committed = rows_of(table_scan(spark, src, schemas.SILVER))
     file = Path(src, *data_files(src))
     shutil.copy(file, file.with_name("uncommitted.parquet"))
-    with pytest.raises(ValueError, match="written by a stream"):
-        compact_table(spark, src, schemas.SILVER)
+    assert compact_table(spark, src, schemas.SILVER) == []
     with pytest.raises(ValueError, match="written by a stream"):
         backfill_silver(frame(spark, []), src, DAY, DAY)
     replicate_table(spark, src, dst, schemas.SILVER)

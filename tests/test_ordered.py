@@ -10,8 +10,7 @@ from shelflake.operators import ordered
 from shelflake.operators.joins import as_of_join, with_group_totals
 from shelflake.operators.ordered import LastBefore, SumBefore
 from shelflake.operators.ranking import rank_all
-from shelflake.session import session_settings
-from tests.compare import MANY_TASKS, assert_same
+from tests.compare import MANY_TASKS, assert_same, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +24,8 @@ def table(spark, rows, *names):
 
 
 @pytest.mark.parametrize("crowded_rows", ["1", "50", "1000000"])
-def test_running_values_match_a_loop(spark, crowded_rows):
+def test_running_values_match_a_loop(spark, crowded_rows, monkeypatch):
+    monkeypatch.setattr(ordered, "_MOST_CROWDED_KEYS", 4)
     rng = random.Random(3)
     keys = ["hot"] * 5 + [None] * 3 + list("abcdef")
     rows = [(rng.choice(keys), n, rng.choice([None] * 30 + [1, 5, -2])) for n in range(500)]

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from shelflake import schemas
 from shelflake.operators import reports
+from shelflake.operators.history import popularity_movers
 from shelflake.operators.joins import with_group_totals
 from shelflake.queries import all_queries
 from shelflake.queries.inputs import Tables
-from shelflake.session import session_settings
 from shelflake.sources.tables import append_rows, table_scan
 from shelflake.streaming.medallion import stream_sales
 from shelflake.streaming.sinks import DRAIN, await_all
-from tests.rows import DAY, data_files, event, land
+from tests.compare import session_settings
+from tests.rows import DAY, data_files, event, land, snapshot
 
 QUERIES = all_queries()
 
@@ -52,6 +53,22 @@ def test_report_windows_prune_partitions(spark, awkward_dir, tmp_path):
     assert re.search(rf"PartitionFilters: \[[^\]]*>= {date(2026, 2, 28)}", plan)
 
 
+def test_the_movers_look_back_only_as_far_as_they_must(spark, tmp_path):
+    days = {"2024-01-01": 1.0, "2026-02-20": 5.0, "2026-03-07": 7.0}
+    rows = [snapshot("A", day, (score, 0.0, 0.0)) for day, score in days.items()]
+    history = table_scan(spark, land(tmp_path, rows, schemas.HISTORY), schemas.HISTORY)
+    movers = popularity_movers(history)
+    assert {row.popularity_delta for row in movers.collect()} == {2.0}
+    scans = [line for line in plan_of(movers).splitlines() if tmp_path.name in line]
+    assert scans and all("GreaterThanOrEqual(snapshot_date,2026-" in scan for scan in scans)
+
+
+def test_sales_are_read_only_around_the_listings(spark, awkward_dir):
+    plan = plan_of(QUERIES["bestseller_rank_sales"](spark, awkward_dir))
+    assert "GreaterThanOrEqual(business_date,2026-02-21)" in plan
+    assert "LessThanOrEqual(business_date,2026-03-13)" in plan
+
+
 @pytest.mark.parametrize("name", ["top_books_today", "top_authors_trailing", "day_preview"])
 def test_top_lists_do_not_sort_everything(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))

@@ -7,8 +7,7 @@ import pytest
 
 from shelflake.operators.ordered import CROWDED_ROWS_SETTING
 from shelflake.queries import all_queries
-from shelflake.session import session_settings
-from tests.compare import MANY_TASKS, assert_same, sql_over
+from tests.compare import MANY_TASKS, assert_same, session_settings, sql_over
 
 QUERIES = all_queries()
 SQL = {

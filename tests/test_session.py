@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from shelflake.session import materialize, session_settings, shared_folder
+from shelflake.session import materialize, shared_folder, under_settings
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -20,8 +20,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_settings_are_put_back_after_a_failure(spark):
-    changed = {"spark.sql.shuffle.partitions": "3", "spark.shelflake.unset": "x"}
-    with pytest.raises(KeyError), session_settings(spark, changed):
-        raise KeyError
-    assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+def test_a_jobs_own_settings_do_not_reach_the_shared_session(spark):
+    caller, names = spark.newSession(), ["spark.sql.shuffle.partitions", "spark.shelflake.own"]
+    caller.conf.set(names[1], "kept")
+    rows = under_settings(caller.range(3), {names[0]: "3"})
+    assert rows.count() == 3
+    assert [rows.sparkSession.conf.get(name) for name in names] == ["3", "kept"]
+    assert caller.conf.get(names[0]) == "8"
