@@ -46,8 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     names = query.add_subparsers(required=True, metavar="name")
     for name, function in all_queries().items():
-        command = _add_command(names, name, function)
-        command.add_argument("--output", help="write all rows to this new Parquet folder")
+        _add_command(names, name, function)
     return parser
 
 
@@ -63,4 +62,6 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             default=parameter.default,
             **_OPTION_STYLES[get_args(kind)[0] if isinstance(kind, UnionType) else kind],
         )
+    if inspect.signature(function).return_annotation is not None:
+        command.add_argument("--output", help="write all rows to this new Parquet folder")
     return command

@@ -1,27 +1,39 @@
 """Every job of one lake, with its locations filled in. The command line calls these methods."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake import schemas
-from shelflake.operators import events
+from shelflake.functions.dates import days_between
+from shelflake.operators import audits, events, profiling
+from shelflake.operators.periods import day_scan
 from shelflake.plans import (
     backfill,
     catalog,
     chain,
     compaction,
     day_cycle,
+    erasure,
     gold,
+    migration,
     quarantine,
     replication,
 )
+from shelflake.sources import files
 from shelflake.sources.bestsellers import bestseller_scan
 from shelflake.sources.catalog_store import CatalogStore
 from shelflake.sources.database import jdbc_scan
 from shelflake.sources.lake import Lake
-from shelflake.sources.tables import table_scan, table_stream
+from shelflake.sources.tables import (
+    history_stream,
+    superseded_files,
+    table_scan,
+    touched_partitions,
+)
 from shelflake.sources.topic import publish_messages
 from shelflake.streaming import medallion, resends, shoppers, totals
 from shelflake.streaming.lag import stream_lag
@@ -33,8 +45,14 @@ class LakeJobs:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._lake = Lake.at(root)
-        self._store = CatalogStore(spark, self._lake.catalog)
+        self._lake = Lake.open(spark, root)
+        self._store = CatalogStore(spark, self._lake.catalog, self._lake.format)
+
+    def create(self, format: str) -> None:
+        """Start an empty lake in the format parquet or orc. Without this step it is Parquet."""
+        if any(files.children(self._spark, self._lake.root)):
+            raise ValueError(f"{self._lake.root} already holds data. Migrate it instead.")
+        Lake.at(self._lake.root, format=format).declare(self._spark)
 
     def ingest(self, topic: str, drain: bool = False) -> None:
         """Stream the topic into Bronze, for good or until it is drained."""
@@ -76,7 +94,7 @@ class LakeJobs:
         if unknown := set(tables) - set(keepers):
             raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {list(keepers)}.")
         lake, trigger = self._lake, DRAIN if drain else every(seconds)
-        bronze = table_stream(self._spark, lake.bronze, schemas.BRONZE)
+        bronze = history_stream(self._spark, lake.bronze, schemas.BRONZE, lake.format)
         await_all(
             keepers[name](bronze, f"{lake.gold}/live/{name}", f"{lake.checkpoints}/{name}", trigger)
             for name in tables
@@ -136,21 +154,26 @@ class LakeJobs:
     def report(self, day: date) -> DataFrame:
         """Publish and show the end-of-day report."""
         history = self._store.history().where(F.col("snapshot_date") <= day)
-        books, path = self._store.books(), self._lake.gold
-        return gold.report_summary(gold.publish_report(self._sales(), books, history, day, path))
+        books, where = self._store.books(), (self._lake.gold, self._lake.format)
+        return gold.report_summary(gold.publish_report(self._sales(), books, history, day, *where))
 
     def backfill_authors(self, first: date, last: date) -> None:
         """Publish the top authors for a range of report dates."""
-        gold.backfill_top_authors(self._sales(), self._store.books(), first, last, self._lake.gold)
+        where = (self._lake.gold, self._lake.format)
+        gold.backfill_top_authors(self._sales(), self._store.books(), first, last, *where)
 
     def export_csv(self, folder: str | None = None) -> None:
         """Replace the CSV extracts of catalog and history, in the lake or in another folder."""
         books, history = self._store.books(), self._store.history()
         catalog.export_catalog(books, history, folder or self._lake.extracts)
 
-    def import_csv(self) -> None:
-        """Turn the lake's CSV extracts into typed tables under gold/catalog."""
-        catalog.csv_to_tables(self._spark, self._lake.extracts, f"{self._lake.gold}/catalog")
+    def import_csv(self, folder: str | None = None) -> DataFrame:
+        """Turn CSV extracts, the lake's or a folder's, into typed tables under gold/catalog.
+
+        Bad records are set aside under gold/catalog/rejected. Shows what became of all records.
+        """
+        source, target = folder or self._lake.extracts, f"{self._lake.gold}/catalog"
+        return catalog.csv_to_tables(self._spark, source, target, self._lake.format)
 
     def export_database(self, url: str) -> None:
         """Make the catalog tables of a JDBC database equal to the lake's."""
@@ -158,23 +181,76 @@ class LakeJobs:
 
     def replicate(self, target: str) -> None:
         """Bring a second lake in step with this one."""
-        replication.replicate_lake(self._spark, self._lake, Lake.at(target))
+        replication.replicate_lake(self._spark, self._lake, Lake.open(self._spark, target))
+
+    def audit_replica(self, target: str) -> DataFrame:
+        """Compare a second lake with this one by checksums, the differing dates first."""
+        audit = replication.audit_lake(self._spark, self._lake, Lake.open(self._spark, target))
+        return audit.orderBy("status", "dataset", "row_date")
+
+    def migrate(self, target: str, format: str, topic: str | None = None) -> None:
+        """Copy the lake into a new one in another format, which can take over the ingest."""
+        migration.migrate_lake(self._spark, self._lake, Lake.at(target, format=format), topic)
 
     def compact(
         self, file_bytes: int = compaction.TARGET_FILE_BYTES, before: date | None = None
     ) -> None:
         """Merge the small files of Bronze and both Silver tables."""
+        format = self._lake.format
         for path, schema in self._lake.tables().values():
-            compaction.compact_table(self._spark, path, schema, file_bytes, before)
+            compaction.compact_table(self._spark, path, schema, file_bytes, before, format)
+
+    def superseded(self) -> DataFrame:
+        """List the files that compacted or rebuilt dates have replaced, to have them expired."""
+        paths = [path for path, _ in self._lake.tables().values()]
+        return reduce(DataFrame.union, [superseded_files(self._spark, path) for path in paths])
+
+    def stale_dates(self) -> DataFrame:
+        """Show the dates on which the Silver tables differ from what Bronze implies."""
+        silver = {name: self._lake.scan(self._spark, name) for name in events.SILVER_TABLES}
+        return audits.stale_dates(self._bronze(), silver)
+
+    def backfill_silver(self, first: date | None = None, last: date | None = None) -> None:
+        """Rebuild dates in both Silver tables from Bronze: one, a range, or all stale ones."""
+        if first or last:
+            days = days_between(first or last, last or first)
+        else:
+            days = touched_partitions(self.stale_dates(), "business_date")
+        backfill.backfill_lake(self._spark, self._lake, days)
+
+    def erase_customers(self, cutoff: date) -> DataFrame:
+        """Erase the ids of customers last seen before the cutoff, and show the rows changed."""
+        return erasure.erase_inactive_customers(self._spark, self._lake, cutoff)
+
+    def inspect_silver(self, day: date | None = None) -> DataFrame:
+        """Show the lines, books, mean price, freshness and files of the stored Silver dates."""
+        return self._per_silver_table(profiling.silver_profile, day)
+
+    def silver_files(self, day: date | None = None) -> DataFrame:
+        """List the data files of the Silver tables with their rows."""
+        return self._per_silver_table(profiling.rows_per_file, day)
+
+    def silver_books(self, day: date) -> DataFrame:
+        """Rank a day's books by their lines in the stored Silver tables."""
+        books = self._per_silver_table(lambda lines: profiling.lines_by_isbn(lines, day), day)
+        return books.orderBy("place")
+
+    def silver_preview(self, day: date) -> DataFrame:
+        """Show ten of a day's lines from each stored Silver table."""
+        return self._per_silver_table(profiling.preview, day).drop("_metadata")
 
-    def backfill_silver(self, first: date, last: date) -> None:
-        """Rebuild a range of dates in both Silver tables from Bronze."""
-        bronze = self._bronze()
-        backfill.backfill_silver(bronze, self._lake.sales, first, last, events.silver_sales)
-        backfill.backfill_silver(bronze, self._lake.returns, first, last, events.silver_returns)
+    def _per_silver_table(
+        self, describe: Callable[[DataFrame], DataFrame], day: date | None
+    ) -> DataFrame:
+        parts = []
+        for name in events.SILVER_TABLES:
+            lines = self._lake.scan(self._spark, name, with_files=True)
+            described = describe(day_scan(lines, day) if day else lines)
+            parts.append(described.select(F.lit(name).alias("silver_table"), "*"))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def _bronze(self) -> DataFrame:
-        return table_scan(self._spark, self._lake.bronze, schemas.BRONZE)
+        return table_scan(self._spark, self._lake.bronze, schemas.BRONZE, format=self._lake.format)
 
     def _sales(self) -> DataFrame:
-        return table_scan(self._spark, self._lake.sales, schemas.SILVER, missing_ok=True)
+        return self._lake.scan(self._spark, "sales")

@@ -179,3 +179,26 @@ def file_layout(files: DataFrame) -> DataFrame:
         F.min("row_count").alias("min_file_rows"),
         F.max("row_count").alias("max_file_rows"),
     )
+
+
+def silver_profile(lines: DataFrame) -> DataFrame:
+    """Per date of a stored Silver table: its lines, books, mean price, freshness and files."""
+    books = lines.groupBy("business_date", "isbn").agg(
+        F.count("*").alias("lines"),
+        F.sum("unit_price").alias("price_sum"),
+        F.count("unit_price").alias("prices"),
+        F.max("event_ts").alias("last_event_ts"),
+    )
+    standing = F.when(F.col("isbn").isNotNull(), F.struct(-F.col("lines"), "isbn"))
+    return (
+        books.unionByName(rows_per_file(lines), allowMissingColumns=True)
+        .groupBy("business_date")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("isbn").alias("isbn_count"),
+            F.min(standing)["isbn"].alias("top_isbn"),
+            F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("avg_unit_price"),
+            F.max("last_event_ts").alias("last_event_ts"),
+            F.count("file_path").alias("file_count"),
+        )
+    )

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.aggregates import total_if
-from shelflake.functions.dates import event_date, minute_of_day, minutes
+from shelflake.functions.aggregates import total, total_if
+from shelflake.functions.dates import event_date, minute_of_day, minutes, week_start
 from shelflake.operators.events import events_of_type, lines_of_type
 from shelflake.operators.joins import as_of_join
 from shelflake.operators.ordered import LastBefore, look_back
@@ -37,6 +37,28 @@ def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For each week's first-time buyers: how many buy in each later week, and for how much."""
+    week, cohort = F.col("week"), F.col("cohort_week")
+    size = F.max("active_customers").over(Window.partitionBy(cohort))
+    return (
+        sales.dropna(subset=["customer_id", "business_date"])
+        .groupBy("customer_id", week_start(F.col("business_date")).alias("week"))
+        .agg(total("line_total").alias("revenue"))
+        .withColumn("cohort_week", F.min(week).over(Window.partitionBy("customer_id")))
+        .groupBy(cohort, (F.datediff(week, cohort) / 7).cast("int").alias("weeks_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .select(
+            cohort,
+            "weeks_since",
+            size.alias("cohort_size"),
+            "active_customers",
+            (F.col("active_customers") / size).alias("retention"),
+            "revenue",
+        )
+    )
+
+
 def cart_timeline(bronze: DataFrame) -> DataFrame:
     """The lines of carts and of purchases with a known customer, book and time, by ``is_cart``."""
     lines = lines_of_type(bronze, ADD_TO_CART, PURCHASE).dropna(subset=[*_OWNED, "event_ts"])

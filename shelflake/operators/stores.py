@@ -6,13 +6,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.aggregates import cents, rate, total, total_if
-from shelflake.functions.dates import LOOKBACK_DAYS, event_date, week_start
+from shelflake.functions.dates import LOOKBACK_DAYS, event_date, minute_of_day, minutes, week_start
 from shelflake.operators.events import events_of_type, lines_of_type
 from shelflake.operators.periods import date_range
 from shelflake.operators.reports import condense, distinct_stores
 from shelflake.schemas import PURCHASE, RETURN
 
 
+def event_silences(
+    bronze: DataFrame,
+    stores: DataFrame,
+    first: date,
+    last: date,
+    quiet_minutes: int = 30,
+    hours: tuple[int, int] = (8, 17),
+) -> DataFrame:
+    """The spans of over ``quiet_minutes`` inside opening hours in which a store sent nothing.
+
+    No such span fits into a slot of that length, so only each slot's first and last event are
+    shuffled, however busy a store is.
+    """
+    time, day = F.col("event_ts"), F.col("silence_date")
+    opening, closing = (day.cast("timestamp_ntz") + minutes(60 * hour) for hour in hours)
+    events = (
+        bronze.select("store_id", event_date(time).alias("silence_date"), time)
+        .where(day.between(first, last))
+        .where(time.between(opening, closing))
+    )
+    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("silence_date")
+    doors = stores.select("store_id", days).select("*", F.explode(F.array(opening, closing)))
+    slots = (
+        events.union(doors)
+        .groupBy("store_id", day, F.floor(minute_of_day(time) / quiet_minutes))
+        .agg(F.min(time).alias("silence_end"), F.max(time).alias("latest"))
+        .join(stores, "store_id", "left_semi")
+    )
+    before = F.lag("latest").over(Window.partitionBy("store_id", day).orderBy("silence_end"))
+    gaps = slots.select("store_id", day, before.alias("silence_start"), "silence_end")
+    quiet = F.col("silence_end") - F.col("silence_start")
+    seconds = quiet.cast("interval second").cast("decimal(18, 6)").cast("double")
+    return gaps.where(quiet > minutes(quiet_minutes)).withColumn("silent_minutes", seconds / 60)
+
+
 def store_day_totals(bronze: DataFrame, sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Events, sales and returns per date and store, each counted in its own lake table."""
     keys = ["business_date", "store_id"]

@@ -149,3 +149,28 @@ SELECT store_id, f.genre, (SELECT count(*) FROM books b WHERE b.genre = f.genre)
 FROM featured f LEFT JOIN sold USING (store_id, genre)
 WHERE f.genre IS NOT NULL GROUP BY store_id, f.genre
 """
+
+
+def store_event_silences(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """The spans of over half an hour in which an open store sent no event: likely till outages."""
+    tables = Tables(spark, data_dir)
+    return stores.event_silences(tables.bronze, tables.stores, first, last)
+
+
+STORE_EVENT_SILENCES_SQL = f"""
+WITH open AS (
+    SELECT store_id, day, day + INTERVAL 8 HOUR AS opening, day + INTERVAL 17 HOUR AS closing
+    FROM stores, ({EVERY_DAY})
+),
+marks AS (
+    SELECT store_id, day, unnest([opening, closing]) AS mark FROM open
+    UNION SELECT store_id, day, event_ts FROM open JOIN raw_events USING (store_id)
+    WHERE event_ts BETWEEN opening AND closing
+)
+SELECT store_id, day AS silence_date,
+    lag(mark) OVER (PARTITION BY store_id, day ORDER BY mark) AS silence_start, mark AS silence_end,
+    (epoch_us(silence_end) - epoch_us(silence_start)) / 6e7 AS silent_minutes
+FROM marks QUALIFY silent_minutes > 30
+"""

@@ -71,3 +71,23 @@ LEFT JOIN sales s ON s.customer_id = r.customer_id AND s.isbn = r.isbn AND s.eve
 QUALIFY row_number() OVER (
     PARTITION BY line_no ORDER BY s.event_ts DESC, s.store_id, s.unit_price) = 1
 """
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's first-time buyers buy again in later weeks, and what they spend."""
+    return shoppers.cohort_retention(Tables(spark, data_dir).sales)
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {LINES},
+bought AS (
+    SELECT customer_id, line_total, date_trunc('week', business_date)::DATE AS week,
+        min(week) OVER (PARTITION BY customer_id) AS cohort_week
+    FROM sales WHERE customer_id IS NOT NULL AND business_date IS NOT NULL
+),
+cohorts AS (SELECT cohort_week, count(DISTINCT customer_id) AS cohort_size FROM bought GROUP BY ALL)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since, cohort_size,
+    count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+    coalesce(sum(line_total), 0) AS revenue
+FROM bought JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""

@@ -58,6 +58,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "pick_requests": (requests, schemas.PICK_REQUEST),
         "stores": (stores, schemas.STORE),
     }
+    for name, kind in {"sales": schemas.PURCHASE, "returns": schemas.RETURN}.items():
+        lines = _lines(awkward_events(seed), kind)
+        tables[f"stored_{name}"] = (_damaged(rng, lines), schemas.SILVER)
+    originals = ["raw_events", "stored_sales", "stored_returns", "books", "books_history"]
+    for name in originals:
+        rows, schema = tables[name]
+        tables[f"replica_{name.split('_')[-1]}"] = (_damaged(rng, rows), schema)
     for name, (rows, schema) in tables.items():
         for part in range(2):
             land(folder / f"{name}.parquet", rows[part::2], schema)
@@ -176,3 +183,20 @@ def _records(rng: random.Random, books: list[dict]) -> list[dict]:
         spoiled = [text + ",x", '"' + text, text + "x", text.rpartition(",")[0]]
         texts.append((name, rng.choice(spoiled) if rng.random() < 0.25 else text))
     return [dict(record_id=n, file_name=name, csv_text=t) for n, (name, t) in enumerate(texts)]
+
+
+def _lines(events: list[dict], kind: str) -> list[dict]:
+    lines = []
+    for row in (row for row in events if row["event_type"] == kind):
+        for line in (row | (entry or {}) for entry in row["items"] or [None]):
+            price, quantity = line.get("price"), line.get("quantity")
+            amount = None if None in (price, quantity) else price * quantity
+            lines.append(line | {"unit_price": price, "line_total": amount})
+    return lines
+
+
+def _damaged(rng: random.Random, rows: list[dict]) -> list[dict]:
+    """The rows in another order, with one lost, one doubled and a few altered."""
+    _, *rows = rng.sample(rows, len(rows))
+    altered = [row | {"title": "", "items": row.get("items") or None} for row in rows[:4]]
+    return [*altered, *rows[4:], rows[-1]]

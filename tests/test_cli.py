@@ -1,5 +1,6 @@
 """A lake's whole life, run from the command line."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -48,8 +49,8 @@ def test_from_topic_to_report_and_replica(spark, awkward_dir, tmp_path, run):
 
     run("follow --tables store_sales author_sales --drain")
     assert spark.read.parquet(f"{lake.gold}/live/author_sales").first().total_revenue == 122.5
-    run("import-csv")
-    assert spark.read.parquet(f"{lake.gold}/catalog/books").schema == schemas.BOOKS
+    assert "accepted" in run("import-csv")
+    assert spark.read.parquet(f"{lake.gold}/catalog/books").schema[1:-1] == schemas.BOOKS
 
     run(f"replicate --target {copy}")
     run("compact", copy)
@@ -57,6 +58,27 @@ def test_from_topic_to_report_and_replica(spark, awkward_dir, tmp_path, run):
     for name, (copied, schema) in Lake.at(str(copy)).tables().items():
         original = table_scan(spark, lake.tables()[name][0], schema)
         assert_same(table_scan(spark, copied, schema, missing_ok=True), original)
+    audit = run(f"audit-replica --target {copy}")
+    assert "equal" in audit and "differs" not in audit
+
+
+def test_landed_files_with_bad_records_are_imported(spark, tmp_path, run):
+    # Deliberately corrupted records, made up for the test.
+    header = ",".join(schemas.HISTORY.names)
+    rejected = {
+        "B,,n/a,2,3,2026-01-31": "bad_value: base_popularity",
+        'C,"never closed,1,2,3,2026-01-31': "quoting",
+        "D,too few": "field_count",
+    }
+    lines = [header, *rejected, 'A,"Two\n""lines""",1e1,,3,2026-01-31', header]
+    (tmp_path / "books_history.csv").write_text("\n".join(lines))
+    (tmp_path / "books.csv").write_text("")
+    assert re.search(r"header\| +2\|", run(f"import-csv --folder {tmp_path}"))
+    target = f"{tmp_path}/lake/gold/catalog"
+    history = table_scan(spark, f"{target}/books_history", schemas.HISTORY)
+    assert_same(history, [("A", 'Two\n"lines"', 10.0, None, 3.0, date(2026, 1, 31))])
+    set_aside = spark.read.parquet(f"{target}/rejected/books_history")
+    assert_same(set_aside.select("csv_text", "reason"), list(rejected.items()))
 
 
 def test_a_catalog_can_start_from_lists_alone_and_move_through_a_database(spark, tmp_path, run):
