@@ -48,14 +48,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelflake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     The table outlives any executor, ends the lineage, and tells the optimizer its true size.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
