@@ -50,6 +50,7 @@ def token_pieces(
                 ids, bounds = encoder_for(definition.value).encode(batch["text"][part])
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][part], ids, np.diff(bounds) + 1, capacity)
+                pa.default_memory_pool().release_unused()
 
     text = utf8(F.make_valid_utf8(docs["text"])).alias("text")
     return docs.select(docs["doc_id"].cast("long"), text).mapInArrow(cut, _PIECE)
@@ -85,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     equal in everything take their places in any order. No pieces give no sequences.
     """
     spark = pieces.sparkSession
-    pieces = write_step(pieces.drop("sequence_id", "offset"))
+    pieces = write_step(pieces.drop("sequence_id", "offset"), compression="zstd")
     counts = dict(pieces.groupBy("length").count().take(capacity + 1))
     slots = spark.createDataFrame(_slots(counts, capacity))
     ranked = _rank_within_length(pieces, counts, capacity)
