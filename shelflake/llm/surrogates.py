@@ -132,9 +132,10 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     row = F.col("row").withField("text", F.when(edited, F.array_join(parts, "")).otherwise(text))
     if count_as:
         row = row.withField(count_as, F.when(edited, F.size("edits")).otherwise(0).cast("long"))
+    # The edits grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
     return (
         docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-        .join(write_step(edits), "doc", "left")
+        .join(write_step(edits).hint("shuffle_hash"), "doc", "left")
         .withColumn("candidates", F.when(edited, _candidates(text)))
         .select(row.alias("row"))
         .select("row.*")
