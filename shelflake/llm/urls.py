@@ -49,10 +49,13 @@ def url_path(url: Column) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 200_000, penalty: float = 0.001
+    labelled: DataFrame, max_examples: int = 200_000, penalty: float = 0.003, steps: int = 25
 ) -> UrlModel:
     """Fit the model to a small table of ``url`` and ``blocked``.
 
+    The L1 ``penalty`` leaves no weight on n-grams that only a stray example has, so that a site is
+    not blocked for a chance likeness.
+
     Rows with a null in either are skipped, and repeated rows count once. Of more than
     ``max_examples``, that many are chosen by hash. With examples of one class only the model
     always answers that class, and with none it allows everything.
@@ -72,8 +75,10 @@ def train_url_model(
         if blocked in (0, 1):
             return UrlModel(30.0 if blocked else -30.0)
         encoder = CountVectorizer(inputCol="buckets", outputCol="features").fit(examples)
-        learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-        fitted = learner.fit(encoder.transform(examples))
+        # The encoder's description of every feature would travel with each task of each step.
+        features = F.col("features").alias("features", metadata={"encoded": True})
+        learner = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=steps)
+        fitted = learner.fit(encoder.transform(examples).select("label", features).coalesce(1))
     weights = [0.0] * _BUCKETS
     for bucket, weight in zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()):
         weights[int(bucket)] = round(weight, 5)
