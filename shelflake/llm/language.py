@@ -62,7 +62,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
     languages = sorted(row.lang for row in found)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     slabs = (
-        usable.select(number.cast("int").alias("language"), utf8(F.col("text")).alias("text"))
+        usable.select(number.cast("int").alias("language"), _worded(F.col("text")).alias("text"))
         .mapInArrow(_count_ngrams, _COUNTS)
         .groupBy("language", "slab")
         .applyInArrow(_add_counts, _COUNTS)
@@ -114,7 +114,12 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
         parts = portions(texts, PORTION_BYTES)
         return pa.concat_arrays([shared.value.predict(texts[part]) for part in parts])
 
-    return language(utf8(docs["text"]))
+    return language(_worded(docs["text"]))
+
+
+def _worded(text: Column) -> Column:
+    """A text's bytes if it has a letter as written; normalising would make letters of symbols."""
+    return utf8(F.when(text.rlike(r"\p{L}"), text))
 
 
 def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ def test_odd_texts(spark):
     noise = [(None, ENGLISH), ("xx", None), ("yy", "12 34")]
     model = train(spark, [("en", ENGLISH), ("de", GERMAN), *noise])
     assert model.languages == ["de", "en"]
-    texts = [None, "", "12 + 3 😀", "THE WAY", "der Weg", "語", f"{ENGLISH * 50} {GERMAN * 20_000}"]
+    texts = [None, "", "12 ℃ ™ 😀", "THE WAY", "der Weg", "語", f"{ENGLISH * 50} {GERMAN * 20_000}"]
     docs = documents(spark, [*enumerate(texts), (None, "THE WAY")])
     found = identify_language(docs, model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "en", "de", "en", "de", "en"]
