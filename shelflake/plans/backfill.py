@@ -41,7 +41,7 @@ def backfill_lake(spark: SparkSession, lake: Lake, days: Collection[date | None]
         return
     streamed = any(tables.is_streamed(spark, path) for path, _ in lake.tables().values())
     bronze = _read_by_silver(spark, lake, days) if streamed else lake.scan(spark, "bronze")
-    if not bronze.inputFiles():
+    if bronze.isEmpty():
         raise ValueError(f"{lake.bronze} is missing or empty, and would leave these dates empty.")
     for name, to_lines in SILVER_TABLES.items():
         path, _ = lake.tables()[name]

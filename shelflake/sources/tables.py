@@ -159,9 +159,13 @@ def publish_table(rows: DataFrame, path: str, format: str = "parquet", **options
     """Like :func:`replace_table`, but a write that fails leaves the old content readable.
 
     Spark swaps partitions in only once they are complete, so the table is kept as one partition.
+    A table that is not kept so yet is replaced in the ordinary way.
     """
-    edition = rows.withColumn("edition", F.lit("current"))
-    replace_partitions(edition, path, "edition", ["current"], False, format, **options)
+    spark, edition = rows.sparkSession, rows.withColumn("edition", F.lit("current"))
+    if all(name.startswith(("edition=", "_", ".")) for name in files.children(spark, path)):
+        replace_partitions(edition, path, "edition", ["current"], False, format, **options)
+    else:
+        replace_table(edition, path, "edition", False, format, **options)
 
 
 def replace_partitions(

@@ -122,6 +122,7 @@ def test_an_import_sets_bad_records_aside_and_replaces_the_last_one(spark, tmp_p
 
 def test_a_failed_export_leaves_the_previous_extract(spark, tmp_path):
     books, path = frame(spark, [book("A")], schemas.BOOKS), f"{tmp_path}/books.csv"
+    books.write.csv(path)
     csv_export(books, path)
     with pytest.raises(Exception, match="on purpose"):
         failing = F.raise_error("on purpose").cast("string")
