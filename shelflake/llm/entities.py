@@ -15,6 +15,7 @@ class Kind(NamedTuple):
 
     ``identity`` reduces a mention to what all its spellings share. ``invent`` makes a surrogate
     from an identity and a secret seed. ``render`` writes a surrogate the way a mention was written.
+    Where lengths may vary, ``filler`` lengthens an identity whose format has no free value left.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Kind(NamedTuple):
     identity: Callable[[Column], Column]
     invent: Callable[[Column, Column], Column]
     render: Callable[[Column, Column], Column]
+    filler: str = ""
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -153,14 +155,17 @@ FORMATTED = [
         F.lower,
         _invent_email,
         _in_case_of,
+        filler="xx",
     ),
     Kind(
         "secret",
-        rf"""{_SECRET_LABEL}(?:(?<=["'])|(?=[^\s"']{{0,64}}\d))[^\s"',;]{{7,}}[^\s"',;.]"""
+        rf"""{_SECRET_LABEL}(?:(?<=["'])(?=[^\s"']{{0,64}}\p{{L}})|(?=[^\s"']{{0,64}}\d))"""
+        r"""[^\s"',;]{7,}[^\s"',;.]"""
         rf"|{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w.-]{{15,}}\w",
         lambda mention: F.regexp_replace(mention, _SECRET_START, ""),
         _scramble,
         lambda mention, new: F.concat(F.regexp_extract(mention, _SECRET_START, 0), new),
+        filler="xx",
     ),
     Kind(
         "iban",
@@ -208,4 +213,5 @@ FAMILY_NAME = Kind(
     lambda mention, new: F.concat(
         _in_case_of(mention, new), F.regexp_extract(mention, _FAMILY_ENDING, 0)
     ),
+    filler="xx",
 )

@@ -26,6 +26,7 @@ _CANDIDATE = f"(?<!{_IN_WORD})(?:{'|'.join(kind.pattern for kind in _KINDS)})(?!
 _WITHIN_NAME = r"^ (?:\p{Lu}\. |v[ao]n |de |da |di )?\z"
 _AFTER_HONORIFIC = r"^\.? \z"
 _ENTITY = ["kind", "identity"]
+_ATTEMPTS_PER_LENGTH = 3
 _MAX_ATTEMPTS = 64
 
 
@@ -81,17 +82,20 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     Given names trade places within their script and gender. Any other entity draws a surrogate from
     an HMAC of its identity, and draws again while that is a real entity of the corpus or belongs to
     another; of two that draw the same at once, the lower identity keeps it.
+
+    A large corpus can use up a short format, such as that of ``a@b.org``, so a surrogate grows
+    after every few failed draws. Only a used-up format of fixed length is an error.
     """
     entities = write_step(entities.select(*_ENTITY).distinct())
     is_given, identity = F.col("kind") == GIVEN_NAME, F.col("identity")
     assigned = [entities.where(is_given).withColumn("surrogate", _other_given_name(key)[identity])]
     waiting = entities.where(~is_given)
     taken = waiting.select("kind", identity.alias("surrogate"))
-    invented = _by_kind(lambda kind: kind.invent(identity, F.col("seed")), F.lit(None))
+    invented = _by_kind(_invent, F.lit(None))
     for attempt in range(_MAX_ATTEMPTS):
         seed = _hmac(key, F.concat_ws(":", F.lit(attempt), *_ENTITY))
-        drawn = waiting.withColumn("seed", seed).withColumn("surrogate", invented)
-        drawn = write_step(drawn.drop("seed"))
+        draw = {"seed": seed, "growth": F.lit(attempt // _ATTEMPTS_PER_LENGTH)}
+        drawn = write_step(waiting.withColumns(draw).select(*_ENTITY, invented.alias("surrogate")))
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti").groupBy("kind", "surrogate")
         winners = write_step(free.agg(F.min(identity).alias("identity")))
         assigned.append(winners)
@@ -151,6 +155,12 @@ def _by_kind(value: Callable[[Kind], Column], otherwise: Column) -> Column:
     return F.coalesce(*[F.when(F.col("kind") == k.name, value(k)) for k in _KINDS], otherwise)
 
 
+def _invent(kind: Kind) -> Column:
+    """A surrogate for ``identity`` from ``seed``, longer by ``growth`` times the kind's filler."""
+    room = F.repeat(F.lit(kind.filler), F.col("growth"))
+    return kind.invent(F.concat(room, "identity"), F.col("seed"))
+
+
 def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA-256 under the SHA-256 of ``key``."""
     block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
