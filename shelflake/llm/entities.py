@@ -34,10 +34,27 @@ _SECRET_LABEL = (
 )
 # How widely used services begin their access keys.
 _KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-|Bearer )"
-_SECRET_START = f"^(?:{_SECRET_LABEL}|{_KEY_PREFIX})"
+_KEY_BLOCK = "BEGIN [A-Z ]{0,24}PRIVATE KEY-----"
+_SECRET_START = f"^(?:{_SECRET_LABEL}|{_KEY_PREFIX}|{_KEY_BLOCK})"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|\d)"
 _FAMILY_ENDING = f"(?<=..){GENDERED_ENDING}$"
 
+_STREET_NAME = r"(\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,3})"
+_NO_YEAR = r"(?!(?<=[Ii]n |[Tt]he )(?:19|20)\d\d )"
+_NUMBER_AFTER = r" \d{1,3}[a-z]?(?![.,-]\d)"
+# Street addresses in English, French, Spanish and German. Each form's one group is the name.
+_STREET_FORMS = [
+    rf"(?=\d){_NO_YEAR}\d{{1,5}}[A-Za-z]? {_STREET_NAME} "
+    "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Terrace)",
+    r"\d{1,4}(?: bis)?,? (?:rue|avenue|boulevard|allée|chemin|impasse|quai) "
+    f"(?:de la |de l['’]|des |du |de |d['’])?{_STREET_NAME}",
+    "(?:[Cc]alle|[Aa]venida|[Pp]aseo|[Pp]laza) (?:de la |de las |de los |del |de )?"
+    f"{_STREET_NAME},?{_NUMBER_AFTER}",
+    r"(?=\p{Lu}[\p{L}.-]{2,60}+ (?:\d|Str|Allee))(\p{Lu}[\p{L}-]{1,50}?)"
+    rf"(?:straße|strasse|str\.|allee|gasse|weg|[ -](?:Straße|Strasse|Str\.|Allee)){_NUMBER_AFTER}",
+]
+_STREET = "|".join(_STREET_FORMS)
+
 
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
@@ -147,6 +164,31 @@ def _invent_family_name(stem: Column, seed: Column) -> Column:
     return F.coalesce(*[F.when(stem.rlike(own), syllables(*abc)) for own, *abc in SCRIPTS.values()])
 
 
+def _street_name(address: Column) -> Column:
+    groups = "".join(f"${n + 1}" for n in range(len(_STREET_FORMS)))
+    return F.regexp_replace(address, f"^(?:{_STREET})$", groups)
+
+
+def _house(address: Column) -> Column:
+    """The number and the street's name as ``12/Mill``, without the word for the kind of street."""
+    return F.concat_ws("/", F.regexp_extract(address, r"\d+", 0), _street_name(address))
+
+
+def _invent_house(house: Column, seed: Column) -> Column:
+    number, name = (F.substring_index(house, "/", side) for side in (1, -1))
+    return F.concat(
+        _pick(string.digits[1:], seed, F.lit(-1)),
+        _scramble(F.substr(number, F.lit(2)), seed),
+        F.lit("/"),
+        _in_case_of(name, _invent_family_name(F.lower(name), seed)),
+    )
+
+
+def _at_house(address: Column, house: Column) -> Column:
+    number, name = (F.substring_index(house, "/", side) for side in (1, -1))
+    return F.replace(F.regexp_replace(address, F.lit(r"\d+"), number), _street_name(address), name)
+
+
 # Kinds that their form gives away. Where two patterns fit, the earlier wins.
 FORMATTED = [
     Kind(
@@ -161,7 +203,8 @@ FORMATTED = [
         "secret",
         rf"""{_SECRET_LABEL}(?:(?<=["'])(?=[^\s"']{{0,64}}\p{{L}})|(?=[^\s"']{{0,64}}\d))"""
         r"""[^\s"',;]{7,}[^\s"',;.]"""
-        rf"|{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w.-]{{15,}}\w",
+        rf"|{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w.-]{{15,}}\w"
+        rf"|{_KEY_BLOCK}\s{{0,16}}[A-Za-z\d+/=]{{16,}}+(?:[A-Za-z\d+/=\s]*+(?=-----END|\z))?",
         lambda mention: F.regexp_replace(mention, _SECRET_START, ""),
         _scramble,
         lambda mention, new: F.concat(F.regexp_extract(mention, _SECRET_START, 0), new),
@@ -196,6 +239,7 @@ FORMATTED = [
         _scramble,
         _in_case_of,
     ),
+    Kind("mac", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", F.lower, _scramble, _in_case_of),
     Kind(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ .()-]{0,2}\d){8,14}",
@@ -203,6 +247,7 @@ FORMATTED = [
         _scramble,
         _in_layout_of,
     ),
+    Kind("street_address", _STREET, _house, _invent_house, _at_house, filler="0"),
 ]
 
 FAMILY_NAME = Kind(

@@ -34,9 +34,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per mention: ``doc``, its ``position`` among the text's candidates, ``kind``,
     the ``mention`` as written, and the ``identity`` that it shares with other spellings.
 
-    Emails, secrets, bank accounts, cards, social security numbers, IP addresses and phone numbers
-    are known by their form. A name is a listed given name followed by a capitalised word, or what
-    follows an honorific; its parts are then also found where they stand alone in that text.
+    Emails, secrets, private keys, bank accounts, cards, social security and phone numbers, and IP,
+    hardware and street addresses are known by their form. A name is a listed given name followed by
+    a capitalised word, or what follows an honorific; its parts are then also found where they stand
+    alone in that text.
     """
     candidates, gaps = F.col("candidates"), F.col("gaps")
     given_names = [name for names in GIVEN_NAMES.values() for name in names]
