@@ -21,6 +21,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -89,7 +90,7 @@ class Page:
         self._last_landmark = -1
         for text, _, closing, tag, attributes, bracket in _TOKEN.findall(source):
             if text or bracket:
-                self._add(html.unescape(text or bracket))
+                self._add(_decoded(text or bracket))
             elif closing:
                 self._end(tag.lower())
             elif tag:
@@ -148,6 +149,11 @@ class Page:
                 self._add(None)
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits already exceed Unicode, so more are not read."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=1024)
 def _marks(tag: str, attributes: str, in_article: bool) -> int:
     """What an element's name and attributes say about it."""

@@ -20,6 +20,7 @@ CASES = [
     ("<table><tr><td>a<td>b<tr><td>c</table><span hidden>no</span>tail<a href", "a\nb\nc\ntail"),
     ("<div>" * 20_000 + "deep", "deep"),
     ("<p>word " * 20_000, "\n".join(["word"] * 20_000)),
+    (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
     ("plain text", "plain text"),
     ("<script>never closed", ""),
     ("", ""),
