@@ -35,6 +35,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     bands: int = 25,
     band_size: int = 5,
+    idf_floor: float = 0.5,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``text_digest``, ``cluster_id`` and whether it is ``kept``.
@@ -44,6 +45,10 @@ def near_duplicate_groups(
     links right at 0.8 is missed, and one in two million at 0.85. ``cluster_id`` is the smallest
     ``doc_id`` that links lead to, and that document is the one kept.
 
+    The more near copies a text has, the commoner is all that they share, and under plain IDF a
+    flood of them would hide itself. So no shingle weighs less than ``idf_floor`` of the rarest. By
+    default, an unweighted similarity of 8/9 is thus enough in a group of any size; 0 is plain IDF.
+
     A null text is a group of its own. A text without words, such as the empty one, is grouped only
     with its exact copies. Repeated rows get the same answer, a null id loses to any other, and
     further columns are ignored. ``block_bytes`` bounds a task's memory and changes no result.
@@ -52,7 +57,9 @@ def near_duplicate_groups(
     def sketch(text: WeightedText) -> dict | None:
         return _sketch(text, threshold, bands, band_size)
 
-    sketches = write_step(map_weighted_texts(docs, sketch, _SKETCH, shingle_words, block_bytes))
+    sketches = write_step(
+        map_weighted_texts(docs, sketch, _SKETCH, shingle_words, idf_floor, block_bytes)
+    )
     components = connected_components(_links(sketches, threshold, block_bytes))
     nodes = write_step(docs.select("doc_id", digest(docs["text"]).alias("node")))
     alone = F.when(F.col("node").isNull(), F.col("doc_id"))

@@ -42,13 +42,15 @@ def map_weighted_texts(
     describe: Callable[[WeightedText], dict | None],
     schema: str,
     size: int,
+    idf_floor: float,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that ``describe`` makes of the distinct texts that have a word.
 
     A text of fewer than ``size`` words is one shingle. A shingle in ``n`` distinct texts, among
     ``N`` documents with a text, has the IDF ``1 + ln((1 + N) / (1 + n))``. Exact copies add nothing
-    to ``n``, lest a much-copied text pass for boilerplate.
+    to ``n``, lest a much-copied text pass for boilerplate. The IDF is then scaled linearly, so that
+    0 becomes ``idf_floor`` and that of a shingle in one text becomes 1.
     """
     ship_code(docs.sparkSession)
     texts = docs.select("text").dropna()
@@ -57,7 +59,7 @@ def map_weighted_texts(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = map(describe, _weighted_texts(block, answers, size, documents))
+        rows = map(describe, _weighted_texts(block, answers, size, documents, idf_floor))
         return pa.Table.from_pylist([row for row in rows if row], arrow_schema)
 
     by_block = (
@@ -124,12 +126,14 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _weighted_texts(
-    block: pa.Table, answers: pa.Table, size: int, documents: int
+    block: pa.Table, answers: pa.Table, size: int, documents: int, idf_floor: float
 ) -> Iterator[WeightedText]:
     shingles, occurrences, bounds = _count_shingles(block, size)
     totals = flat_bytes(answers.sort_by("owner")["n"].combine_chunks())[0].view(np.float32)
     texts = totals[_dense_ranks(shingles)]
-    idf = (1 + np.log((1 + documents) / (1 + texts.astype(float)))).astype(np.float32)
+    highest = 1 + math.log((1 + documents) / 2)
+    rarity = (1 + np.log((1 + documents) / (1 + texts.astype(float)))) / highest
+    idf = (idf_floor + (1 - idf_floor) * rarity).astype(np.float32)
     for node, (start, end) in zip(block["node"].to_pylist(), pairwise(bounds)):
         own = slice(start, end)
         yield WeightedText(node, shingles[own], occurrences[own], texts[own], idf[own])

@@ -16,7 +16,7 @@ from shelflake.llm.near_duplicates import (
 from tests.llm.corpus import documents, edited, prose, smallest_in_component
 
 
-def brute_force_groups(rows):
+def brute_force_groups(rows, idf_floor=0.5):
     def shingles(text):
         words = re.findall(r"[^\W_]+", text.casefold())
         return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words))))
@@ -25,6 +25,8 @@ def brute_force_groups(rows):
     bags = {text: shingles(text) for _, text in texts}
     holders = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + n)) for shingle, n in holders.items()}
+    highest = 1 + math.log((1 + len(texts)) / 2)
+    idf = {shingle: idf_floor * highest + (1 - idf_floor) * plain for shingle, plain in idf.items()}
     weight = {text: sum(n * idf[s] for s, n in bag.items()) for text, bag in bags.items()}
 
     def similar(a, b):
@@ -44,8 +46,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     assert agree.mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
 
+@pytest.mark.parametrize("idf_floor", [0, 0.5])
 @pytest.mark.parametrize("block_bytes", [4 << 20, 20_000])
-def test_groups_equal_brute_force(spark, block_bytes):
+def test_groups_equal_brute_force(spark, block_bytes, idf_floor):
     texts = [edited(prose(n // 4, 200), n, n % 4 * (n // 4 % 3 + 1)) for n in range(80)]
     texts += [edited(prose(100, 300), n, n % 5) for n in range(60)]
     chain = [prose(101, 200)]
@@ -55,13 +58,22 @@ def test_groups_equal_brute_force(spark, block_bytes):
     texts += [*chain, long, edited(long, 0, 50), "again " * 400, "again " * 380, "again " * 100]
     texts += [None, None, "", "", "?!", "!?", "Two words", "two, WORDS!", "two other words"]
     rows = list(enumerate(texts))[::-1]
-    found = near_duplicate_groups(documents(spark, rows), block_bytes=block_bytes).collect()
-    expected = brute_force_groups(rows)
+    docs = documents(spark, rows)
+    found = near_duplicate_groups(docs, idf_floor=idf_floor, block_bytes=block_bytes).collect()
+    expected = brute_force_groups(rows, idf_floor)
     assert {row.doc_id: row.cluster_id for row in found} == expected
     assert {row.doc_id for row in found if row.kept} == set(expected.values())
     assert 40 < len(set(expected.values())) < 120
 
 
+def test_near_copies_that_are_a_third_of_the_corpus_form_one_group(spark):
+    original = prose(0, 200)
+    flood = [original, *[edited(original, n, 2) for n in range(299)]]
+    rows = list(enumerate([*flood, *[prose(n, 50) for n in range(1, 601)]]))
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert {row.doc_id for row in found if row.kept} == {0, *range(300, 900)}
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b = prose(1, 200), prose(2, 200)
     rows = [(5, a), (5, a), (None, a), (7, edited(a, 0, 1)), (None, b), (8, None), (9, None)]
