@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +30,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, groups, keys)
 
 
-def as_of_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Give each row a struct ``match``: the latest mark of its key at or before its time.
+def as_of_join(
+    timeline: DataFrame, is_mark: Column, keys: Sequence[str], time: str, details: Sequence[str]
+) -> DataFrame:
+    """Give each row that is no mark a struct ``match``: its key's latest mark up to its time.
 
-    ``match`` holds the mark's columns other than the keys. Among simultaneous marks the smallest
-    wins, column by column, nulls last. Null keys and times never match.
+    ``match`` holds the mark's time and ``details``. Among simultaneous marks the smallest wins,
+    detail by detail, nulls last. Null keys and times never match.
 
-    Both sides are sorted into one timeline, so no row is ever paired with more than one mark.
+    Both sides come as one table, so it is read once, and no row is paired with more than one mark.
     """
-    details = [name for name in marks.columns if name not in (*keys, time)]
-    usable = marks.dropna(subset=[*keys, time])
-    timeline = rows.unionByName(
-        usable.select(*keys, time, F.struct(time, *details).alias("_mark")),
-        allowMissingColumns=True,
-    )
+    complete = reduce(and_, [F.col(name).isNotNull() for name in (*keys, time)])
     mark = F.col("_mark")
+    marked = timeline.withColumn("_mark", F.when(is_mark, F.struct(time, *details)))
     order = [F.asc_nulls_first(time), mark.isNull(), *[mark[n].desc_nulls_first() for n in details]]
-    matched = look_back(timeline, keys, order, match=LastBefore(mark))
-    return matched.where(mark.isNull()).drop("_mark")
+    usable = marked.where(complete | ~is_mark.eqNullSafe(True))
+    return look_back(usable, keys, order, match=LastBefore(mark)).where(mark.isNull()).drop("_mark")

@@ -11,7 +11,7 @@ from shelflake.operators.events import lines_of_type
 from shelflake.operators.joins import as_of_join
 from shelflake.operators.ordered import LastBefore, crowded_keys, look_back
 from shelflake.operators.profiling import HALF_CENT
-from shelflake.schemas import PRICE_UPDATE
+from shelflake.schemas import PRICE_UPDATE, PURCHASE
 
 SHELF = ("store_id", "isbn")
 
@@ -37,19 +37,20 @@ def price_intervals(updates: DataFrame) -> DataFrame:
     return periods.select(*SHELF, "valid_from", "valid_to", "price", "previous_price")
 
 
-def sales_at_posted_price(sales: DataFrame, updates: DataFrame, books: DataFrame) -> DataFrame:
+def sales_at_posted_price(bronze: DataFrame, books: DataFrame) -> DataFrame:
     """Each sale line beside the price in force: the store's latest update, else the catalog's."""
-    lines = sales.where(F.col("isbn").isNotNull()).select(
-        "store_id", "event_ts", "isbn", "quantity", "unit_price"
-    )
-    updated, listed = F.col("match.price"), F.col("price")
+    columns = ["store_id", "event_ts", "isbn", "quantity", "unit_price"]
+    is_update = F.col("event_type") == PRICE_UPDATE
+    usable = F.col("isbn").isNotNull() & (~is_update | F.col("unit_price").isNotNull())
+    lines = lines_of_type(bronze, PURCHASE, PRICE_UPDATE).select("event_type", *columns)
+    updated, listed = F.col("match.unit_price"), F.col("price")
     posted = F.coalesce(updated, listed)
     source = F.when(updated.isNotNull(), "update").when(listed.isNotNull(), "catalog")
     return (
-        as_of_join(lines, updates, SHELF, "event_ts")
+        as_of_join(lines.where(usable), is_update, SHELF, "event_ts", ["unit_price"])
         .join(books.select("isbn", "price"), "isbn", "left")
         .select(
-            *lines.columns,
+            *columns,
             posted.alias("posted_price"),
             source.otherwise("none").alias("price_source"),
             (F.abs(F.col("unit_price") - posted) > HALF_CENT).alias("differs"),

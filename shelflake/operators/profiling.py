@@ -43,9 +43,9 @@ def row_count(table: DataFrame, day: date) -> DataFrame:
 
 
 def events_by_type(bronze: DataFrame, day: date) -> DataFrame:
-    """One day's events per kind, each beside the day's total."""
+    """One day's events per kind, each beside the day's total, added up from those few rows."""
     kinds = day_scan(bronze, day).groupBy("event_type").agg(F.count("*").alias("event_count"))
-    return kinds.withColumn("day_count", row_count(bronze, day).scalar())
+    return kinds.withColumn("day_count", F.sum("event_count").over(Window.partitionBy()))
 
 
 def avg_unit_price(lines: DataFrame, day: date) -> DataFrame:

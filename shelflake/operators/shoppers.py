@@ -13,7 +13,7 @@ from shelflake.functions.dates import event_date, minute_of_day, minutes, week_s
 from shelflake.operators.events import events_of_type, lines_of_type
 from shelflake.operators.joins import as_of_join
 from shelflake.operators.ordered import LastBefore, look_back
-from shelflake.schemas import ADD_TO_CART, CUSTOMER_KINDS, PURCHASE
+from shelflake.schemas import ADD_TO_CART, CUSTOMER_KINDS, PURCHASE, RETURN
 
 CART_MINUTES = 60
 VISIT_GAP_MINUTES = 30
@@ -22,11 +22,13 @@ _OWNED = ("customer_id", "isbn")
 _VISITOR = ("customer_id", "store_id")
 
 
-def match_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
+def match_returns(bronze: DataFrame) -> DataFrame:
     """Trace each returned line to the customer's latest earlier purchase of the book, if any."""
-    sold = sales.select(*_OWNED, "event_ts", "store_id", "unit_price")
-    returned = returns.select("store_id", *_OWNED, "quantity", "event_ts")
-    return as_of_join(returned, sold, _OWNED, "event_ts").select(
+    details = ["store_id", "unit_price"]
+    lines = lines_of_type(bronze, PURCHASE, RETURN).select(
+        "event_type", *_OWNED, "event_ts", "quantity", *details
+    )
+    return as_of_join(lines, F.col("event_type") == PURCHASE, _OWNED, "event_ts", details).select(
         "store_id",
         *_OWNED,
         "quantity",

@@ -35,8 +35,7 @@ FROM (
 def sales_at_posted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line checked against the price in force in its store at that moment."""
     tables = Tables(spark, data_dir)
-    updates = prices.price_updates(tables.bronze)
-    return prices.sales_at_posted_price(tables.sales, updates, tables.books)
+    return prices.sales_at_posted_price(tables.bronze, tables.books)
 
 
 SALES_AT_POSTED_PRICE_SQL = f"""
@@ -58,8 +57,7 @@ FROM priced LEFT JOIN books USING (isbn)
 
 def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each returned line traced to the same customer's latest earlier purchase of that book."""
-    tables = Tables(spark, data_dir)
-    return shoppers.match_returns(tables.returns, tables.sales)
+    return shoppers.match_returns(Tables(spark, data_dir).bronze)
 
 
 RETURNS_MATCHED_TO_SALES_SQL = f"""

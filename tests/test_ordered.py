@@ -67,10 +67,10 @@ def test_copies_from_a_single_input_partition_are_sorted_by_many_tasks(spark):
 def test_as_of_join_takes_the_latest_mark_and_the_smallest_among_ties(spark, crowded_rows):
     marks = [("k", 5, 9), ("k", 5, 7), ("k", 5, None), ("k", 8, None), ("k", None, 1), (None, 1, 1)]
     rows = [("k", 4), ("k", 5), ("k", 7), ("k", 7), ("k", 9), ("k", None), (None, 9), ("x", 9)]
+    both = [*[(*mark, 1) for mark in marks], *[(*row, 0, None) for row in rows]]
+    timeline = table(spark, both, "key", "t", "v", "side")
     with session_settings(spark, {ordered.CROWDED_ROWS_SETTING: crowded_rows}):
-        joined = as_of_join(
-            table(spark, rows, "key", "t"), table(spark, marks, "key", "t", "v"), ["key"], "t"
-        )
+        joined = as_of_join(timeline, F.col("side") == 1, ["key"], "t", ["v"])
     matches = {("k", 5): (5, 7), ("k", 7): (5, 7), ("k", 9): (8, None)}
     expected = [(*row, *matches.get(row, (None, None))) for row in rows]
     assert_same(joined.select("key", "t", F.col("match.t").alias("since"), "match.v"), expected)

@@ -81,7 +81,17 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_dir, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_trend", "sales_cube", "book_return_rates", "lake_rows_by_date", "unsold_books"]
+    "name",
+    [
+        "sales_trend",
+        "sales_cube",
+        "book_return_rates",
+        "lake_rows_by_date",
+        "unsold_books",
+        "bronze_day_profile",
+        "sales_at_posted_price",
+        "returns_matched_to_sales",
+    ],
 )
 def test_the_events_are_scanned_once_and_inside_the_jvm(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
