@@ -188,6 +188,10 @@ class LakeJobs:
         audit = replication.audit_lake(self._spark, self._lake, Lake.open(self._spark, target))
         return audit.orderBy("status", "dataset", "row_date")
 
+    def repair_replica(self, target: str) -> DataFrame:
+        """Sync a second lake, copy again the dates whose content differs, and show those dates."""
+        return replication.repair_lake(self._spark, self._lake, Lake.open(self._spark, target))
+
     def migrate(self, target: str, format: str, topic: str | None = None) -> None:
         """Copy the lake into a new one in another format, which can take over the ingest."""
         migration.migrate_lake(self._spark, self._lake, Lake.at(target, format=format), topic)
@@ -222,6 +226,10 @@ class LakeJobs:
         """Erase the ids of customers last seen before the cutoff, and show the rows changed."""
         return erasure.erase_inactive_customers(self._spark, self._lake, cutoff)
 
+    def count_events(self, day: date) -> DataFrame:
+        """Count the events that Bronze holds for a day, without reading a column."""
+        return profiling.row_count(self._bronze(), day)
+
     def inspect_silver(self, day: date | None = None) -> DataFrame:
         """Show the lines, books, mean price, freshness and files of the stored Silver dates."""
         return self._per_silver_table(profiling.silver_profile, day)

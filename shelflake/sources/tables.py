@@ -108,6 +108,14 @@ def landed_files(spark: SparkSession, path: str) -> DataFrame:
     return _list_files(spark, [path])
 
 
+def partition_files(spark: SparkSession, path: str, days: Collection[date | None]) -> DataFrame:
+    """The files of some dates of a table that batch jobs write. No other folder is listed."""
+    folders = [partition_folder(path, "business_date", day) for day in days]
+    if present := [folder for folder in folders if files.exists(spark, folder)]:
+        return _list_files(spark, present, basePath=path)
+    return empty_table(spark, StructType.fromDDL(_FILE_LISTING))
+
+
 def table_files(spark: SparkSession, path: str, landed: DataFrame | None = None) -> DataFrame:
     """The files that a :func:`table_scan` reads."""
     folders, base = settled.current_folders(spark, path), settled.rows_folder(path)

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from shelflake import schemas
+from shelflake.jobs import LakeJobs
 from shelflake.operators.events import silver_sales
 from shelflake.plans.backfill import backfill_silver
 from shelflake.plans.compaction import compact_table
-from shelflake.plans.replication import TableSync, replicate_extract, replicate_table
+from shelflake.plans.replication import TableSync, repair_lake, replicate_extract, replicate_table
 from shelflake.queries.inspection import rows_per_file
 from shelflake.sources import files, tables
 from shelflake.sources.extracts import csv_export, csv_scan
+from shelflake.sources.lake import Lake
 from shelflake.sources.tables import append_rows, table_scan
 from shelflake.streaming.medallion import stream_sales
 from shelflake.streaming.sinks import DRAIN, await_all
@@ -100,6 +102,11 @@ def test_file_counts_add_up_to_the_rows_of_each_date(spark, awkward_dir):
         assert 1 <= row.min_file_rows <= row.total_rows / row.file_count <= row.max_file_rows
 
 
+def test_a_days_events_are_counted(spark, tmp_path):
+    store(Path(Lake.at(str(tmp_path)).bronze), sale(DAY), sale(DAY), sale(FIRST), sale(None))
+    assert_same(LakeJobs(spark, str(tmp_path)).count_events(DAY), [(2,)])
+
+
 @pytest.fixture
 def sync(spark, tmp_path):
     return lambda: replicate_table(spark, f"{tmp_path}/src", f"{tmp_path}/dst", schemas.BRONZE)
@@ -132,6 +139,25 @@ def test_a_sync_repairs_an_interrupted_one_and_follows_rewrites(spark, tmp_path,
         replicate_table(spark, f"{tmp_path}/mistyped", f"{tmp_path}/dst", schemas.BRONZE)
 
 
+def test_a_repair_copies_only_what_is_damaged_even_if_the_counts_agree(spark, tmp_path):
+    lake, replica = Lake.at(f"{tmp_path}/src"), Lake.at(f"{tmp_path}/dst")
+    events = store(Path(lake.bronze), sale(FIRST), sale(DAY), sale(None))
+    books = frame(spark, [book("A")], schemas.BOOKS)
+    csv_export(books, f"{lake.extracts}/books.csv")
+    LakeJobs(spark, lake.root).replicate(replica.root)
+    garbled = frame(spark, [sale(DAY, "garbled"), sale(None, "garbled")])
+    tables.replace_partitions(garbled, replica.bronze, "business_date")
+    csv_export(frame(spark, [book("garbled")], schemas.BOOKS), f"{replica.extracts}/books.csv")
+    before = data_files(replica.bronze)
+
+    repaired = repair_lake(spark, lake, replica).select("dataset", "status")
+    assert_same(repaired, [(name, "content_differs") for name in ("bronze", "bronze", "books")])
+    [untouched] = before & data_files(replica.bronze)
+    assert untouched.parts[0] == f"business_date={FIRST}"
+    assert_holds(spark, replica.bronze, events)
+    assert_same(csv_scan(spark, f"{replica.extracts}/books.csv", schemas.BOOKS), books)
+
+
 def test_a_table_that_is_no_replica_is_not_synced_over(spark, tmp_path, sync):
     store(tmp_path / "src", sale(FIRST))
     events = store(tmp_path / "dst", sale(DAY))
