@@ -56,16 +56,19 @@ def sizes(spark: SparkSession, path: str) -> Iterator[int]:
         yield entries.next().getLen()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """What a job noted at ``path``; nothing if it never did, or broke off while writing."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
+    except json.JSONDecodeError:
         return {}
-    with closing(file_system.open(location)) as stream:
-        try:
-            return json.loads(stream.readAllBytes())
-        except json.JSONDecodeError:
-            return {}
 
 
 def write_note(spark: SparkSession, path: str, note: dict | None = None) -> None:

@@ -57,6 +57,13 @@ def event_source(
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 
+def kafka_scan(spark: SparkSession, topic: str, offsets: str | None = None) -> DataFrame:
+    """The messages now on a Kafka topic: all, or from the connector's JSON ``offsets`` on."""
+    options = kafka_options(topic) | ({"startingOffsets": offsets} if offsets else {})
+    del options["maxOffsetsPerTrigger"]
+    return from_kafka_records(spark.read.load(format="kafka", **options))
+
+
 def publish_messages(messages: DataFrame, topic: str) -> None:
     """Add messages, without keys, to the topic. On Kafka a retried task may resend some."""
     if not is_kafka(topic):

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflake import schemas
 from shelflake.operators.events import events_of_type
 from shelflake.operators.profiling import silver_line_count
+from shelflake.session import materialize
+from shelflake.sources import files
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_scan
-from shelflake.sources.topic import is_kafka
+from shelflake.sources.topic import is_kafka, kafka_scan
 
 
 def stream_lag(
@@ -53,8 +55,12 @@ def stream_lag(
     if is_kafka(topic):
         ingest = (streams or {}).get("bronze")
         progress = ingest.lastProgress if ingest else None
-        backlog = kafka_backlog(json.loads(progress.json)) if progress else None
-        messages = F.col("committed_rows") + F.lit(backlog).cast("long")
+        if progress:
+            backlog = F.lit(kafka_backlog(json.loads(progress.json)))
+        else:
+            offsets = committed_offsets(spark, f"{lake.checkpoints}/bronze")
+            backlog = kafka_scan(spark, topic, offsets).agg(F.count("*")).scalar()
+        messages = F.col("committed_rows") + backlog
     else:
         messages = table_scan(spark, topic, schemas.MESSAGE).agg(F.count("*")).scalar()
 
@@ -66,7 +72,16 @@ def stream_lag(
         status("sales", recent(sales), lines_due(schemas.PURCHASE)),
         status("returns", recent(returns), lines_due(schemas.RETURN)),
     ]
-    return reduce(DataFrame.unionByName, rows)
+    # Counted now: in a plan with several reports, Spark would reuse one scan of a folder for all.
+    return materialize(reduce(DataFrame.unionByName, rows))
+
+
+def committed_offsets(spark: SparkSession, checkpoint: str) -> str | None:
+    """Where a stream's one source stood after the last finished batch; none before the first."""
+    finished = filter(str.isdigit, files.children(spark, f"{checkpoint}/commits"))
+    if (batch := max(finished, key=int, default=None)) is None:
+        return None
+    return files.read_bytes(spark, f"{checkpoint}/offsets/{batch}").decode().splitlines()[-1]
 
 
 def kafka_backlog(progress: Mapping) -> int:

@@ -1,6 +1,7 @@
 """Topic to Bronze to Silver to Gold, across restarts."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,6 @@ from shelflake.operators.events import enrich_events, parse_events, silver_retur
 from shelflake.operators.stores import store_day_totals
 from shelflake.plans import chain
 from shelflake.plans.chain import run_chain
-from shelflake.queries.streams import stream_lag_report
 from shelflake.sources.lake import Lake
 from shelflake.sources.tables import table_scan
 from shelflake.sources.topic import event_source
@@ -94,13 +94,15 @@ def test_running_streams_pick_up_late_events_and_report_their_lag(spark, tmp_pat
     assert_same(stream_lag(spark, str(topic), lake, since=DAY).select(*figures), expected)
 
 
-def test_the_lag_report_shows_silver_catching_up(spark, awkward_dir):
-    report = {(r.moment, r.stream): r for r in stream_lag_report(spark, awkward_dir).collect()}
-    for name in ("sales", "returns"):
-        before, after = report["bronze_running", name], report["all_running", name]
-        assert before.rows_behind == after.committed_rows > 0
-        assert before.committed_rows == after.rows_behind == 0
-    assert report["all_running", "bronze"].committed_rows == len(awkward_messages())
+def test_another_process_counts_a_kafka_backlog_from_the_last_finished_batch(spark, tmp_path):
+    lake, address = Lake.at(str(tmp_path)), "kafka://broker.example:9092/events"
+    for _ in range(2):
+        await_all([medallion.start_bronze(spark, send(tmp_path / "topic", event()), lake, DRAIN)])
+    forget(f"{lake.checkpoints}/bronze/commits", 1)
+    with mock.patch("shelflake.streaming.lag.kafka_scan", return_value=spark.range(5)) as scan:
+        [bronze] = stream_lag(spark, address, lake).where("stream = 'bronze'").collect()
+    scan.assert_called_once_with(spark, address, '{"logOffset":0}')
+    assert bronze.rows_behind == 5
 
 
 def test_kafka_backlog_adds_up_the_partitions():
