@@ -189,6 +189,10 @@ def _at_house(address: Column, house: Column) -> Column:
     return F.replace(F.regexp_replace(address, F.lit(r"\d+"), number), _street_name(address), name)
 
 
+# No entity begins with a small word that another word follows, but for Spanish streets. Most of a
+# text is such words, and ruling them out first spares trying every pattern on them.
+PLAIN_WORD = r"(?!calle|avenida|paseo|plaza)\p{Ll}++ \p{L}"
+
 # Kinds that their form gives away. Where two patterns fit, the earlier wins.
 FORMATTED = [
     Kind(

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.entities import FAMILY_NAME, FORMATTED, Kind
+from shelflake.llm.entities import FAMILY_NAME, FORMATTED, PLAIN_WORD, Kind
 from shelflake.llm.names import GIVEN_NAMES, HONORIFICS
 from shelflake.llm.steps import document_key, write_step
 
@@ -22,7 +22,8 @@ GIVEN_NAME = "given_name"
 _KINDS = [*FORMATTED, FAMILY_NAME]
 # Scripts without case often lack spaces too, so their letters may touch an entity.
 _IN_WORD = r"[\p{LC}\d]"
-_CANDIDATE = f"(?<!{_IN_WORD})(?:{'|'.join(kind.pattern for kind in _KINDS)})(?!{_IN_WORD})"
+_ANY_KIND = "|".join(kind.pattern for kind in _KINDS)
+_CANDIDATE = f"(?<!{_IN_WORD})(?!{PLAIN_WORD})(?:{_ANY_KIND})(?!{_IN_WORD})"
 _WITHIN_NAME = r"^ (?:\p{Lu}\. |v[ao]n |de |da |di )?\z"
 _AFTER_HONORIFIC = r"^\.? \z"
 _ENTITY = ["kind", "identity"]
