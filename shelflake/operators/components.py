@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import lookup_join
-from shelflake.session import materialize
+from shelflake.session import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,21 +13,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node merges into whichever of itself and its neighbours has the lowest hash,
     with a new hash per pass. That shrinks the graph by a constant factor, so even a long chain
     takes logarithmically many passes. The merges are then traced back from the last to the first.
+    Only the labels stay in the shared folder.
     """
-    merges = []
-    edges = materialize(edges)
-    while True:
-        merges.append(materialize(_merge_targets(edges, salt=len(merges))))
-        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-        remaining = contracted.where(F.col("a") != F.col("b"))
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = materialize(remaining.select(*ends).distinct())
-        if edges.isEmpty():
-            break
-    labels = merges.pop()
-    while merges:
-        labels = _relabel(merges.pop(), "component", labels)
-    return labels
+    with scratch_folder(edges.sparkSession) as scratch:
+        merges = []
+        edges = materialize(edges, within=scratch)
+        while True:
+            merges.append(materialize(_merge_targets(edges, salt=len(merges)), within=scratch))
+            contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+            remaining = contracted.where(F.col("a") != F.col("b"))
+            ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+            edges = materialize(remaining.select(*ends).distinct(), within=scratch)
+            if edges.isEmpty():
+                break
+        labels = merges.pop()
+        while merges:
+            labels = _relabel(merges.pop(), "component", labels)
+        return materialize(labels)
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:

@@ -12,7 +12,7 @@ from shelflake.operators.components import connected_components
 from shelflake.operators.events import events_of_type
 from shelflake.operators.joins import lookup_join, with_group_totals
 from shelflake.schemas import PURCHASE
-from shelflake.session import materialize
+from shelflake.session import materialize, scratch_folder
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -129,12 +129,14 @@ def centrality(
 
     floor = 1 / count
     scores = books.where(F.col("link_weight") > 0).withColumn("score", F.lit(floor))
-    for iteration in range(1, iterations + 1):
-        floor = (1 - damping + damping * floor * unlinked) / count
-        received = _spread(scores, links, bulk).groupBy("item", "link_weight")
-        scores = received.agg((floor + damping * F.sum("amount")).alias("score"))
-        if bulk is not None or iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+    with scratch_folder(baskets.sparkSession) as scratch:
+        for done in range(iterations):
+            if done and (bulk is not None or done % _ITERATIONS_PER_PLAN == 0):
+                scores = materialize(scores, within=scratch)
+            floor = (1 - damping + damping * floor * unlinked) / count
+            received = _spread(scores, links, bulk).groupBy("item", "link_weight")
+            scores = received.agg((floor + damping * F.sum("amount")).alias("score"))
+        scores = materialize(scores)
 
     return (
         books.join(scores, "item", "left")

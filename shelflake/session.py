@@ -4,13 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.sources import files
+
 SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -48,13 +50,21 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelflake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, for tables that nothing reads after the block."""
+    return files.temporary_folder(spark, f"{shared_folder(spark)}/shelflake")
+
+
+def materialize(
+    rows: DataFrame, compression: str | None = None, within: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
-    The table outlives any executor, ends the lineage, and tells the optimizer its true size.
+    The table outlives any executor, ends the lineage, and tells the optimizer its true size. One
+    that is written ``within`` a :func:`scratch_folder` goes with that folder.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    path = f"{within}/step-{uuid.uuid4().hex}" if within else work_folder(spark, "step")
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 

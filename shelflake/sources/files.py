@@ -89,6 +89,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new subfolder of ``parent``, which is removed when the block ends or fails."""
+    own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        yield own_folder
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def safety_copy(rows: DataFrame, folder: str, label: str) -> Iterator[DataFrame]:
     """Hold ``rows`` in a new subfolder while the block replaces the files that they came from.

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -42,6 +43,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def new_tables(spark):
+    """Lists what has been added to the shared folder since the test began, and is still there."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"), "shelflake")
+    before = set(folder.glob("*/"))
+    return lambda: sorted(set(folder.glob("*/")) - before)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""

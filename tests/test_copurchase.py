@@ -75,12 +75,13 @@ def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):
     assert_same(sightings, [("1", "2"), ("1", "2"), ("2", "new")])
 
 
-def test_long_chains_and_stars_are_single_components(spark):
+def test_long_chains_and_stars_are_single_components(spark, new_tables):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     star = spark.range(1001, 1200).select(F.lit(1000).cast("long").alias("a"), "id")
     labels = connected_components(chain.union(star))
     found = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same(found.drop("component"), [(0, 300, 301), (1000, 1199, 200)])
+    assert len(new_tables()) == 1
 
 
 def test_a_bulk_order_sent_twice_is_not_expanded_where_that_is_too_rare(spark):

@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from shelflake.session import materialize, shared_folder, under_settings
+from shelflake.session import materialize, scratch_folder, shared_folder, under_settings
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -12,6 +12,20 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_folder_takes_only_its_own_tables_with_it(spark, new_tables):
+    with scratch_folder(spark) as scratch:
+        result = materialize(materialize(spark.range(3), within=scratch))
+        assert len(new_tables()) == 2
+    assert len(new_tables()) == 1 and result.count() == 3
+
+
+def test_a_failed_job_leaves_no_scratch_tables(spark, new_tables):
+    with pytest.raises(InterruptedError), scratch_folder(spark) as scratch:
+        materialize(spark.range(3), within=scratch)
+        raise InterruptedError
+    assert new_tables() == []
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
