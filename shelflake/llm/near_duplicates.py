@@ -18,6 +18,7 @@ from shelflake.llm.steps import digest, write_step
 from shelflake.llm.tiles import TILE, deal_into_tiles, sides, spanning_links
 from shelflake.operators.components import connected_components
 from shelflake.operators.joins import lookup_join, with_group_totals
+from shelflake.session import scratch_folder
 
 _SKETCH = (
     "node binary, weight double, shared double, bytes long, buckets array<long>, "
@@ -57,10 +58,10 @@ def near_duplicate_groups(
     def sketch(text: WeightedText) -> dict | None:
         return _sketch(text, threshold, bands, band_size)
 
-    sketches = write_step(
-        map_weighted_texts(docs, sketch, _SKETCH, shingle_words, idf_floor, block_bytes)
-    )
-    components = connected_components(_links(sketches, threshold, block_bytes))
+    sketches = map_weighted_texts(docs, sketch, _SKETCH, shingle_words, idf_floor, block_bytes)
+    with scratch_folder(docs.sparkSession) as scratch:
+        sketches = write_step(sketches, within=scratch)
+        components = connected_components(_links(sketches, threshold, block_bytes, scratch))
     nodes = write_step(docs.select("doc_id", digest(docs["text"]).alias("node")))
     alone = F.when(F.col("node").isNull(), F.col("doc_id"))
     group = F.struct(F.coalesce("component", "node"), alone).alias("group")
@@ -146,7 +147,7 @@ def _sketch(text: WeightedText, threshold: float, bands: int, band_size: int) ->
     }
 
 
-def _links(sketches: DataFrame, threshold: float, chunk_bytes: int) -> DataFrame:
+def _links(sketches: DataFrame, threshold: float, chunk_bytes: int, scratch: str) -> DataFrame:
     """Links ``(a, b)`` that connect every two similar texts that share a bucket.
 
     Each bucket's members are first compared with its leader, the text with least of its own. Those
@@ -165,17 +166,18 @@ def _links(sketches: DataFrame, threshold: float, chunk_bytes: int) -> DataFrame
     members = write_step(
         in_buckets.where(F.col("size") > 1)
         .select(F.col("roster").alias("bucket"), "size", "leader", "node", "bytes")
-        .distinct()
+        .distinct(),
+        within=scratch,
     )
     followers = members.select(F.col("leader").alias("bucket"), "node", "bytes").distinct()
     stars = deal_into_tiles(followers, share, settled=F.col("node") != F.col("bucket"))
-    to_leaders = write_step(_verify(stars, sketches, threshold))
+    to_leaders = write_step(_verify(stars, sketches, threshold), within=scratch)
     matched = to_leaders.selectExpr("a AS node", "b AS leader", "true AS matched")
     rest = members.where(F.col("size") > 2).join(matched, ["node", "leader"], "left")
     settled = F.col("matched").isNotNull() | (F.col("node") == F.col("leader"))
     rest = rest.select("bucket", "node", "bytes", settled.alias("settled"))
     others = _verify(deal_into_tiles(rest, share, F.col("settled")), sketches, threshold)
-    return to_leaders.unionByName(write_step(others.distinct()))
+    return to_leaders.unionByName(write_step(others.distinct(), within=scratch))
 
 
 def _verify(tiles: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:

@@ -16,7 +16,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def write_step(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def write_step(
+    rows: DataFrame, compression: str | None = None, within: str | None = None
+) -> DataFrame:
     """Continue from ``rows`` as a table in the shared folder, and free the shuffles behind it.
 
     A job of many steps then needs the disk of its largest step, not that of all of them. The
@@ -26,7 +28,7 @@ def write_step(rows: DataFrame, compression: str | None = None) -> DataFrame:
     earlier = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, compression)
+        return materialize(rows, compression, within)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
 

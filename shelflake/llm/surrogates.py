@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelflake.llm.entities import FAMILY_NAME, FORMATTED, PLAIN_WORD, Kind
 from shelflake.llm.names import GIVEN_NAMES, HONORIFICS
 from shelflake.llm.steps import document_key, write_step
+from shelflake.session import scratch_folder
 
 GIVEN_NAME = "given_name"
 
@@ -78,7 +79,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str, within: str | None = None) -> DataFrame:
     """Give each distinct ``(kind, identity)`` a ``surrogate`` of its own.
 
     Given names trade places within their script and gender. Any other entity draws a surrogate from
@@ -87,8 +88,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     A large corpus can use up a short format, such as that of ``a@b.org``, so a surrogate grows
     after every few failed draws. Only a used-up format of fixed length is an error.
+
+    The mapping is stored in the shared folder, or ``within`` the given scratch folder.
     """
-    entities = write_step(entities.select(*_ENTITY).distinct())
+    entities = write_step(entities.select(*_ENTITY).distinct(), within=within)
     is_given, identity = F.col("kind") == GIVEN_NAME, F.col("identity")
     assigned = [entities.where(is_given).withColumn("surrogate", _other_given_name(key)[identity])]
     waiting = entities.where(~is_given)
@@ -97,9 +100,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for attempt in range(_MAX_ATTEMPTS):
         seed = _hmac(key, F.concat_ws(":", F.lit(attempt), *_ENTITY))
         draw = {"seed": seed, "growth": F.lit(attempt // _ATTEMPTS_PER_LENGTH)}
-        drawn = write_step(waiting.withColumns(draw).select(*_ENTITY, invented.alias("surrogate")))
+        drawn = waiting.withColumns(draw).select(*_ENTITY, invented.alias("surrogate"))
+        drawn = write_step(drawn, within=within)
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti").groupBy("kind", "surrogate")
-        winners = write_step(free.agg(F.min(identity).alias("identity")))
+        winners = write_step(free.agg(F.min(identity).alias("identity")), within=within)
         assigned.append(winners)
         if winners.count() == drawn.count():
             return reduce(DataFrame.unionByName, assigned)
@@ -114,17 +118,19 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     ``count_as`` names a column, new or replaced, for the number of mentions. Null and empty texts,
     and those without personal data, come back unchanged. Repeated rows are rewritten alike, and
     ids may be null. The same ``key`` gives the same surrogates, except after a collision. Keep it
-    secret, and with it the query plans and the shared folder, which holds the mapping.
+    secret, and with it the query plans. The mentions and their mapping to surrogates lie in the
+    shared folder only during this call.
     """
-    mentions = write_step(find_personal_data(docs))
     mention, surrogate = F.col("mention"), F.col("surrogate")
     written = _by_kind(lambda kind: kind.render(mention, surrogate), surrogate)
-    edits = (
-        mentions.join(assign_surrogates(mentions, key), _ENTITY)
-        .select("doc", F.struct("position", written.alias("text")).alias("edit"))
-        .groupBy("doc")
-        .agg(F.collect_set("edit").alias("edits"))
-    )
+    with scratch_folder(docs.sparkSession) as scratch:
+        mentions = write_step(find_personal_data(docs), within=scratch)
+        edits = write_step(
+            mentions.join(assign_surrogates(mentions, key, scratch), _ENTITY)
+            .select("doc", F.struct("position", written.alias("text")).alias("edit"))
+            .groupBy("doc")
+            .agg(F.collect_set("edit").alias("edits"))
+        )
     text, edited = F.col("row.text"), F.col("edits").isNotNull()
     untouched = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("candidates") - 1), "edits.position"),
@@ -141,7 +147,7 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     # The edits grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
     return (
         docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-        .join(write_step(edits).hint("shuffle_hash"), "doc", "left")
+        .join(edits.hint("shuffle_hash"), "doc", "left")
         .withColumn("candidates", F.when(edited, _candidates(text)))
         .select(row.alias("row"))
         .select("row.*")

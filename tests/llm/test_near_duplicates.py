@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shelflake.llm.near_duplicates import (
@@ -74,13 +75,15 @@ def test_near_copies_that_are_a_third_of_the_corpus_form_one_group(spark):
     assert {row.doc_id for row in found if row.kept} == {0, *range(300, 900)}
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, new_tables):
     a, b = prose(1, 200), prose(2, 200)
     rows = [(5, a), (5, a), (None, a), (7, edited(a, 0, 1)), (None, b), (8, None), (9, None)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[0], *rows[4:]])
+    stored = sorted(pq.read_table(folder).column_names for folder in new_tables())
+    assert stored == [["doc_id", "node"], ["node", "component"]]
 
 
 def test_no_documents_give_no_groups(spark):
