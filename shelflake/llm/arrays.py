@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,6 +15,13 @@ GOLDEN, _FIRST, _SECOND = np.array(
 )
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as a worker outlives its task and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each 64-bit value; different values stay different."""
     mixed = values * _FIRST

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.arrays import portions
+from shelflake.llm.arrays import portions, release_memory
 from shelflake.llm.bm25 import Bm25Index
 from shelflake.llm.steps import document_key, ship_code, utf8, write_step
 from shelflake.llm.words import PORTION_BYTES, ngram_hashes, word_hashes
@@ -144,6 +144,7 @@ class _ItemIndex:
                 columns = [batch["doc"].take(list(rows)), pa.array(ids, pa.int64())]
                 columns += [pa.array(values, pa.float64()) for values in measures]
                 yield pa.record_batch(columns, ["doc", "item_id", *_MEASURES])
+        release_memory()
 
     def _leaks(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         stride = self._search.stride

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.arrays import binary_column, portions
+from shelflake.llm.arrays import binary_column, portions, release_memory
 from shelflake.llm.steps import ship_code, utf8
 from shelflake.llm.words import PORTION_BYTES, character_class, code_points
 
@@ -112,7 +112,9 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
         parts = portions(texts, PORTION_BYTES)
-        return pa.concat_arrays([shared.value.predict(texts[part]) for part in parts])
+        guesses = pa.concat_arrays([shared.value.predict(texts[part]) for part in parts])
+        release_memory()
+        return guesses
 
     return language(_worded(docs["text"]))
 
@@ -160,6 +162,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 total[-1] += has_letter.sum()
     for language, total in totals.items():
         yield _slab_rows(language, total)
+    release_memory()
 
 
 def _slab_rows(language: int, total: np.ndarray) -> pa.RecordBatch:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.llm.arrays import binary_column, portions, ranges
+from shelflake.llm.arrays import binary_column, portions, ranges, release_memory
 from shelflake.llm.steps import ship_code, utf8, write_step
 from shelflake.llm.tokens import encoder_for
 
@@ -51,6 +51,7 @@ def token_pieces(
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][part], ids, np.diff(bounds) + 1, capacity)
                 pa.default_memory_pool().release_unused()
+        release_memory()
 
     text = utf8(F.make_valid_utf8(docs["text"])).alias("text")
     return docs.select(docs["doc_id"].cast("long"), text).mapInArrow(cut, _PIECE)

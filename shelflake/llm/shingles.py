@@ -8,7 +8,6 @@ in every text arrives once per block.
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflake.llm.arrays import binary_column, bounds_of, changes, flat_bytes, portions
+from shelflake.llm.arrays import (
+    binary_column,
+    bounds_of,
+    changes,
+    flat_bytes,
+    portions,
+    release_memory,
+)
 from shelflake.llm.steps import digest, ship_code, utf8
 from shelflake.llm.words import PORTION_BYTES, ngram_hashes, word_hashes
 
@@ -58,9 +64,16 @@ def map_weighted_texts(
     blocks = math.ceil((volume or 1) / block_bytes)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def ask(block: pa.Table) -> pa.Table:
+        questions = _ask(block, size, owners=blocks)
+        release_memory()
+        return questions
+
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = map(describe, _weighted_texts(block, answers, size, documents, idf_floor))
-        return pa.Table.from_pylist([row for row in rows if row], arrow_schema)
+        described = pa.Table.from_pylist([row for row in rows if row], arrow_schema)
+        release_memory()
+        return described
 
     by_block = (
         texts.select(digest(F.col("text")).alias("node"), utf8(F.col("text")).alias("text"))
@@ -70,9 +83,8 @@ def map_weighted_texts(
         .distinct()
         .groupBy("block")
     )
-    ask = partial(_ask, size=size, owners=blocks)
     answers = (
-        by_block.applyInArrow(lambda t: ask(t), "block long, owner long, hashes binary, n binary")
+        by_block.applyInArrow(ask, "block long, owner long, hashes binary, n binary")
         .groupBy("owner")
         .applyInArrow(_answer, "block long, owner long, n binary")
     )
@@ -86,6 +98,7 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, bounds = word_hashes(batch["text"][part])
             columns = {"node": batch["node"][part], "words": binary_column(words, bounds)}
             yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
+    release_memory()
 
 
 def _count_shingles(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
