@@ -1,19 +1,59 @@
 """A second event table beside Bronze, in which a resent event appears only once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflake import schemas
 from shelflake.functions.dates import event_date, parse_event_time
+from shelflake.operators.events import without_signed_zeros
+from shelflake.operators.ordered import CROWDED_ROWS_SETTING, crowded_keys
+from shelflake.session import under_settings
 from shelflake.streaming.sinks import DRAIN, FOLD_EVERY, MergeRule, Trigger
 
+# Whole events are wide, so it takes fewer of them than of other rows to crowd a task.
+_FLOOD_SIZE = {CROWDED_ROWS_SETTING: "20000"}
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*schemas.EVENT.names)), 256))
+
+
+def _date() -> Column:
+    return event_date(parse_event_time(F.col("timestamp")))
+
+
+def _distinct_by_time(events: DataFrame) -> DataFrame:
+    """The distinct events, grouped by date, in one shuffle that carries no dates or digests.
+
+    Ranges of the timestamp's text keep both copies and dates together, and a hash splits a text
+    that many events share. Copies too many for one task to sort are merged where they are read.
+    """
+    names = schemas.EVENT.names
+    fingerprint = F.xxhash64(*names)
+    is_flood = fingerprint.isin(crowded_keys(under_settings(events, _FLOOD_SIZE), names))
+    floods = events.where(is_flood).select(*names, "digest").distinct()
+    rows = events.where(~is_flood).select(*names).unionByName(floods, allowMissingColumns=True)
+    # Ranges come out uneven. With twice as many, the largest is still below a hash partition.
+    ranges = 2 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = Window.partitionBy("event_date", "timestamp", fingerprint, "digest").orderBy("digest")
+    return without_signed_zeros(
+        rows.repartitionByRange(ranges, "timestamp", fingerprint)
+        .withColumns({"digest": F.coalesce("digest", _digest()), "event_date": _date()})
+        .withColumn("copy_no", F.row_number().over(copies))
+        .where(F.col("copy_no") == 1)
+        .drop("copy_no")
+    )
+
+
 # Copies share their event date however far apart they arrive, so the search for earlier ones reads
 # only the SHA-256 digests stored under those dates.
 _FIRST_COPIES = MergeRule(
     "event_date",
     lambda old, new: new.distinct().join(old.select("digest"), "digest", "left_anti"),
+    lambda batch: batch.withColumns({"digest": _digest(), "event_date": _date()}),
     appends=True,
+    seed=_distinct_by_time,
 )
 
 
@@ -25,11 +65,7 @@ def keep_first_copies(
     fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Append each event the first time it is seen. Read with :func:`first_copies`."""
-    events = bronze.where(F.col("event_type").isNotNull()).select(
-        *schemas.EVENT.names,
-        F.unhex(F.sha2(F.to_json(F.struct(*schemas.EVENT.names)), 256)).alias("digest"),
-        event_date(parse_event_time(F.col("timestamp"))).alias("event_date"),
-    )
+    events = bronze.where(F.col("event_type").isNotNull()).select(*schemas.EVENT.names)
     return _FIRST_COPIES.start(events, path, checkpoint, trigger, fold_every)
 
 

@@ -76,6 +76,21 @@ def awkward_events(seed: int = 7, count: int = 1500) -> list[dict]:
     return _with_copies(rng, [_event(rng) for _ in range(count)])
 
 
+def lookalike_events() -> list[dict]:
+    """Purchases in one store that all differ, if only in where a null or an empty value stands."""
+    blank = dict.fromkeys(schemas.ITEM.names)
+    baskets = [None, [], [None], [None, None], [blank], ["A"], ["A", "A"], ["A", None], [None, "A"]]
+    texts = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None), ("null", None)]
+    return [
+        *[event(items=items) for items in baskets],
+        *[event(store_name=name, customer_id=customer) for name, customer in texts],
+        *[event(at=None, timestamp=text) for text in (None, "", "soon", "2026-02-30T10:00:00")],
+        event(total_amount=None),
+        event(loyalty_member=None),
+        event(items=[item(price=float("nan"))]),
+    ]
+
+
 def awkward_messages(seed: int = 7) -> list[dict]:
     rng = random.Random(seed)
     values = [None, b"", b"\xff\xfe{}", "null", "7", '"ping"', "[{}]", "{}", ' {"till": {"n": 1}}']

@@ -15,8 +15,8 @@ from shelflake.sources import files
 from shelflake.sources.tables import table_scan, table_stream
 from shelflake.streaming import resends, shoppers, sinks, totals
 from shelflake.streaming.sinks import MergeRule, await_all
-from tests.awkward import awkward_events
-from tests.compare import assert_same, sql_over
+from tests.awkward import awkward_events, lookalike_events
+from tests.compare import assert_same, rows_of, sql_over
 from tests.faults import stopped_at
 from tests.rows import DAY, data_files, event, item, land
 
@@ -131,3 +131,23 @@ def test_a_late_price_does_not_displace_a_newer_one(spark, deliver):
     path = deliver(totals.keep_current_prices, update("2026-03-01T10:00:00", 8.0))
     expected = [("north", "A", 12.0, datetime(2026, 3, 7, 10), 2)]
     assert_same(totals.current_prices(spark, path), expected)
+
+
+@pytest.mark.parametrize("copies", [1, 40_000])
+def test_events_that_look_alike_are_each_kept_once(spark, deliver, copies):
+    def free(zero):
+        return event(items=[item(price=zero)], total_amount=zero)
+
+    kept = [*lookalike_events(), free(0.0)]
+    expected = sorted(repr(tuple(row[name] for name in schemas.EVENT.names)) for row in kept)
+    sent = [*lookalike_events(), free(-0.0), event(None)]
+    for batch in (sent * 3 + [free(-0.0)] * copies, sent):
+        table = resends.first_copies(spark, deliver(resends.keep_first_copies, batch))
+        assert sorted(map(repr, rows_of(table))) == expected
+
+
+def test_a_first_batch_without_events_leaves_the_table_empty(spark, deliver):
+    path = deliver(resends.keep_first_copies, [event(None)])
+    assert resends.first_copies(spark, path).count() == 0
+    deliver(resends.keep_first_copies, [event(), event()])
+    assert resends.first_copies(spark, path).count() == 1

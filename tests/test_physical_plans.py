@@ -14,10 +14,11 @@ from shelflake.operators.history import popularity_movers
 from shelflake.operators.joins import with_group_totals
 from shelflake.queries import all_queries
 from shelflake.queries.inputs import Tables
-from shelflake.sources.tables import append_rows, table_scan
+from shelflake.sources.tables import append_rows, replace_partitions, table_scan
+from shelflake.streaming import sinks
 from shelflake.streaming.medallion import stream_sales
 from shelflake.streaming.sinks import DRAIN, await_all
-from tests.compare import session_settings
+from tests.compare import MANY_TASKS, session_settings
 from tests.rows import DAY, data_files, event, land, snapshot
 
 QUERIES = all_queries()
@@ -122,3 +123,43 @@ def test_a_busy_date_is_streamed_out_by_many_tasks(spark, tmp_path):
     with session_settings(spark, AS_IF_LARGE):
         await_all([stream_sales(spark, *(f"{tmp_path}/{p}" for p in ("in", "out", "at")), DRAIN)])
     assert len(data_files(tmp_path / "out")) > 1
+
+
+@pytest.fixture
+def first_batch(spark, tmp_path, monkeypatch):
+    """Drop the resends of a backlog. Gives the plan of the write, and the rows of each task."""
+
+    def run(events: list[dict]) -> tuple[str, list[int]]:
+        seen = []
+
+        def write(rows, path, partition_by, rebalance=True):
+            rows = rows.hint("rebalance", partition_by) if rebalance else rows
+            per_task = rows.groupBy(F.spark_partition_id()).count()
+            seen.append((plan_of(rows), [count for _, count in per_task.collect()]))
+            replace_partitions(rows, path, partition_by, rebalance=False)
+
+        monkeypatch.setattr(sinks, "replace_partitions", write)
+        land(tmp_path / "raw_events.parquet", events)
+        QUERIES["stream_drop_resends"](spark, str(tmp_path))
+        return seen[0]
+
+    return run
+
+
+def test_a_backlog_of_events_is_shuffled_once_and_without_digests(first_batch):
+    plan, _ = first_batch([event(customer_id=str(n // 2)) for n in range(100)])
+    assert plan.count("Exchange") == 1
+    assert "sha2" not in plan.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize("at", ["2026-03-07T10:00:00", None])
+def test_a_backlog_with_one_timestamp_is_spread_over_many_tasks(spark, first_batch, at):
+    with session_settings(spark, MANY_TASKS):
+        _, per_task = first_batch([event(at=at, customer_id=str(n)) for n in range(4000)])
+    assert sum(per_task) == 4000 and max(per_task) < 1000
+
+
+def test_a_flood_of_copies_is_merged_before_the_backlog_is_shuffled(first_batch):
+    plan, per_task = first_batch([event()] * 40_000 + [event("browse")] * 2)
+    assert "HashAggregate" in plan.partition("Exchange rangepartitioning")[2]
+    assert sum(per_task) == 2
