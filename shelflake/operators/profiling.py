resent_event_audit: shuffle digests, not whole events

Symptom: Counting resends shuffled about four times the bytes that Bronze holds.
Evidence: On 0.04 GB (1,208,446 rows), grouping by all nine event columns shuffled 182 MB. Nearly all events are distinct, so almost every basket crossed the shuffle only to be compared.
Fix: Group by store, kind, amount and one SHA-256 digest of the other six columns. Nulls, item order, signed zeros and invalid UTF-8 compare as before, and copies are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 252 -> 265 s, shuffle 1.89 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 202 MB; at 6 GB of input CPU 908 -> 907 s, shuffle 11.41 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 264 -> 263 s, shuffle 1.84 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 202 MB.

@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflake import schemas
 from shelflake.functions.aggregates import total, total_if
 from shelflake.functions.baskets import basket_lines, basket_total, basket_units
 from shelflake.functions.dates import event_date
-from shelflake.operators.events import events_of_type
+from shelflake.operators.events import events_of_type, without_signed_zeros
 from shelflake.operators.ordered import Order
 from shelflake.operators.periods import day_scan
 from shelflake.operators.ranking import rank_all, top_rows
@@ -121,11 +122,17 @@ def audit_basket_totals(bronze: DataFrame) -> DataFrame:
 
 
 def audit_resends(bronze: DataFrame) -> DataFrame:
-    """Per store and kind, the rows that merely repeat another event, and their amount."""
-    copies = F.col("copies")
+    """Per store and kind, the rows that merely repeat another event, and their amount.
+
+    The columns that serve only to tell events apart are shuffled as one SHA-256 digest.
+    """
+    reported, copies = ("store_id", "event_type", "total_amount"), F.col("copies")
+    details = StructType([field for field in schemas.EVENT if field.name not in reported])
+    # As text, JSON would make all bytes that are not valid UTF-8 look alike.
+    as_bytes = F.struct(*details.names).cast(details.simpleString().replace(":string", ":binary"))
     return (
-        bronze.where(F.col("event_type").isNotNull())
-        .groupBy(*schemas.EVENT.names)
+        without_signed_zeros(bronze.where(F.col("event_type").isNotNull()))
+        .groupBy(*reported, F.unhex(F.sha2(F.to_json(as_bytes), 256)).alias("digest"))
         .agg(F.count("*").alias("copies"))
         .groupBy("store_id", "event_type")
         .agg(

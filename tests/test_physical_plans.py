@@ -100,6 +100,12 @@ def test_the_events_are_scanned_once_and_inside_the_jvm(spark, sample_dir, name)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_the_resend_audit_shuffles_neither_baskets_nor_customers(spark, sample_dir):
+    plan = plan_of(QUERIES["resent_event_audit"](spark, sample_dir))
+    assert plan.count("raw_events.parquet") == 1 and "partial_count" in plan
+    assert not re.search("Exchange .*(items|customer_id|timestamp|store_name)", plan)
+
+
 @pytest.fixture
 def skewed(spark):
     """Lines of which one book holds a third."""

@@ -4,11 +4,14 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflake import schemas
+from shelflake.operators.profiling import audit_resends
 from shelflake.queries import all_queries
+from tests.awkward import lookalike_events
 from tests.compare import assert_same
-from tests.rows import DAY, book, event, fetch, item, land, message, snapshot
+from tests.rows import DAY, book, event, fetch, frame, item, land, message, snapshot
 
 QUERIES = all_queries()
 SCHEMAS = {
@@ -141,6 +144,30 @@ def test_resends_differ_in_offset_only(ask):
     assert_same(audit, [("north", "purchase", 4, 2, 3, 20.0)])
 
 
+def test_events_that_look_alike_are_no_resends(ask):
+    events = lookalike_events()
+    storeless = [event(store_id=None, total_amount=None)] * 3
+    audit, n = ask("resent_event_audit", raw_events=events * 2 + storeless), len(events)
+    north = ("north", "purchase", 2 * n, n, 2, 10.0 * (n - 1))
+    assert_same(audit, [north, (None, "purchase", 3, 2, 3, 0.0)])
+
+
+def test_a_resend_may_differ_in_the_sign_of_a_zero(ask):
+    events = [event(items=[item(price=zero)], total_amount=zero) for zero in (0.0, -0.0)]
+    assert_same(ask("resent_event_audit", raw_events=events), [("north", "purchase", 2, 1, 2, 0.0)])
+
+
+def test_resends_are_equal_byte_for_byte(spark):
+    # The customer ids are corrupt on purpose: bytes made up for the test that are not UTF-8.
+    events = frame(spark, [event(customer_id=digits) for digits in ("FF", "FF", "FE")])
+    corrupt = events.withColumn("customer_id", F.unhex("customer_id").cast("string"))
+    assert_same(audit_resends(corrupt), [("north", "purchase", 3, 1, 2, 10.0)])
+
+
+def test_unreadable_messages_alone_give_an_empty_resend_audit(ask):
+    assert_same(ask("resent_event_audit", raw_events=[event(None)] * 2), [])
+
+
 def test_opening_time_is_inside_trading_hours_and_closing_time_is_not(ask):
     times = ["07:59:59.999999", "08:00:00", "16:59:59.999999", "17:00:00"]
     events = [on("03-07", time=time, kafka_offset=n) for n, time in enumerate(times)]
